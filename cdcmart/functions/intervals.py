@@ -1,7 +1,7 @@
 """Load intervals, schedules and the time expressions built on them.
 
 Every time column in the ad tables is a ``TIMESTAMP_NTZ`` meant as UTC. All
-expressions here stay in NTZ arithmetic (``timestamp_diff`` /
+expressions here stay in NTZ arithmetic (field extraction and
 ``timestamp_add``), so no result depends on the session time zone, and a
 filter on the raw column reaches the Parquet scan as a pushed filter.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
-_MICROS_PER_SECOND = 1_000_000
 
 
 def _naive_utc(value: datetime | str) -> datetime:
@@ -34,8 +33,24 @@ def ts_lit(value: datetime | str) -> Column:
 
 
 def micros_since_epoch(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to an NTZ timestamp, zone-free."""
-    return F.timestamp_diff("MICROSECOND", ts_lit(_EPOCH), F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds from 1970-01-01 00:00 to an NTZ timestamp.
+
+    Built from the value's own fields, so it never passes through the
+    session zone: ``timestamp_diff`` would, and on a daylight-saving night it
+    maps two different wall-clock times to the same instant.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def _micros_of(value: datetime) -> int:
+    return (value - _EPOCH) // timedelta(microseconds=1)
 
 
 def hour_bucket(ts: Column | str) -> Column:
@@ -153,8 +168,7 @@ class Schedule:
 
     def index_expr(self, ts: Column | str) -> Column:
         """Zero-based interval index of a timestamp (floor division, NULL stays NULL)."""
-        c = F.col(ts) if isinstance(ts, str) else ts
-        diff = F.timestamp_diff("MICROSECOND", ts_lit(self.origin), c)
+        diff = micros_since_epoch(ts) - F.lit(_micros_of(self.origin))
         step = F.lit(self.step_micros)
         # exact floor division, also for timestamps before the origin
         return ((diff - F.pmod(diff, step)) / step).cast("long")

@@ -28,7 +28,7 @@ from cdcmart.operators.mart import build_mart, hourly_rollup, split_mart
 from cdcmart.operators.merge import UpsertRejected, plan_merge
 from cdcmart.operators.reconcile import reconcile
 from cdcmart.plans.jobs import MergeOutputs, run_backfill, run_full_upsert, run_mart_load, run_merge, run_split_append
-from cdcmart.session import ensure_utc, new_run_folder
+from cdcmart.session import new_run_folder
 from cdcmart.sources.schemas import (
     CHAR_LIMITS,
     LINEITEM,
@@ -56,7 +56,6 @@ CATEGORY = {LINEITEM.name: "revenue_type", UNIT.name: "unit_type"}
 
 
 def _source(spark: SparkSession, source_dir: str) -> TableSource:
-    ensure_utc(spark)
     return TableSource(spark, source_dir)
 
 
