@@ -485,13 +485,12 @@ def unit_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ad_mart_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hourly mart built from the two log streams, each hour emitted once closed."""
-    from cdcmart.streaming.mart_stream import read_sink, start_mart_stream, stream_mart
+    from cdcmart.streaming.mart_stream import read_sink, start_mart_stream, stream_cells
 
     src = _source(spark, source_dir)
     folder = new_run_folder(spark, "ad_mart_stream")
-    rows = stream_mart(src.stream("ad_impression"), src.stream("ad_click"), src.read(LINEITEM.name),
-                       src.read(UNIT.name), LOG_DELAY)
+    cells = stream_cells(src.stream("ad_impression"), src.stream("ad_click"), LOG_DELAY)
     sink = f"{folder}/m1_d_ad_unit_metrics"
-    query = start_mart_stream(rows, sink, f"{folder}/_checkpoint")
+    query = start_mart_stream(cells, src.read(LINEITEM.name), src.read(UNIT.name), sink, f"{folder}/_checkpoint")
     query.awaitTermination()
     return read_sink(spark, sink)

@@ -22,16 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.operators.mart import CLICK, IMPRESSION, enrich, to_mart_rows
 from cdcmart.session import ensure_utc
-from cdcmart.sources.schemas import NTZ
+from cdcmart.sources.schemas import MART_SCHEMA, NTZ
+from cdcmart.sources.sinks import path_exists
 
 
 def _delay_text(delay: timedelta) -> str:
     return f"{int(delay.total_seconds())} seconds"
 
 
-def stream_mart(impressions: DataFrame, clicks: DataFrame, lineitems: DataFrame, units: DataFrame,
-                delay: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Streaming mart rows: hourly cells of both logs, joined to the stored dimensions."""
+def stream_cells(impressions: DataFrame, clicks: DataFrame, delay: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Closed hourly cells of both log streams, before any dimension join.
+
+    The dimensions are deliberately not joined here: an inner join lets the
+    optimizer infer ``lineitem_id IS NOT NULL`` and push it below the
+    watermark, and facts with a NULL id would then stop advancing it.
+    """
     ensure_utc(impressions.sparkSession)
 
     def prep(df: DataFrame, source: str) -> DataFrame:
@@ -53,7 +58,7 @@ def stream_mart(impressions: DataFrame, clicks: DataFrame, lineitems: DataFrame,
         F.count_if(F.col("source") == CLICK).alias("click_count"),
         F.sum("revenue").alias("revenue_sum"),
     )
-    cells = cells.select(
+    return cells.select(
         F.col("window.start").cast(NTZ).alias("data_at"),
         "lineitem_id",
         "unit_id",
@@ -61,14 +66,22 @@ def stream_mart(impressions: DataFrame, clicks: DataFrame, lineitems: DataFrame,
         "click_count",
         "revenue_sum",
     )
-    return to_mart_rows(enrich(cells, lineitems, units))
 
 
-def start_mart_stream(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
-    """Append emitted hours to a Parquet mart; the file sink commits each batch once."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+def start_mart_stream(cells: DataFrame, lineitems: DataFrame, units: DataFrame, sink: str, checkpoint: str,
+                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Join each micro-batch of closed cells to the stored dimensions and
+    append the mart rows under ``{sink}/batch=N``.
+
+    A batch replayed after a failure rewrites only its own folder, so every
+    emitted hour is stored once.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = to_mart_rows(enrich(batch, lineitems, units))
+        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+
+    writer = cells.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -77,5 +90,8 @@ def start_mart_stream(rows: DataFrame, sink: str, checkpoint: str, available_now
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    from cdcmart.sources.schemas import MART_SCHEMA
-    return spark.read.schema(MART_SCHEMA).parquet(sink)
+    """All mart rows the stream has appended."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], MART_SCHEMA)
+    stored = spark.read.schema(MART_SCHEMA).option("basePath", sink).parquet(f"{sink}/batch=*")
+    return stored.select(*MART_SCHEMA.fieldNames())
