@@ -52,9 +52,6 @@ DAY_TWO = DAILY.interval(1)
 HOUR_RUN = Interval(datetime(2022, 9, 5, 3), datetime(2022, 9, 5, 4))
 LOG_DELAY = timedelta(seconds=3600)
 
-CATEGORY = {LINEITEM.name: "revenue_type", UNIT.name: "unit_type"}
-
-
 def _source(spark: SparkSession, source_dir: str) -> TableSource:
     return TableSource(spark, source_dir)
 
@@ -150,10 +147,6 @@ def _merge(spark: SparkSession, source_dir: str, dim: Dimension, scope: Interval
     return report
 
 
-def _daily(dim: Dimension, k: int) -> tuple[Interval, Interval]:
-    return DAILY.interval(k), DAILY.interval(k)
-
-
 def _bootstrap(schedule: Schedule) -> tuple[Interval, Interval]:
     return schedule.interval(0, bootstrap=True), schedule.interval(0)
 
