@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Schedule
 from cdcmart.operators.dedupe import change_rank, pick_first
-from cdcmart.operators.merge import STAGED_FLAG, quarantine_rows, rejected
+from cdcmart.operators.merge import quarantine_rows, rejected
 from cdcmart.sources.schemas import Dimension
 
 RUN = "_run"
@@ -121,6 +121,3 @@ def staged_key_counts(staging: DataFrame, dim: Dimension, schedule: Schedule, fi
         F.coalesce(F.col("distinct_ids"), zero).cast("long").alias("distinct_ids"),
         F.coalesce(F.col("key_groups"), zero).cast("long").alias("key_groups"),
     )
-
-
-__all__ = ["BackfillPlan", "plan_backfill", "staged_key_counts", "run_spine", "STAGED_FLAG"]

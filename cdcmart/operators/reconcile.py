@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cdcmart.functions.intervals import Interval
-from cdcmart.operators.mart import CLICK, IMPRESSION, tagged_facts
+from cdcmart.operators.mart import fact_cells
 from cdcmart.sources.schemas import WIDE_MONEY
 
 # Sums of DECIMAL(27,9) are DECIMAL(37,9). Differences are taken at that type,
@@ -25,14 +25,16 @@ def _zero():
     return F.lit(0).cast(SUM_MONEY)
 
 
-def reconcile(impressions: DataFrame, clicks: DataFrame, mart: DataFrame, span: Interval) -> DataFrame:
-    """One row per hour of ``span`` that holds a fact: fact totals, mart totals
-    and their difference. Both sides are reduced to one row per hour before
-    the join, so the join is tiny whatever the data volume."""
-    facts = tagged_facts(impressions, clicks, span).groupBy("data_at").agg(
-        F.count_if(F.col("source") == IMPRESSION).alias("fact_impressions"),
-        F.count_if(F.col("source") == CLICK).alias("fact_clicks"),
-        F.coalesce(F.sum("revenue").cast(SUM_MONEY), _zero()).alias("fact_revenue"),
+def reconcile_cells(cells: DataFrame, mart: DataFrame, span: Interval) -> DataFrame:
+    """One row per hour of ``span`` that holds a fact: fact totals (from the
+    pre-join cells), mart totals and their difference. Both sides are reduced
+    to one row per hour before the join, so the join is tiny whatever the
+    data volume. When ``mart`` is built from the same ``cells``, Spark reuses
+    the cells' shuffle and the fact logs are scanned once."""
+    facts = cells.where(span.contains("data_at")).groupBy("data_at").agg(
+        F.sum("impression_count").alias("fact_impressions"),
+        F.sum("click_count").alias("fact_clicks"),
+        F.coalesce(F.sum("revenue_sum").cast(SUM_MONEY), _zero()).alias("fact_revenue"),
     )
     stored = mart.where(span.contains("data_at")).groupBy("data_at").agg(
         F.sum("impression_count").alias("mart_impressions"),
@@ -43,15 +45,57 @@ def reconcile(impressions: DataFrame, clicks: DataFrame, mart: DataFrame, span:
     mi = F.coalesce(F.col("mart_impressions"), F.lit(0)).cast("long")
     mc = F.coalesce(F.col("mart_clicks"), F.lit(0)).cast("long")
     mr = F.coalesce(F.col("mart_revenue"), _zero())
+    fi = F.col("fact_impressions").cast("long")
+    fc = F.col("fact_clicks").cast("long")
     return joined.select(
         "data_at",
-        "fact_impressions",
-        "fact_clicks",
+        fi.alias("fact_impressions"),
+        fc.alias("fact_clicks"),
         F.col("fact_revenue").cast(WIDE_MONEY).alias("fact_revenue"),
         mi.alias("mart_impressions"),
         mc.alias("mart_clicks"),
         mr.cast(WIDE_MONEY).alias("mart_revenue"),
-        (F.col("fact_impressions") - mi).alias("missing_impressions"),
-        (F.col("fact_clicks") - mc).alias("missing_clicks"),
+        (fi - mi).alias("missing_impressions"),
+        (fc - mc).alias("missing_clicks"),
         (F.col("fact_revenue") - mr).cast(WIDE_MONEY).alias("missing_revenue"),
     )
+
+
+def reconcile(impressions: DataFrame, clicks: DataFrame, mart: DataFrame, span: Interval) -> DataFrame:
+    """Reconcile a stored (or freshly built) mart with the fact logs over ``span``."""
+    return reconcile_cells(fact_cells(impressions, clicks, span), mart, span)
+
+
+def reconcile_known_cells(cells: DataFrame, lineitems: DataFrame, units: DataFrame, span: Interval) -> DataFrame:
+    """The same report in one pass over the facts.
+
+    The mart is exactly the cells whose line item and unit are both known,
+    so instead of building it separately, each cell is flagged by left joins
+    on the dimension keys and one hourly aggregation sums every cell for the
+    fact side and the flagged cells for the mart side. The fact logs are
+    scanned once, and a left join adds no NULL filter that could drop facts.
+    """
+    li = lineitems.select(F.col("id").alias("lineitem_id"), F.lit(True).alias("_li"))
+    un = units.select(F.col("id").alias("unit_id"), F.lit(True).alias("_un"))
+    flagged = cells.where(span.contains("data_at")).join(li, "lineitem_id", "left").join(un, "unit_id", "left")
+    known = F.coalesce(F.col("_li"), F.lit(False)) & F.coalesce(F.col("_un"), F.lit(False))
+    hourly = flagged.groupBy("data_at").agg(
+        F.sum("impression_count").cast("long").alias("fi"),
+        F.sum("click_count").cast("long").alias("fc"),
+        F.coalesce(F.sum("revenue_sum").cast(SUM_MONEY), _zero()).alias("fr"),
+        F.coalesce(F.sum(F.when(known, F.col("impression_count"))), F.lit(0)).cast("long").alias("mi"),
+        F.coalesce(F.sum(F.when(known, F.col("click_count"))), F.lit(0)).cast("long").alias("mc"),
+        F.coalesce(F.sum(F.when(known, F.col("revenue_sum"))).cast(SUM_MONEY), _zero()).alias("mr"),
+    )
+    return hourly.select(
+        "data_at",
+        F.col("fi").alias("fact_impressions"),
+        F.col("fc").alias("fact_clicks"),
+        F.col("fr").cast(WIDE_MONEY).alias("fact_revenue"),
+        F.col("mi").alias("mart_impressions"),
+        F.col("mc").alias("mart_clicks"),
+        F.col("mr").cast(WIDE_MONEY).alias("mart_revenue"),
+        (F.col("fi") - F.col("mi")).alias("missing_impressions"),
+        (F.col("fc") - F.col("mc")).alias("missing_clicks"),
+        (F.col("fr") - F.col("mr")).cast(WIDE_MONEY).alias("missing_revenue"),
+    )

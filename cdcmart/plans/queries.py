@@ -17,16 +17,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdcmart.functions.intervals import Interval, Schedule
 from cdcmart.operators import backfill as bf
 from cdcmart.operators import checks
 from cdcmart.operators.dedupe import latest_by_max, pick_change
-from cdcmart.operators.mart import build_mart, hourly_rollup, split_mart
+from cdcmart.operators.mart import build_mart, fact_cells, hourly_rollup, split_mart
 from cdcmart.operators.merge import UpsertRejected, plan_merge
-from cdcmart.operators.reconcile import reconcile
+from cdcmart.operators.reconcile import reconcile_known_cells
 from cdcmart.plans.jobs import MergeOutputs, run_backfill, run_full_upsert, run_mart_load, run_merge, run_split_append
 from cdcmart.session import new_run_folder
 from cdcmart.sources.schemas import (
@@ -130,9 +129,8 @@ def hourly_fact_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_mart_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per hour of the month: fact totals against the mart's, and the loss."""
     src = _source(spark, source_dir)
-    imp, clk = src.read("ad_impression"), src.read("ad_click")
-    mart = build_mart(imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), MONTH)
-    return reconcile(imp, clk, mart, MONTH)
+    cells = fact_cells(src.read("ad_impression"), src.read("ad_click"), MONTH)
+    return reconcile_known_cells(cells, src.read(LINEITEM.name), src.read(UNIT.name), MONTH)
 
 
 # --------------------------------------------------------------- merges --

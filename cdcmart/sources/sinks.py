@@ -121,5 +121,9 @@ class MartStore:
             folder = f"{self.location}/{PARTITION_COLUMN}={self.partition_value(self.schedule.start_of(k))}"
             empty.write.mode("overwrite").parquet(folder)
         rows = fresh.select(*self.schema.fieldNames()).withColumn(PARTITION_COLUMN, self.partition_expr())
+        # Rebalance on the partition column: adaptive execution then sizes the
+        # output, a few files per interval at small scale, and a large
+        # interval split into advisory-sized pieces instead of one task.
+        rows = rows.hint("rebalance", PARTITION_COLUMN)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.location))
