@@ -8,7 +8,10 @@ folded into the dimension, one winner per key.
 The fold is a single aggregation over ``target UNION staged`` grouped by the
 key: each candidate carries a rank struct, and the smallest wins. The
 aggregation combines on the map side, so one hot key costs one row per map
-task in the shuffle, and the target is shuffled once.
+task in the shuffle. When the interval's staged keys are few enough (a
+checked count), only the target rows with a staged key enter that shuffle;
+the rest of the dimension is split off map-side against the broadcast keys
+and passes through untouched.
 """
 
 from __future__ import annotations
@@ -104,6 +107,35 @@ def fold(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "late
     return out.select(*cols, STAGED_FLAG)
 
 
+#: Most staged keys for which the target is split map-side against a
+#: broadcast key set. 2M 64-bit keys make a hash relation of a few tens of MB;
+#: above this the target is folded through one shuffle instead.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def fold_touched(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "latest",
+                 policy: str = "replace", key_limit: int | None = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """:func:`fold`, shuffling only the target rows whose key is staged.
+
+    An interval usually touches a sliver of a large dimension. When the
+    staged keys number at most ``key_limit`` (counted first: one small job
+    over the interval's staged rows), they are broadcast, the target is split
+    map-side into untouched rows (passed through) and touched rows, and only
+    the touched rows are folded with the staged ones. Beyond the limit, or
+    with ``key_limit=None``, the whole target goes through :func:`fold`.
+    """
+    if key_limit is None:
+        return fold(target, staged, dim, keep, policy)
+    keys = staged.select(*dim.keys).distinct()
+    if keys.count() > key_limit:
+        return fold(target, staged, dim, keep, policy)
+    small = F.broadcast(keys)
+    untouched = target.join(small, list(dim.keys), "left_anti").select(
+        *dim.columns, F.lit(False).alias(STAGED_FLAG))
+    touched = target.join(small, list(dim.keys), "left_semi")
+    return untouched.unionByName(fold(touched, staged, dim, keep, policy))
+
+
 @dataclass
 class MergePlan:
     """The lazy outputs of one merge run, all derived from one staging snapshot."""
@@ -138,15 +170,20 @@ def merge_audit(flagged: DataFrame, dim: Dimension, scope: Interval, bounds: Int
 
 def plan_merge(target: DataFrame, staging: DataFrame, dim: Dimension, scope: Interval,
                bounds: Interval | None = None, keep: str = "latest",
-               guard_stale: bool = False) -> MergePlan:
-    """Plan one interval's merge; ``scope`` with ``start=None`` is a bootstrap run."""
+               guard_stale: bool = False, key_limit: int | None = BROADCAST_KEY_LIMIT) -> MergePlan:
+    """Plan one interval's merge; ``scope`` with ``start=None`` is a bootstrap run.
+
+    Counting the staged keys for :func:`fold_touched` runs one small job;
+    everything else stays lazy.
+    """
     bounds = bounds or scope
     if bounds.start is None:
         raise ValueError("the recorded bounds need a start")
     in_scope = staging.where(scope.contains(dim.ts))
     residual = staging.where(scope.outside(dim.ts)).select(*dim.columns)
     quarantine = quarantine_rows(in_scope, dim)
-    flagged = fold(target, valid_rows(in_scope, dim), dim, keep, "guard" if guard_stale else "replace")
+    flagged = fold_touched(target, valid_rows(in_scope, dim), dim, keep,
+                           "guard" if guard_stale else "replace", key_limit)
     return MergePlan(
         target=flagged.drop(STAGED_FLAG),
         flagged=flagged,

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcmart.operators.merge import STAGED_FLAG, fold, quarantine_rows, rejected
+from cdcmart.operators.merge import STAGED_FLAG, fold_touched, quarantine_rows, rejected
 from cdcmart.sources.schemas import Dimension
 from cdcmart.sources.sinks import path_exists
 
@@ -74,7 +74,7 @@ def merge_batch(batch: DataFrame, current: DataFrame, dim: Dimension) -> tuple[D
     """The next version of the dimension and the batch's rejected rows."""
     rejects = quarantine_rows(batch, dim)
     valid = batch.where(~rejected(dim) & F.col(dim.ts).isNotNull()).select(*dim.columns)
-    nxt = fold(current, valid, dim, policy="newest").drop(STAGED_FLAG)
+    nxt = fold_touched(current, valid, dim, policy="newest").drop(STAGED_FLAG)
     return nxt, rejects
 
 

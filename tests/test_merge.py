@@ -92,3 +92,20 @@ def test_empty_staging_and_empty_target(spark):
     assert tuple(plan.audit.collect()[0])[:2] == (0, 0)
     plan = plan_merge(target.limit(0), staging, LINEITEM, DAY)
     assert sorted(r.id for r in plan.target.collect()) == [1, 3, 5]
+
+
+@pytest.mark.parametrize("keep,guard,scope,merged,counts,left", CASES)
+@pytest.mark.parametrize("limit", [None, 0])
+def test_broadcast_split_and_full_fold_agree(spark, limit, keep, guard, scope, merged, counts, left):
+    """key_limit=None folds the whole target; 0 forces the fallback past the limit check."""
+    target, staging = merge_tables(spark)
+    plan = plan_merge(target, staging, LINEITEM, scope, Interval(t(9, 1, 15), t(9, 2, 15)), keep, guard,
+                      key_limit=limit)
+    assert _state(plan) == (merged, counts, left)
+
+
+def test_small_key_set_is_broadcast(spark):
+    target, staging = merge_tables(spark)
+    plan = plan_merge(target, staging, LINEITEM, DAY)
+    text = plan.flagged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in text and "LeftAnti" in text
