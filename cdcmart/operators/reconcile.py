@@ -99,3 +99,42 @@ def reconcile_known_cells(cells: DataFrame, lineitems: DataFrame, units: DataFra
         (F.col("fc") - F.col("mc")).alias("missing_clicks"),
         (F.col("fr") - F.col("mr")).cast(WIDE_MONEY).alias("missing_revenue"),
     )
+
+
+def restatement(cells: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame],
+                span: Interval) -> DataFrame:
+    """Mart cells whose dimension labels change between two dimension versions.
+
+    A mart reload joins the dimensions' current values, so merging changes
+    restates history. Each cell is looked up in both versions with left
+    joins (one pass over the cells) and kept when it enters the mart
+    (``added``), leaves it (``dropped``) or changes a label (``relabelled``).
+    """
+    def labels(df: DataFrame, li: DataFrame, un: DataFrame, tag: str) -> DataFrame:
+        li = li.select(F.col("id").alias("lineitem_id"), F.col("revenue_type").alias(f"revenue_type_{tag}"),
+                       F.lit(True).alias(f"_li_{tag}"))
+        un = un.select(F.col("id").alias("unit_id"), F.col("unit_type").alias(f"unit_type_{tag}"),
+                       F.lit(True).alias(f"_un_{tag}"))
+        return df.join(li, "lineitem_id", "left").join(un, "unit_id", "left")
+
+    flagged = labels(labels(cells.where(span.contains("data_at")), *before, "before"), *after, "after")
+    known_b = F.coalesce(F.col("_li_before") & F.col("_un_before"), F.lit(False))
+    known_a = F.coalesce(F.col("_li_after") & F.col("_un_after"), F.lit(False))
+    same = (F.col("revenue_type_before").eqNullSafe(F.col("revenue_type_after"))
+            & F.col("unit_type_before").eqNullSafe(F.col("unit_type_after")))
+    change = (F.when(~known_b & known_a, F.lit("added"))
+              .when(known_b & ~known_a, F.lit("dropped"))
+              .when(known_b & known_a & ~same, F.lit("relabelled")))
+    return flagged.where(change.isNotNull()).select(
+        "data_at",
+        "lineitem_id",
+        "unit_id",
+        F.when(known_b, F.col("revenue_type_before")).alias("revenue_type_before"),
+        F.when(known_a, F.col("revenue_type_after")).alias("revenue_type_after"),
+        F.when(known_b, F.col("unit_type_before")).alias("unit_type_before"),
+        F.when(known_a, F.col("unit_type_after")).alias("unit_type_after"),
+        F.col("impression_count").cast("long").alias("impression_count"),
+        F.col("click_count").cast("long").alias("click_count"),
+        F.col("revenue_sum").cast(WIDE_MONEY).alias("revenue_sum"),
+        change.alias("change"),
+    )

@@ -25,7 +25,7 @@ from cdcmart.operators import checks
 from cdcmart.operators.dedupe import latest_by_max, pick_change
 from cdcmart.operators.mart import build_mart, fact_cells, hourly_rollup, split_mart
 from cdcmart.operators.merge import UpsertRejected, plan_merge
-from cdcmart.operators.reconcile import reconcile_known_cells
+from cdcmart.operators.reconcile import reconcile_known_cells, restatement
 from cdcmart.plans.jobs import MergeOutputs, run_backfill, run_full_upsert, run_mart_load, run_merge, run_split_append
 from cdcmart.session import new_run_folder
 from cdcmart.sources.schemas import (
@@ -328,6 +328,27 @@ def lineitem_merge_backfill_audit(spark: SparkSession, source_dir: str) -> DataF
     return _read_back(spark, out.audit, MERGE_AUDIT_SCHEMA)
 
 
+def unit_merge_backfill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One audit row per daily run of the ad unit backfill."""
+    out = _backfill(spark, source_dir, UNIT, DAILY, MONTH_RUNS, "latest", "unit_merge_backfill_audit")
+    return _read_back(spark, out.audit, MERGE_AUDIT_SCHEMA)
+
+
+def mart_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month cells whose mart labels change once both dimensions are backfilled.
+
+    A reload joins current dimension values, so the month's merges restate
+    history: cells enter the mart (their line item or unit was first staged),
+    leave it, or change revenue or unit type. This lists them before anyone
+    reloads.
+    """
+    src = _source(spark, source_dir)
+    cells = fact_cells(src.read("ad_impression"), src.read("ad_click"), MONTH)
+    merged = [bf.plan_backfill(src.read(d.name), src.read(d.staging), d, DAILY, 0, MONTH_RUNS).target
+              for d in (LINEITEM, UNIT)]
+    return restatement(cells, (src.read(LINEITEM.name), src.read(UNIT.name)), (merged[0], merged[1]), MONTH)
+
+
 def unit_merge_backfill_as_coded(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad unit backfill over September's 720 hourly runs, earliest change per run winning."""
     out = _backfill(spark, source_dir, UNIT, HOURLY, 720, "earliest", "unit_merge_backfill_as_coded")

@@ -198,6 +198,30 @@ SELECT CAST(coalesce(s.n, 0) AS BIGINT) AS staging_count,
        sp.started_at, sp.end_at
 FROM spine sp LEFT JOIN staged s ON s.k = sp.k LEFT JOIN untouched u ON u.k = sp.k"""
 
+UNIT_MONTH_BACKFILL_AUDIT = f"""
+WITH spine AS (
+    SELECT range AS k, {_D0} + range * INTERVAL 1 DAY AS started_at,
+           {_D0} + (range + 1) * INTERVAL 1 DAY AS end_at
+    FROM range(29)
+),
+valid AS (
+    SELECT id, {_DAY_RUN.format(c='updated_at')} AS k FROM ad_unit_staging
+    WHERE updated_at < {_D29} AND id IS NOT NULL AND (length(unit_type) <= 16 OR unit_type IS NULL)
+),
+staged AS (SELECT k, count(DISTINCT id) AS n FROM valid GROUP BY k),
+first_touch AS (SELECT id, min(k) AS k FROM valid GROUP BY id),
+untouched AS (
+    SELECT {_DAY_RUN.format(c='t.updated_at')} AS k, count(*) AS n
+    FROM ad_unit t LEFT JOIN first_touch f ON t.id = f.id
+    WHERE t.updated_at < {_D29}
+      AND (f.k IS NULL OR f.k > {_DAY_RUN.format(c='t.updated_at')})
+    GROUP BY 1
+)
+SELECT CAST(coalesce(s.n, 0) AS BIGINT) AS staging_count,
+       CAST(coalesce(s.n, 0) + coalesce(u.n, 0) AS BIGINT) AS query_count,
+       sp.started_at, sp.end_at
+FROM spine sp LEFT JOIN staged s ON s.k = sp.k LEFT JOIN untouched u ON u.k = sp.k"""
+
 # 720 hourly runs, earliest change of each run winning: the winner of the
 # key's last run.
 UNIT_HOURLY_BACKFILL_AS_CODED = f"""
@@ -405,3 +429,32 @@ SELECT fh.data_at,
        CAST(fc - coalesce(mc, 0) AS BIGINT) AS missing_clicks,
        CAST(fr - coalesce(mr, 0) AS DECIMAL(38,9)) AS missing_revenue
 FROM fh LEFT JOIN mh ON fh.data_at = mh.data_at"""
+
+# Month cells whose labels differ between the stored and the backfilled dimensions.
+MART_RESTATEMENT = (
+    "WITH li AS (" + LINEITEM_MONTH_BACKFILLED + "),\nun AS (" + UNIT_MONTH_BACKFILLED + "),\n"
+    + """facts AS ({facts}),
+cells AS (
+    SELECT date_trunc('hour', created_at) AS data_at, lineitem_id, unit_id,
+           count(*) FILTER (WHERE source = 'impression') AS impression_count,
+           count(*) FILTER (WHERE source = 'click') AS click_count,
+           sum(revenue) AS revenue_sum
+    FROM facts GROUP BY 1, 2, 3
+),
+looked AS (
+    SELECT c.*, lb.revenue_type AS rb, ub.unit_type AS ub_, la.revenue_type AS ra, ua.unit_type AS ua_,
+           lb.id IS NOT NULL AND ub.id IS NOT NULL AS kb, la.id IS NOT NULL AND ua.id IS NOT NULL AS ka
+    FROM cells c
+    LEFT JOIN ad_lineitem lb ON c.lineitem_id = lb.id LEFT JOIN ad_unit ub ON c.unit_id = ub.id
+    LEFT JOIN li la ON c.lineitem_id = la.id LEFT JOIN un ua ON c.unit_id = ua.id
+)
+SELECT data_at, lineitem_id, unit_id,
+       CASE WHEN kb THEN rb END AS revenue_type_before, CASE WHEN ka THEN ra END AS revenue_type_after,
+       CASE WHEN kb THEN ub_ END AS unit_type_before, CASE WHEN ka THEN ua_ END AS unit_type_after,
+       CAST(impression_count AS BIGINT) AS impression_count, CAST(click_count AS BIGINT) AS click_count,
+       CAST(revenue_sum AS DECIMAL(38,9)) AS revenue_sum,
+       CASE WHEN NOT kb AND ka THEN 'added' WHEN kb AND NOT ka THEN 'dropped' ELSE 'relabelled' END AS change
+FROM looked
+WHERE (kb <> ka) OR (kb AND ka AND (rb IS DISTINCT FROM ra OR ub_ IS DISTINCT FROM ua_))"""
+    .replace("{facts}", _FACTS.format(lo=_D0, hi=_D29))
+)

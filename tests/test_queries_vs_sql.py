@@ -58,6 +58,8 @@ PAIRS = {
     "lineitem_stream_merge": (q.lineitem_stream_merge, sql.LINEITEM_STREAM_MERGED),
     "unit_stream_merge": (q.unit_stream_merge, sql.UNIT_STREAM_MERGED),
     "lineitem_merge_rerun": (q.lineitem_merge_rerun, sql.LINEITEM_DAY_TWO_MERGED),
+    "unit_merge_backfill_audit": (q.unit_merge_backfill_audit, sql.UNIT_MONTH_BACKFILL_AUDIT),
+    "mart_restatement_report": (q.mart_restatement_report, sql.MART_RESTATEMENT),
 }
 
 
