@@ -111,21 +111,48 @@ def fold(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "late
 #: broadcast key set. 2M 64-bit keys make a hash relation of a few tens of MB;
 #: above this the target is folded through one shuffle instead.
 BROADCAST_KEY_LIMIT = 2_000_000
+#: Targets whose files total less than this are folded through the shuffle
+#: directly: moving them costs less than counting the staged keys first.
+SMALL_TARGET_BYTES = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, from file-system metadata (no job).
+
+    ``None`` when the frame reads no files (built in memory, or derived in a
+    way that hides its inputs).
+    """
+    files = df.inputFiles()
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    parents = {f.rsplit("/", 1)[0] for f in files}
+    total = 0
+    for parent in parents:
+        path = jvm.org.apache.hadoop.fs.Path(parent)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return total
 
 
 def fold_touched(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "latest",
                  policy: str = "replace", key_limit: int | None = BROADCAST_KEY_LIMIT) -> DataFrame:
     """:func:`fold`, shuffling only the target rows whose key is staged.
 
-    An interval usually touches a sliver of a large dimension. When the
-    staged keys number at most ``key_limit`` (counted first: one small job
-    over the interval's staged rows), they are broadcast, the target is split
-    map-side into untouched rows (passed through) and touched rows, and only
-    the touched rows are folded with the staged ones. Beyond the limit, or
-    with ``key_limit=None``, the whole target goes through :func:`fold`.
+    An interval usually touches a sliver of a large dimension. For a target
+    of at least :data:`SMALL_TARGET_BYTES` on disk whose staged keys number
+    at most ``key_limit`` (counted first: one small job over the interval's
+    staged rows), the keys are broadcast, the target is split map-side into
+    untouched rows (passed through) and touched rows, and only the touched
+    rows are folded with the staged ones. A small target, more keys than the
+    limit, or ``key_limit=None`` sends the whole target through :func:`fold`.
     """
     if key_limit is None:
         return fold(target, staged, dim, keep, policy)
+    size = input_bytes(target)
+    if size is None or size < SMALL_TARGET_BYTES:
+        return fold(target, staged, dim, keep, policy)
     keys = staged.select(*dim.keys).distinct()
     if keys.count() > key_limit:
         return fold(target, staged, dim, keep, policy)

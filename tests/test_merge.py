@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cdcmart import LINEITEM, Interval
+from cdcmart.operators import merge as merge_module
 from cdcmart.operators.merge import full_upsert, plan_merge, upsert_violations
 from tests.fixtures import merge_tables, t
 
@@ -94,18 +95,30 @@ def test_empty_staging_and_empty_target(spark):
     assert sorted(r.id for r in plan.target.collect()) == [1, 3, 5]
 
 
+@pytest.fixture
+def large_target_threshold(monkeypatch):
+    """Treat every file-backed target as large, so the broadcast split runs."""
+    monkeypatch.setattr(merge_module, "SMALL_TARGET_BYTES", 0)
+
+
 @pytest.mark.parametrize("keep,guard,scope,merged,counts,left", CASES)
-@pytest.mark.parametrize("limit", [None, 0])
-def test_broadcast_split_and_full_fold_agree(spark, limit, keep, guard, scope, merged, counts, left):
-    """key_limit=None folds the whole target; 0 forces the fallback past the limit check."""
+@pytest.mark.parametrize("limit", [None, 0, 100])
+def test_broadcast_split_and_full_fold_agree(spark, tmp_path, large_target_threshold, limit, keep, guard, scope,
+                                             merged, counts, left):
+    """None folds the whole target, 0 falls back past the key check, 100 splits against broadcast keys."""
     target, staging = merge_tables(spark)
+    target.write.parquet(str(tmp_path / "t"))
+    target = spark.read.schema(target.schema).parquet(str(tmp_path / "t"))
     plan = plan_merge(target, staging, LINEITEM, scope, Interval(t(9, 1, 15), t(9, 2, 15)), keep, guard,
                       key_limit=limit)
     assert _state(plan) == (merged, counts, left)
 
 
-def test_small_key_set_is_broadcast(spark):
+def test_small_key_set_of_a_large_target_is_broadcast(spark, tmp_path, large_target_threshold):
     target, staging = merge_tables(spark)
+    target.write.parquet(str(tmp_path / "t"))
+    target = spark.read.schema(target.schema).parquet(str(tmp_path / "t"))
+    assert merge_module.input_bytes(target) > 0
     plan = plan_merge(target, staging, LINEITEM, DAY)
     text = plan.flagged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in text and "LeftAnti" in text
