@@ -503,6 +503,7 @@ def ad_mart_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "ad_mart_stream")
     cells = stream_cells(src.stream("ad_impression"), src.stream("ad_click"), LOG_DELAY)
     sink = f"{folder}/m1_d_ad_unit_metrics"
-    query = start_mart_stream(cells, src.read(LINEITEM.name), src.read(UNIT.name), sink, f"{folder}/_checkpoint")
+    query = start_mart_stream(cells, lambda: src.read(LINEITEM.name), lambda: src.read(UNIT.name), sink,
+                              f"{folder}/_checkpoint")
     query.awaitTermination()
     return read_sink(spark, sink)

@@ -14,6 +14,7 @@ to UTC both casts keep the wall clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,17 +69,27 @@ def stream_cells(impressions: DataFrame, clicks: DataFrame, delay: timedelta = t
     )
 
 
-def start_mart_stream(cells: DataFrame, lineitems: DataFrame, units: DataFrame, sink: str, checkpoint: str,
+Dims = DataFrame | Callable[[], DataFrame]
+
+
+def _current(dim: Dims) -> DataFrame:
+    return dim() if callable(dim) else dim
+
+
+def start_mart_stream(cells: DataFrame, lineitems: Dims, units: Dims, sink: str, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Join each micro-batch of closed cells to the stored dimensions and
     append the mart rows under ``{sink}/batch=N``.
 
-    A batch replayed after a failure rewrites only its own folder, so every
-    emitted hour is stored once.
+    The dimensions may be given as loaders (callables returning a
+    DataFrame), called once per micro-batch, so a long-running stream joins
+    the dimension versions current when each hour closes; a DataFrame keeps
+    the file listing it was created with. A batch replayed after a failure
+    rewrites only its own folder, so every emitted hour is stored once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = to_mart_rows(enrich(batch, lineitems, units))
+        rows = to_mart_rows(enrich(batch, _current(lineitems), _current(units)))
         rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
 
     writer = cells.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
