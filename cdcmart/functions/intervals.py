@@ -198,5 +198,12 @@ class Schedule:
         return self.start_expr(self.index_expr(ts))
 
 
-def seconds(n: int | float) -> timedelta:
-    return timedelta(seconds=n)
+def closed_rows(df, ts: str, schedule: Schedule, as_of: datetime | str, delay: timedelta):
+    """Rows whose schedule interval has closed by ``as_of``.
+
+    An interval is closed when its end plus the lateness ``delay`` is at or
+    before ``as_of``; the cutoff is floored to an interval boundary, so only
+    whole intervals pass and a job can run without waiting on the clock.
+    """
+    cutoff = schedule.start_of(schedule.closed_count(as_of, delay))
+    return df.where(F.col(ts) < ts_lit(cutoff))

@@ -51,3 +51,12 @@ def test_time_arithmetic_ignores_session_zone(spark, zone):
                                            datetime(2022, 3, 13, 3)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_closed_rows_keep_whole_closed_intervals(spark):
+    from cdcmart.functions.intervals import closed_rows
+
+    s = Schedule.daily(datetime(2022, 9, 1, 15))
+    df = _ts(spark, ["2022-09-19 14:59:59", "2022-09-19 15:00:00", "2022-09-20 15:10:00", None])
+    kept = [r.t for r in closed_rows(df, "t", s, datetime(2022, 9, 20, 15, 30), timedelta(hours=1)).collect()]
+    assert kept == [datetime(2022, 9, 19, 14, 59, 59)]

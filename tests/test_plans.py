@@ -38,3 +38,25 @@ def test_merge_scans_only_the_interval_of_staging(spark, sf_small):
 def test_reports_stay_in_the_jvm(spark, sf_small, name):
     text = _plan(getattr(q, name)(spark, sf_small))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_top_change_per_key_combines_before_the_shuffle(spark):
+    """A key holding a third of the rows reaches the exchange as one row per map task."""
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from cdcmart.operators.dedupe import pick_change
+
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("id"),
+        F.lit("cpm").alias("revenue_type"),
+        F.lit(datetime(2022, 7, 1)).cast("timestamp_ntz").alias("created_at"),
+        (F.lit(datetime(2022, 9, 1)).cast("timestamp_ntz") + F.make_interval(secs=F.col("id"))).alias("updated_at"),
+    ).repartition(8)
+    out = pick_change(rows, ["id"], "updated_at", ["revenue_type", "created_at"])
+    text = _plan(out)
+    assert "partial_min" in text
+    assert text.index("partial_min") > text.index("Exchange hashpartitioning(id")  # partial below the exchange
+    hot = out.where("id = 1").collect()[0]
+    assert hot.updated_at == datetime(2022, 9, 1, 0, 49, 57)
