@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Interval, hour_bucket
-from cdcmart.sources.schemas import MART_SCHEMA, MONEY, NTZ, WIDE_MONEY
+from cdcmart.sources.schemas import MONEY, NTZ, WIDE_MONEY
 
 CELL = ["data_at", "lineitem_id", "unit_id"]
 IMPRESSION, CLICK = "impression", "click"
@@ -119,5 +119,11 @@ def split_mart(impressions: DataFrame, clicks: DataFrame, lineitems: DataFrame,
     return to_mart_rows(enrich(cells, lineitems, units))
 
 
-def empty_mart(spark) -> DataFrame:
-    return spark.createDataFrame([], MART_SCHEMA)
+def replace_interval(existing: DataFrame, fresh: DataFrame, ts: str, iv: Interval) -> DataFrame:
+    """A table with ``iv``'s rows replaced by ``fresh``, even when ``fresh`` is empty.
+
+    Rows outside the interval, NULL times included, are kept unchanged. This
+    is the DataFrame form, for tables that are rewritten whole to a new
+    location; the partitioned mart store replaces interval folders instead.
+    """
+    return existing.where(iv.outside(ts)).unionByName(fresh.select(*existing.columns))

@@ -54,6 +54,18 @@ def reject_reason(dim: Dimension) -> Column:
     return F.when(null_key(dim), F.lit(label)).otherwise(F.lit("too_long"))
 
 
+def drain(staging: DataFrame, ts: str, scope: Interval | None) -> DataFrame:
+    """What stays in staging after a run consumed ``scope``.
+
+    ``scope=None`` drains everything (the original full upsert). Otherwise
+    every row outside the scope stays, rows with a NULL time included:
+    winners, losers of the per-key choice and rejected rows all leave.
+    """
+    if scope is None:
+        return staging.limit(0)
+    return staging.where(scope.outside(ts))
+
+
 def quarantine_rows(in_scope: DataFrame, dim: Dimension) -> DataFrame:
     """In-scope rows that may not be merged, with the reason."""
     return in_scope.where(rejected(dim)).select(*dim.columns, reject_reason(dim).alias("reason"))
@@ -207,7 +219,7 @@ def plan_merge(target: DataFrame, staging: DataFrame, dim: Dimension, scope: Int
     if bounds.start is None:
         raise ValueError("the recorded bounds need a start")
     in_scope = staging.where(scope.contains(dim.ts))
-    residual = staging.where(scope.outside(dim.ts)).select(*dim.columns)
+    residual = drain(staging, dim.ts, scope).select(*dim.columns)
     quarantine = quarantine_rows(in_scope, dim)
     flagged = fold_touched(target, valid_rows(in_scope, dim), dim, keep,
                            "guard" if guard_stale else "replace", key_limit)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Interval
 from cdcmart.operators.backfill import BackfillPlan
-from cdcmart.operators.merge import STAGED_FLAG, MergePlan, UpsertRejected, full_upsert, upsert_violations
+from cdcmart.operators.merge import STAGED_FLAG, MergePlan, UpsertRejected, drain, full_upsert, upsert_violations
 from cdcmart.session import checkpoint_root
 from cdcmart.sources.schemas import MART_AUDIT_SCHEMA, MERGE_AUDIT_SCHEMA, Dimension
 from cdcmart.sources.sinks import MartStore, append, write_new
@@ -99,7 +99,7 @@ def run_full_upsert(target: DataFrame, staging: DataFrame, dim: Dimension, out:
     if not upsert_violations(staging, dim).isEmpty():
         raise UpsertRejected(f"{dim.staging} has NULL, repeated or over-long staged keys")
     write_new(full_upsert(target, staging, dim, carry), out.target, inputs)
-    write_new(staging.limit(0), out.residual, inputs)
+    write_new(drain(staging, dim.ts, None), out.residual, inputs)
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,3 @@ def run_mart_load(fresh: DataFrame, span: Interval, store: MartStore, audit_loca
 def run_split_append(rows: DataFrame, location: str) -> None:
     """The original mart load: append, deleting nothing, so a rerun doubles it."""
     append(rows, location)
-
-
-def read_parquet(spark: SparkSession, location: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(location)

@@ -40,13 +40,6 @@ def append(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
-def read_or_empty(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table, or an empty frame of the schema when it does not exist."""
-    if path_exists(spark, location):
-        return spark.read.schema(schema).parquet(location)
-    return spark.createDataFrame([], schema)
-
-
 PARTITION_COLUMN = "interval_start"
 _PARTITION_FORMAT = "%Y%m%dT%H%M%S"
 

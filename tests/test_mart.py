@@ -58,3 +58,17 @@ def test_reload_is_idempotent_and_empty_reload_clears(spark, tmp_path):
     assert [(r.mart_count, r.query_count) for r in rows] == [(0, 0)]
     assert store.read().count() == 0
     assert spark.read.parquet(audit).count() == 3
+
+
+def test_replace_interval_keeps_outside_rows_and_clears_on_empty(spark):
+    from cdcmart.operators.mart import replace_interval
+
+    imp, clk, li, un = mart_tables(spark)
+    month = Interval(t(9, 1, 0), t(9, 3, 0))
+    stored = build_mart(imp, clk, li, un, month)
+    day_rows = build_mart(imp, clk, li, un, DAY)
+    again = replace_interval(stored, day_rows, "data_at", DAY)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, stored.collect()))
+    cleared = replace_interval(stored, day_rows.limit(0), "data_at", DAY)
+    assert cleared.where(DAY.contains("data_at")).count() == 0
+    assert cleared.count() == stored.where(DAY.outside("data_at")).count()

@@ -122,3 +122,11 @@ def test_small_key_set_of_a_large_target_is_broadcast(spark, tmp_path, large_tar
     plan = plan_merge(target, staging, LINEITEM, DAY)
     text = plan.flagged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in text and "LeftAnti" in text
+
+
+def test_drain(spark):
+    from cdcmart.operators.merge import drain
+
+    _, staging = merge_tables(spark)
+    assert drain(staging, "updated_at", None).count() == 0
+    assert sorted(r.id for r in drain(staging, "updated_at", DAY).collect()) == [2, 6, 7]
