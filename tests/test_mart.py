@@ -72,3 +72,24 @@ def test_replace_interval_keeps_outside_rows_and_clears_on_empty(spark):
     cleared = replace_interval(stored, day_rows.limit(0), "data_at", DAY)
     assert cleared.where(DAY.contains("data_at")).count() == 0
     assert cleared.count() == stored.where(DAY.outside("data_at")).count()
+
+
+def test_split_mart_summed_by_cell_equals_consolidated_on_sample_tables(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from cdcmart.sources.tables import TableSource
+
+    src = TableSource(spark, sf_small)
+    tables = (src.read("ad_impression"), src.read("ad_click"), src.read("ad_lineitem"), src.read("ad_unit"))
+    month = Interval(t(9, 1, 15), t(9, 30, 15))
+    split = split_mart(*tables, month)
+    summed = split.groupBy("data_at", "lineitem_id", "unit_id", "revenue_type", "unit_type").agg(
+        F.sum("impression_count").alias("impression_count"),
+        F.sum("click_count").alias("click_count"),
+        F.sum("revenue_sum").cast("decimal(27,9)").alias("revenue_sum"),
+    )
+    cols = ["data_at", "lineitem_id", "unit_id", "revenue_type", "unit_type", "impression_count", "click_count",
+            "revenue_sum"]
+    whole = build_mart(*tables, month).select(*cols)
+    assert summed.select(*cols).exceptAll(whole).count() == 0
+    assert whole.exceptAll(summed.select(*cols)).count() == 0
