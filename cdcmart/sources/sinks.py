@@ -83,14 +83,15 @@ class MartStore:
 
     def read_interval(self, iv: Interval) -> DataFrame:
         """Stored rows with ``data_at`` in ``iv``; partition pruning skips other folders."""
-        df = self.read()
-        if iv.start is not None and path_exists(self.spark, self.location):
+        if not path_exists(self.spark, self.location):
+            return self.spark.createDataFrame([], self.schema)
+        stored = (self.spark.read.schema(self.stored_schema())
+                  .option("basePath", self.location).parquet(self.location))
+        if iv.start is not None:
             first, last = self._indices(iv)
             values = [self.partition_value(self.schedule.start_of(k)) for k in range(first, last)]
-            stored = (self.spark.read.schema(self.stored_schema())
-                      .option("basePath", self.location).parquet(self.location))
-            df = stored.where(F.col(PARTITION_COLUMN).isin(values)).select(*self.schema.fieldNames())
-        return df.where(iv.contains(self.time_column))
+            stored = stored.where(F.col(PARTITION_COLUMN).isin(values))
+        return stored.select(*self.schema.fieldNames()).where(iv.contains(self.time_column))
 
     def _indices(self, iv: Interval) -> tuple[int, int]:
         if iv.start is None:

@@ -3,8 +3,9 @@
 Each log gets a watermark of its latest event time minus the lateness
 allowance; the union's watermark is the smaller of the two. In append mode an
 hour's cells are emitted once, when the watermark passes the hour's end, and
-facts arriving after that are dropped. The aggregation state and the file
-sink's log live in the checkpoint, so a restarted query neither loses nor
+facts arriving after that are dropped. The aggregation state and the
+consumed offsets live in the checkpoint, and each micro-batch's rows go to a
+folder named by its batch id, so a restarted query neither loses nor
 double-counts facts.
 
 Watermarks need zoned timestamps, so the NTZ event time is cast for the
