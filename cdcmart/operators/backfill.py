@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Schedule
 from cdcmart.operators.dedupe import change_rank, pick_first
-from cdcmart.operators.merge import quarantine_rows, rejected
+from cdcmart.operators.merge import BROADCAST_KEY_LIMIT, quarantine_rows, rejected, split_touched
 from cdcmart.sources.schemas import Dimension
 
 RUN = "_run"
@@ -48,12 +48,15 @@ def run_spine(spark: SparkSession, schedule: Schedule, first: int, count: int) -
 
 
 def plan_backfill(target: DataFrame, staging: DataFrame, dim: Dimension, schedule: Schedule,
-                  first: int, count: int, keep: str = "latest", bootstrap: bool = True) -> BackfillPlan:
+                  first: int, count: int, keep: str = "latest", bootstrap: bool = True,
+                  key_limit: int | None = BROADCAST_KEY_LIMIT) -> BackfillPlan:
     """Replay runs ``first .. first+count-1`` of ``schedule`` in one pass.
 
     With ``bootstrap`` the first run also consumes everything before it. The
     result equals running the interval merge once per run, in order, each
-    over the previous run's output.
+    over the previous run's output. For a large target whose staged keys
+    pass the size check, only the touched target rows enter the fold's
+    shuffle, and the per-key first runs are broadcast to the audit's join.
     """
     spark = target.sparkSession
     cols = dim.columns
@@ -64,16 +67,22 @@ def plan_backfill(target: DataFrame, staging: DataFrame, dim: Dimension, schedul
     quarantine = quarantine_rows(in_scope, dim)
     valid = in_scope.where(~rejected(dim)).select(*cols, RUN)
 
+    split = split_touched(target, valid.select(*dim.keys).distinct(), dim, key_limit)
+    fold_target = target if split is None else split[1]
     staged_t = valid.select(*cols, F.lit(0).alias("_src"), RUN)
-    target_t = target.select(*cols, F.lit(1).alias("_src"), F.lit(None).cast("long").alias(RUN))
+    target_t = fold_target.select(*cols, F.lit(1).alias("_src"), F.lit(None).cast("long").alias(RUN))
     rank = [F.col("_src"), -F.col(RUN)] + change_rank(dim.ts, dim.tiebreak, keep)
-    folded = pick_first(staged_t.unionByName(target_t), list(dim.keys), rank)
+    folded = pick_first(staged_t.unionByName(target_t), list(dim.keys), rank).select(*cols)
+    if split is not None:
+        folded = split[0].select(*cols).unionByName(folded)
 
     # Audit: per run, the distinct valid keys it consumes, plus the original
     # target rows in its scope whose key no run up to it has touched.
     per_key_run = valid.groupBy(RUN, *dim.keys).agg(F.lit(1).alias("_one"))
     staged_counts = per_key_run.groupBy(RUN).agg(F.count(F.lit(1)).alias("staging_count"))
     first_touch = valid.groupBy(*dim.keys).agg(F.min(RUN).alias("_first"))
+    if split is not None:
+        first_touch = F.broadcast(first_touch)
     target_runs = target.select(*dim.keys, run.alias(RUN)).where(F.col(RUN).isNotNull())
     untouched = (
         target_runs.join(first_touch, list(dim.keys), "left")
@@ -93,7 +102,7 @@ def plan_backfill(target: DataFrame, staging: DataFrame, dim: Dimension, schedul
             "end_at",
         )
     )
-    return BackfillPlan(target=folded.select(*cols), residual=residual, quarantine=quarantine, audit=audit)
+    return BackfillPlan(target=folded, residual=residual, quarantine=quarantine, audit=audit)
 
 
 def staged_key_counts(staging: DataFrame, dim: Dimension, schedule: Schedule, first: int,

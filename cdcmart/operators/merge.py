@@ -148,31 +148,43 @@ def input_bytes(df: DataFrame) -> int | None:
     return total
 
 
-def fold_touched(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "latest",
-                 policy: str = "replace", key_limit: int | None = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """:func:`fold`, shuffling only the target rows whose key is staged.
-
-    An interval usually touches a sliver of a large dimension. For a target
-    of at least :data:`SMALL_TARGET_BYTES` on disk whose staged keys number
-    at most ``key_limit`` (counted first: one small job over the interval's
-    staged rows), the keys are broadcast, the target is split map-side into
-    untouched rows (passed through) and touched rows, and only the touched
-    rows are folded with the staged ones. A small target, more keys than the
-    limit, or ``key_limit=None`` sends the whole target through :func:`fold`.
+def split_touched(target: DataFrame, keys: DataFrame, dim: Dimension,
+                  key_limit: int | None = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Split a large target map-side into (untouched, touched) rows by a staged key set.
+
+    Applies only to a target of at least :data:`SMALL_TARGET_BYTES` on disk
+    whose distinct staged ``keys`` number at most ``key_limit`` (counted
+    first: one small job). Returns ``(untouched, touched, broadcast_keys)``,
+    or ``None`` when the whole target should go through one shuffle instead.
     """
     if key_limit is None:
-        return fold(target, staged, dim, keep, policy)
+        return None
     size = input_bytes(target)
     if size is None or size < SMALL_TARGET_BYTES:
-        return fold(target, staged, dim, keep, policy)
-    keys = staged.select(*dim.keys).distinct()
+        return None
     if keys.count() > key_limit:
-        return fold(target, staged, dim, keep, policy)
+        return None
     small = F.broadcast(keys)
-    untouched = target.join(small, list(dim.keys), "left_anti").select(
-        *dim.columns, F.lit(False).alias(STAGED_FLAG))
+    untouched = target.join(small, list(dim.keys), "left_anti")
     touched = target.join(small, list(dim.keys), "left_semi")
-    return untouched.unionByName(fold(touched, staged, dim, keep, policy))
+    return untouched, touched, small
+
+
+def fold_touched(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "latest",
+                 policy: str = "replace", key_limit: int | None = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """:func:`fold`, shuffling only the target rows whose key is staged.
+
+    An interval usually touches a sliver of a large dimension. When
+    :func:`split_touched` applies, untouched target rows pass through and
+    only the touched ones are folded with the staged rows; otherwise the
+    whole target goes through :func:`fold`.
+    """
+    split = split_touched(target, staged.select(*dim.keys).distinct(), dim, key_limit)
+    if split is None:
+        return fold(target, staged, dim, keep, policy)
+    untouched, touched, _ = split
+    passed = untouched.select(*dim.columns, F.lit(False).alias(STAGED_FLAG))
+    return passed.unionByName(fold(touched, staged, dim, keep, policy))
 
 
 @dataclass
