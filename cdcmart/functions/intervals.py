@@ -95,6 +95,19 @@ class Interval:
         """The exact complement of :meth:`contains`; NULL timestamps are outside."""
         return ~F.coalesce(self.contains(ts), F.lit(False))
 
+    def date_predicate(self, col: str) -> Column:
+        """Partition predicate for a DATE partition column holding the event date.
+
+        Keeps the dates the interval touches, so folders outside it are
+        pruned before any file is opened; the exact time filter still runs
+        on the rows.
+        """
+        last = (self.end - timedelta(microseconds=1)).date()
+        pred = F.col(col) <= F.lit(last)
+        if self.start is not None:
+            pred = (F.col(col) >= F.lit(self.start.date())) & pred
+        return pred
+
     def is_hour_aligned(self) -> bool:
         def whole(t: datetime | None) -> bool:
             return t is None or (t.minute == 0 and t.second == 0 and t.microsecond == 0)

@@ -116,20 +116,20 @@ def never_consumed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_fact_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts of the month the mart drops for a NULL or unknown id."""
     src = _source(spark, source_dir)
-    return checks.orphan_facts(src.read("ad_impression"), src.read("ad_click"), src.read(LINEITEM.name),
-                               src.read(UNIT.name), MONTH)
+    return checks.orphan_facts(src.read("ad_impression", MONTH), src.read("ad_click", MONTH),
+                               src.read(LINEITEM.name), src.read(UNIT.name), MONTH)
 
 
 def hourly_fact_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact log of the month rolled up by hour, line item and unit."""
     src = _source(spark, source_dir)
-    return hourly_rollup(src.read("ad_impression"), src.read("ad_click"), MONTH)
+    return hourly_rollup(src.read("ad_impression", MONTH), src.read("ad_click", MONTH), MONTH)
 
 
 def fact_mart_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per hour of the month: fact totals against the mart's, and the loss."""
     src = _source(spark, source_dir)
-    cells = fact_cells(src.read("ad_impression"), src.read("ad_click"), MONTH)
+    cells = fact_cells(src.read("ad_impression", MONTH), src.read("ad_click", MONTH), MONTH)
     return reconcile_known_cells(cells, src.read(LINEITEM.name), src.read(UNIT.name), MONTH)
 
 
@@ -343,7 +343,7 @@ def mart_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     reloads.
     """
     src = _source(spark, source_dir)
-    cells = fact_cells(src.read("ad_impression"), src.read("ad_click"), MONTH)
+    cells = fact_cells(src.read("ad_impression", MONTH), src.read("ad_click", MONTH), MONTH)
     merged = [bf.plan_backfill(src.read(d.name), src.read(d.staging), d, DAILY, 0, MONTH_RUNS).target
               for d in (LINEITEM, UNIT)]
     return restatement(cells, (src.read(LINEITEM.name), src.read(UNIT.name)), (merged[0], merged[1]), MONTH)
@@ -357,16 +357,17 @@ def unit_merge_backfill_as_coded(spark: SparkSession, source_dir: str) -> DataFr
 
 # ----------------------------------------------------------------- mart --
 
-def _mart_inputs(spark: SparkSession, source_dir: str):
-    src = _source(spark, source_dir)
-    return src, src.read("ad_impression"), src.read("ad_click")
+def _facts(src: TableSource, span: Interval):
+    """Both fact logs for a span; date-partitioned logs are pruned to it."""
+    return src.read("ad_impression", span), src.read("ad_click", span)
 
 
 def _store(spark: SparkSession, folder: str) -> MartStore:
     return MartStore(spark, f"{folder}/m1_d_ad_unit_metrics", MART_SCHEMA, DAILY)
 
 
-def _load(spark, imp, clk, lineitems, units, span: Interval, folder: str):
+def _load(spark, src: TableSource, lineitems, units, span: Interval, folder: str):
+    imp, clk = _facts(src, span)
     store = _store(spark, folder)
     audit = f"{folder}/m1_d_ad_unit_metrics_scheduler"
     rows = run_mart_load(build_mart(imp, clk, lineitems, units, span), span, store, audit)
@@ -375,25 +376,26 @@ def _load(spark, imp, clk, lineitems, units, span: Interval, folder: str):
 
 def ad_mart_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart load of the first daily run."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
+    src = _source(spark, source_dir)
     span = DAILY.interval(0)
-    store, _, _ = _load(spark, imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), span,
+    store, _, _ = _load(spark, src, src.read(LINEITEM.name), src.read(UNIT.name), span,
                         new_run_folder(spark, "ad_mart_daily_load"))
     return store.read_interval(span)
 
 
 def ad_mart_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit row of the first daily mart load."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
-    _, audit, _ = _load(spark, imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), DAILY.interval(0),
+    src = _source(spark, source_dir)
+    _, audit, _ = _load(spark, src, src.read(LINEITEM.name), src.read(UNIT.name), DAILY.interval(0),
                         new_run_folder(spark, "ad_mart_audit"))
     return _read_back(spark, audit, MART_AUDIT_SCHEMA)
 
 
 def ad_mart_split_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """The original first-day mart load: split impression and click rows, appended."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
-    rows = split_mart(imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), DAILY.interval(0))
+    src = _source(spark, source_dir)
+    rows = split_mart(*_facts(src, DAILY.interval(0)), src.read(LINEITEM.name), src.read(UNIT.name),
+                      DAILY.interval(0))
     location = f"{new_run_folder(spark, 'ad_mart_split_append')}/m1_d_ad_unit_metrics"
     run_split_append(rows, location)
     return _read_back(spark, location, MART_SCHEMA)
@@ -401,43 +403,43 @@ def ad_mart_split_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ad_mart_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart over the month's 29 daily runs, loaded in one pass."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
-    store, _, _ = _load(spark, imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), MONTH,
+    src = _source(spark, source_dir)
+    store, _, _ = _load(spark, src, src.read(LINEITEM.name), src.read(UNIT.name), MONTH,
                         new_run_folder(spark, "ad_mart_backfill"))
     return store.read()
 
 
 def ad_mart_backfill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """One mart audit row per daily run of the month's backfill."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
-    _, audit, _ = _load(spark, imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), MONTH,
+    src = _source(spark, source_dir)
+    _, audit, _ = _load(spark, src, src.read(LINEITEM.name), src.read(UNIT.name), MONTH,
                         new_run_folder(spark, "ad_mart_backfill_audit"))
     return _read_back(spark, audit, MART_AUDIT_SCHEMA)
 
 
 def ad_mart_rerun_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload 2022-09-10 15:00 over the backfilled mart; the mart must not change."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
+    src = _source(spark, source_dir)
     li, un = src.read(LINEITEM.name), src.read(UNIT.name)
     folder = new_run_folder(spark, "ad_mart_rerun_interval")
-    store, _, _ = _load(spark, imp, clk, li, un, MONTH, folder)
-    _load(spark, imp, clk, li, un, DAILY.interval(DAILY.index_of(datetime(2022, 9, 10, 15))), folder)
+    store, _, _ = _load(spark, src, li, un, MONTH, folder)
+    _load(spark, src, li, un, DAILY.interval(DAILY.index_of(datetime(2022, 9, 10, 15))), folder)
     return store.read()
 
 
 def ad_mart_closed_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart runs closed by 2022-09-20 15:30, allowing an hour for late logs."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
+    src = _source(spark, source_dir)
     n = DAILY.closed_count(datetime(2022, 9, 20, 15, 30), LOG_DELAY)
     span = Interval(DAILY.start_of(0), DAILY.start_of(n))
-    store, _, _ = _load(spark, imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), span,
+    store, _, _ = _load(spark, src, src.read(LINEITEM.name), src.read(UNIT.name), span,
                         new_run_folder(spark, "ad_mart_closed_intervals"))
     return store.read_interval(span)
 
 
 def daily_dims_then_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day's full run: both dimension merges, then the mart against them."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
+    src = _source(spark, source_dir)
     folder = new_run_folder(spark, "daily_dims_then_mart")
     merged = {}
     for dim in (LINEITEM, UNIT):
@@ -445,13 +447,13 @@ def daily_dims_then_mart(spark: SparkSession, source_dir: str) -> DataFrame:
         out = MergeOutputs.under(folder, dim)
         run_merge(plan, dim, out, (src.location(dim.name), src.location(dim.staging)))
         merged[dim.name] = _read_back(spark, out.target, dim.schema)
-    store, _, _ = _load(spark, imp, clk, merged[LINEITEM.name], merged[UNIT.name], DAY_TWO, folder)
+    store, _, _ = _load(spark, src, merged[LINEITEM.name], merged[UNIT.name], DAY_TWO, folder)
     return store.read_interval(DAY_TWO)
 
 
 def ad_mart_reload_after_merges(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first mart run reloaded against the backfilled dimensions."""
-    src, imp, clk = _mart_inputs(spark, source_dir)
+    src = _source(spark, source_dir)
     folder = new_run_folder(spark, "ad_mart_reload_after_merges")
     dims = {}
     for dim in (LINEITEM, UNIT):
@@ -460,7 +462,7 @@ def ad_mart_reload_after_merges(spark: SparkSession, source_dir: str) -> DataFra
         run_backfill(plan, out, (src.location(dim.name), src.location(dim.staging)))
         dims[dim.name] = _read_back(spark, out.target, dim.schema)
     span = DAILY.interval(0)
-    store, _, _ = _load(spark, imp, clk, dims[LINEITEM.name], dims[UNIT.name], span, folder)
+    store, _, _ = _load(spark, src, dims[LINEITEM.name], dims[UNIT.name], span, folder)
     return store.read_interval(span)
 
 

@@ -40,13 +40,18 @@ class TableSource:
     """Resolves the ad tables by name under one root folder.
 
     Each table is ``{root}/{name}.parquet`` (a file or a folder of files) and
-    is read with the schema declared for it.
+    is read with the schema declared for it. ``date_partitions`` names, per
+    table, a DATE partition column holding the event date (fact logs stored
+    as ``dt=YYYY-MM-DD`` folders); reads for a span then prune folders
+    outside it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str = "{name}.parquet"):
+    def __init__(self, spark: SparkSession, root: str, pattern: str = "{name}.parquet",
+                 date_partitions: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.pattern = pattern
+        self.date_partitions = dict(date_partitions or {})
 
     def location(self, name: str) -> str:
         return f"{self.root}/{self.pattern.format(name=name)}"
@@ -54,8 +59,18 @@ class TableSource:
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.location(name), self.schema(name))
+    def read(self, name: str, span=None) -> DataFrame:
+        """The table in its declared columns; with a ``span`` (an ``Interval``)
+        and a date partition column, only the partitions it touches are read."""
+        schema = self.schema(name)
+        part = self.date_partitions.get(name)
+        if part is None:
+            return read_table(self.spark, self.location(name), schema)
+        full = T.StructType(schema.fields + [T.StructField(part, T.DateType(), True)])
+        df = read_table(self.spark, self.location(name), full)
+        if span is not None:
+            df = df.where(span.date_predicate(part))
+        return df.select(*schema.fieldNames())
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.location(name), self.schema(name), max_files_per_trigger)

@@ -60,3 +60,27 @@ def test_top_change_per_key_combines_before_the_shuffle(spark):
     assert text.index("partial_min") > text.index("Exchange hashpartitioning(id")  # partial below the exchange
     hot = out.where("id = 1").collect()[0]
     assert hot.updated_at == datetime(2022, 9, 1, 0, 49, 57)
+
+
+def test_date_partitioned_facts_are_pruned_to_the_span(spark, tmp_path):
+    """Fact logs stored in dt=YYYY-MM-DD folders: a span reads only its dates."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from cdcmart import Interval
+    from cdcmart.sources.schemas import FACT_SCHEMA
+
+    rows = [("u", 1, 10, Decimal("1"), datetime(2022, 9, d, 16)) for d in range(1, 6)]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA).withColumn("dt", F.to_date("created_at"))
+    for name in ("ad_impression", "ad_click"):
+        facts.write.partitionBy("dt").parquet(str(tmp_path / f"{name}.parquet"))
+    src = TableSource(spark, str(tmp_path), date_partitions={"ad_impression": "dt", "ad_click": "dt"})
+    span = Interval(datetime(2022, 9, 2, 15), datetime(2022, 9, 3, 15))
+    df = src.read("ad_impression", span)
+    assert df.columns == FACT_SCHEMA.fieldNames()
+    text = _plan(df)
+    assert "PartitionFilters" in text and "dt" in text.split("PartitionFilters")[1].split("]")[0]
+    assert df.where(span.contains("created_at")).count() == 1
+    assert df.count() == 2
