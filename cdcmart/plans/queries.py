@@ -213,6 +213,12 @@ def lineitem_merge_guard_stale(spark: SparkSession, source_dir: str) -> DataFram
     return _read_back(spark, r.outputs.target, LINEITEM.schema)
 
 
+def unit_merge_guard_stale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second daily ad unit run, never overwriting a strictly newer row."""
+    r = _merge(spark, source_dir, UNIT, DAY_TWO, DAY_TWO, "unit_merge_guard_stale", guard_stale=True)
+    return _read_back(spark, r.outputs.target, UNIT.schema)
+
+
 def lineitem_merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit row of the second daily line item run."""
     r = _merge(spark, source_dir, LINEITEM, DAY_TWO, DAY_TWO, "lineitem_merge_audit")

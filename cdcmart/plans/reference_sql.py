@@ -111,6 +111,14 @@ UNION ALL
 SELECT w.* FROM win w LEFT JOIN ad_lineitem t ON t.id = w.id
 WHERE t.id IS NULL OR t.updated_at IS NULL OR t.updated_at <= w.updated_at"""
 
+UNIT_DAY_TWO_GUARDED_MERGED = "WITH" + _merge_ctes(
+    "ad_unit", "ad_unit_staging", "unit_type", _in(_D1, _D2)) + """
+SELECT t.* FROM ad_unit t LEFT JOIN win w ON t.id = w.id
+WHERE w.id IS NULL OR t.updated_at > w.updated_at
+UNION ALL
+SELECT w.* FROM win w LEFT JOIN ad_unit t ON t.id = w.id
+WHERE t.id IS NULL OR t.updated_at IS NULL OR t.updated_at <= w.updated_at"""
+
 
 def _merge_audit(cte: str, scope_q: str, started: str, end: str) -> str:
     return ("WITH" + cte + f"""

@@ -60,6 +60,7 @@ PAIRS = {
     "lineitem_merge_rerun": (q.lineitem_merge_rerun, sql.LINEITEM_DAY_TWO_MERGED),
     "unit_merge_backfill_audit": (q.unit_merge_backfill_audit, sql.UNIT_MONTH_BACKFILL_AUDIT),
     "mart_restatement_report": (q.mart_restatement_report, sql.MART_RESTATEMENT),
+    "unit_merge_guard_stale": (q.unit_merge_guard_stale, sql.UNIT_DAY_TWO_GUARDED_MERGED),
 }
 
 
