@@ -111,31 +111,30 @@ class MartAuditRow:
 
 
 def run_mart_load(fresh: DataFrame, span: Interval, store: MartStore, audit_location: str) -> list[MartAuditRow]:
-    """Replace ``span`` (whole schedule intervals of the store) by ``fresh``
-    and append one audit row per interval.
-
-    The fresh rows are checkpointed to the shared checkpoint folder once, so
-    the facts are aggregated once although they are counted, written and
-    audited. ``query_count`` counts the fresh rows per interval, and
-    ``mart_count`` the rows stored for it after the write. Both lists have
-    one entry per interval of the span, so collecting them is bounded by the
-    schedule, not the data.
+    """Replace ``span`` in the store by ``fresh`` and append its audit rows.
+
+    A span of whole store intervals gets one audit row per interval; any
+    other hour-aligned span (an hourly reload of a daily store) gets one row
+    for the span. The fresh rows are checkpointed to the shared checkpoint
+    folder once, so the facts are aggregated once although they are
+    counted, written and audited. ``query_count`` counts the fresh rows and
+    ``mart_count`` the rows stored after the write. The collected counts
+    have one entry per store interval, bounded by the schedule, not the data.
     """
     spark = fresh.sparkSession
     checkpoint_root(spark)
     span.require_hour_aligned()
     fresh = fresh.checkpoint(eager=True)
-    first = store.schedule.index_of(span.start)
-    last = store.schedule.index_of(span.end)
     index = store.schedule.index_expr("data_at").alias("k")
     made = {r["k"]: r["count"] for r in fresh.groupBy(index).count().collect()}
-    empty = [k for k in range(first, last) if k not in made]
-    store.replace(fresh, span, empty)
+    store.replace(fresh, span, made)
     stored = {r["k"]: r["count"] for r in store.read_interval(span).groupBy(index).count().collect()}
-    rows = [
-        MartAuditRow(stored.get(k, 0), made.get(k, 0), store.schedule.start_of(k), store.schedule.start_of(k + 1))
-        for k in range(first, last)
-    ]
+    first, last = store.cover(span)
+    if store.aligned(span):
+        rows = [MartAuditRow(stored.get(k, 0), made.get(k, 0), store.schedule.start_of(k),
+                             store.schedule.start_of(k + 1)) for k in range(first, last)]
+    else:
+        rows = [MartAuditRow(sum(stored.values()), sum(made.values()), span.start, span.end)]
     audit_df = spark.createDataFrame(
         [(r.mart_count, r.query_count, r.started_at, r.end_at) for r in rows], MART_AUDIT_SCHEMA
     )

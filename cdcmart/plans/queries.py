@@ -433,6 +433,20 @@ def ad_mart_rerun_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()
 
 
+def ad_mart_rerun_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the hour 2022-09-05 03:00 over the backfilled daily mart; the mart must not change.
+
+    The hour covers a daily partition only in part, so the day's other
+    stored hours are kept while the hour itself is replaced.
+    """
+    src = _source(spark, source_dir)
+    li, un = src.read(LINEITEM.name), src.read(UNIT.name)
+    folder = new_run_folder(spark, "ad_mart_rerun_hour")
+    store, _, _ = _load(spark, src, li, un, MONTH, folder)
+    _load(spark, src, li, un, HOUR_RUN, folder)
+    return store.read()
+
+
 def ad_mart_closed_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart runs closed by 2022-09-20 15:30, allowing an hour for late logs."""
     src = _source(spark, source_dir)

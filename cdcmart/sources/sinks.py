@@ -88,33 +88,68 @@ class MartStore:
         stored = (self.spark.read.schema(self.stored_schema())
                   .option("basePath", self.location).parquet(self.location))
         if iv.start is not None:
-            first, last = self._indices(iv)
-            values = [self.partition_value(self.schedule.start_of(k)) for k in range(first, last)]
-            stored = stored.where(F.col(PARTITION_COLUMN).isin(values))
+            stored = stored.where(F.col(PARTITION_COLUMN).isin(self._values(*self.cover(iv))))
         return stored.select(*self.schema.fieldNames()).where(iv.contains(self.time_column))
 
-    def _indices(self, iv: Interval) -> tuple[int, int]:
+    def cover(self, iv: Interval) -> tuple[int, int]:
+        """Indices ``[first, last)`` of the partitions ``iv`` touches."""
         if iv.start is None:
             raise ValueError("a mart interval needs a start")
-        first = self.schedule.index_of(iv.start)
-        last = self.schedule.index_of(iv.end)
+        origin, step = self.schedule.origin, self.schedule.step
+        first = (iv.start - origin) // step
+        last = -((origin - iv.end) // step)
         return first, last
 
-    def replace(self, fresh: DataFrame, iv: Interval, empty_intervals: list[int] | None = None) -> None:
-        """Replace the stored rows of ``iv`` (whole schedule intervals) by ``fresh``.
-
-        ``empty_intervals`` lists the interval indices in ``iv`` that have no
-        fresh rows; when omitted, every interval of ``iv`` is treated as
-        possibly empty and cleared first.
+    def aligned(self, iv: Interval) -> bool:
+        """Whether ``iv`` consists of whole partitions."""
+        first, last = self.cover(iv)
+        return iv.start == self.schedule.start_of(first) and iv.end == self.schedule.start_of(last)
+
+    def _values(self, first: int, last: int) -> list[str]:
+        return [self.partition_value(self.schedule.start_of(k)) for k in range(first, last)]
+
+    def _folder(self, k: int) -> str:
+        return f"{self.location}/{PARTITION_COLUMN}={self.partition_value(self.schedule.start_of(k))}"
+
+    def _kept_rows(self, iv: Interval) -> tuple[DataFrame | None, dict[int, int]]:
+        """Stored rows outside ``iv`` in the (at most two) partitions it covers
+        only in part, checkpointed, since those folders are about to be
+        overwritten while the plan would still read them."""
+        first, last = self.cover(iv)
+        partial = sorted({k for k in (first, last - 1)
+                          if not (iv.start <= self.schedule.start_of(k) and self.schedule.start_of(k + 1) <= iv.end)})
+        if not partial or not path_exists(self.spark, self.location):
+            return None, {}
+        stored = (self.spark.read.schema(self.stored_schema())
+                  .option("basePath", self.location).parquet(self.location))
+        values = [self.partition_value(self.schedule.start_of(k)) for k in partial]
+        kept = (stored.where(F.col(PARTITION_COLUMN).isin(values)).select(*self.schema.fieldNames())
+                .where(iv.outside(self.time_column)).checkpoint(eager=True))
+        index = self.schedule.index_expr(self.time_column).alias("k")
+        return kept, {r["k"]: r["count"] for r in kept.groupBy(index).count().collect()}
+
+    def replace(self, fresh: DataFrame, iv: Interval, fresh_counts: dict[int, int] | None = None) -> None:
+        """Replace the stored rows of ``iv`` by ``fresh``, clearing them even when ``fresh`` is empty.
+
+        ``fresh_counts`` gives the fresh rows per partition index; when
+        omitted, every partition ``iv`` touches is treated as possibly empty
+        and cleared first. Partitions fully inside ``iv`` are overwritten; in a
+        partition ``iv`` covers only in part (an hourly reload of a daily
+        partition), the stored rows outside ``iv`` are kept.
         """
-        first, last = self._indices(iv)
-        if empty_intervals is None:
-            empty_intervals = list(range(first, last))
+        first, last = self.cover(iv)
+        kept, kept_counts = self._kept_rows(iv)
+        if fresh_counts is None:
+            empty_parts = list(range(first, last))
+        else:
+            empty_parts = [k for k in range(first, last) if not fresh_counts.get(k) and not kept_counts.get(k)]
         empty = self.spark.createDataFrame([], self.schema)
-        for k in empty_intervals:
-            folder = f"{self.location}/{PARTITION_COLUMN}={self.partition_value(self.schedule.start_of(k))}"
-            empty.write.mode("overwrite").parquet(folder)
-        rows = fresh.select(*self.schema.fieldNames()).withColumn(PARTITION_COLUMN, self.partition_expr())
+        for k in empty_parts:
+            empty.write.mode("overwrite").parquet(self._folder(k))
+        rows = fresh.select(*self.schema.fieldNames())
+        if kept is not None:
+            rows = rows.unionByName(kept)
+        rows = rows.withColumn(PARTITION_COLUMN, self.partition_expr())
         # Rebalance on the partition column: adaptive execution then sizes the
         # output, a few files per interval at small scale, and a large
         # interval split into advisory-sized pieces instead of one task.

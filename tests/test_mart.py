@@ -93,3 +93,20 @@ def test_split_mart_summed_by_cell_equals_consolidated_on_sample_tables(spark, s
     whole = build_mart(*tables, month).select(*cols)
     assert summed.select(*cols).exceptAll(whole).count() == 0
     assert whole.exceptAll(summed.select(*cols)).count() == 0
+
+
+def test_hourly_reload_of_a_daily_store_keeps_the_other_hours(spark, tmp_path):
+    imp, clk, li, un = mart_tables(spark)
+    store = MartStore(spark, str(tmp_path / "mart"), MART_SCHEMA, Schedule.daily(t(9, 1, 15)))
+    audit = str(tmp_path / "audit")
+    run_mart_load(build_mart(imp, clk, li, un, DAY), DAY, store, audit)
+    before = sorted(map(tuple, store.read().collect()))
+    hour = Interval(t(9, 1, 16), t(9, 1, 17))
+    rows = run_mart_load(build_mart(imp, clk, li, un, hour), hour, store, audit)
+    assert [(r.mart_count, r.query_count, r.started_at) for r in rows] == [(1, 1, t(9, 1, 16))]
+    assert sorted(map(tuple, store.read().collect())) == before
+    # an hour reloaded without facts is cleared, and only that hour
+    rows = run_mart_load(build_mart(imp.limit(0), clk.limit(0), li, un, hour), hour, store, audit)
+    assert [(r.mart_count, r.query_count) for r in rows] == [(0, 0)]
+    after = sorted(map(tuple, store.read().collect()))
+    assert after == [r for r in before if r[4] != t(9, 1, 16)] and len(after) == 2

@@ -61,6 +61,7 @@ PAIRS = {
     "unit_merge_backfill_audit": (q.unit_merge_backfill_audit, sql.UNIT_MONTH_BACKFILL_AUDIT),
     "mart_restatement_report": (q.mart_restatement_report, sql.MART_RESTATEMENT),
     "unit_merge_guard_stale": (q.unit_merge_guard_stale, sql.UNIT_DAY_TWO_GUARDED_MERGED),
+    "ad_mart_rerun_hour": (q.ad_mart_rerun_hour, sql.MART_MONTH),
 }
 
 
