@@ -79,12 +79,20 @@ def merge_batch(batch: DataFrame, current: DataFrame, dim: Dimension) -> tuple[D
 
 
 def start_stream_merge(spark: SparkSession, changes: DataFrame, dim: Dimension, layout: StreamMergeLayout,
-                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, processing_time: str | None = None,
+                       retain: int | None = None) -> StreamingQuery:
     """Start merging the ``changes`` stream into the dimension.
 
     ``available_now`` consumes what is there and stops; otherwise batches
-    run every ``processing_time``.
+    run every ``processing_time``. Each batch writes a whole new version, so
+    with ``retain=n`` the query removes the versions it wrote itself in this
+    process once ``n`` newer complete ones exist; versions from other runs,
+    and the initial target, are never touched. Keep ``n`` at 2 or more when
+    readers may still be reading the previous version.
     """
+    if retain is not None and retain < 1:
+        raise ValueError("retain must be at least 1")
+    written: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         target_path = layout.version(batch_id)
@@ -94,6 +102,12 @@ def start_stream_merge(spark: SparkSession, changes: DataFrame, dim: Dimension,
         nxt, rejects = merge_batch(batch, current, dim)
         rejects.write.mode("overwrite").parquet(f"{layout.quarantine}/b={batch_id:012d}")
         nxt.write.mode("overwrite").parquet(target_path)
+        written.append(target_path)
+        if retain is not None:
+            while len(written) > retain:
+                old = written.pop(0)
+                fs, path, _ = _hadoop_fs(spark, old)
+                fs.delete(path, True)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", layout.checkpoint)
     if available_now:
