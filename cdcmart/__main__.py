@@ -4,6 +4,8 @@
     python -m cdcmart run ad_mart_daily_load --source /data/ads [--show 20] [--output /out/mart]
     python -m cdcmart specs --folder cdcmart/specs --source /data/ads \\
         --interval-start "2022-09-02 15:00" --output /warehouse/run-0902
+    python -m cdcmart day --folder cdcmart/specs --source /data/ads \\
+        --interval-start "2022-09-02 15:00" --output /warehouse/day-0902 [--as-of "2022-09-03 16:00"]
 """
 
 from __future__ import annotations
@@ -39,7 +41,13 @@ def main(argv: list[str] | None = None) -> int:
     specs.add_argument("--source", required=True)
     specs.add_argument("--interval-start", required=True, help="e.g. '2022-09-02 15:00'")
     specs.add_argument("--output", required=True, help="folder for the new tables and audit rows")
-    for p in (run, specs):
+    day = sub.add_parser("day", help="merge every spec's dimension, then load the mart, for one interval")
+    day.add_argument("--folder", required=True, help="folder of merge specs")
+    day.add_argument("--source", required=True)
+    day.add_argument("--interval-start", required=True)
+    day.add_argument("--output", required=True)
+    day.add_argument("--as-of", help="refuse to run unless the interval has closed by this time")
+    for p in (run, specs, day):
         p.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -63,6 +71,17 @@ def main(argv: list[str] | None = None) -> int:
     from cdcmart.plans.spec import run_spec_folder
     from cdcmart.sources.tables import TableSource
 
+    if args.command == "day":
+        from cdcmart.plans.daily import run_day
+
+        report = run_day(spark, TableSource(spark, args.source), args.folder, args.interval_start, args.output,
+                         as_of=args.as_of)
+        for name, r in report.merges.items():
+            print(f"{name}: staging_count={r.staging_count} query_count={r.query_count}")
+        for r in report.mart:
+            print(f"mart {r.started_at}: mart_count={r.mart_count} query_count={r.query_count}")
+        return 0
+
     start = datetime.fromisoformat(args.interval_start)
     run_spec_folder(spark, args.folder, TableSource(spark, args.source), start, args.output).show(truncate=False)
     return 0

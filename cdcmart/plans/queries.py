@@ -459,16 +459,12 @@ def ad_mart_closed_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_dims_then_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day's full run: both dimension merges, then the mart against them."""
+    from cdcmart.plans.daily import run_day
+    from cdcmart.plans.spec import bundled_spec_folder
+
     src = _source(spark, source_dir)
-    folder = new_run_folder(spark, "daily_dims_then_mart")
-    merged = {}
-    for dim in (LINEITEM, UNIT):
-        plan = plan_merge(src.read(dim.name), src.read(dim.staging), dim, DAY_TWO)
-        out = MergeOutputs.under(folder, dim)
-        run_merge(plan, dim, out, (src.location(dim.name), src.location(dim.staging)))
-        merged[dim.name] = _read_back(spark, out.target, dim.schema)
-    store, _, _ = _load(spark, src, merged[LINEITEM.name], merged[UNIT.name], DAY_TWO, folder)
-    return store.read_interval(DAY_TWO)
+    day = run_day(spark, src, bundled_spec_folder(), DAY_TWO.start, new_run_folder(spark, "daily_dims_then_mart"))
+    return day.store.read_interval(day.interval)
 
 
 def ad_mart_reload_after_merges(spark: SparkSession, source_dir: str) -> DataFrame:
