@@ -8,6 +8,7 @@ inputs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -60,7 +61,7 @@ def run_merge(plan: MergePlan, dim: Dimension, out: MergeOutputs, inputs: tuple[
     """
     spark = plan.target.sparkSession
     append(plan.quarantine, out.quarantine)
-    obs = Observation(f"merge_audit_{dim.name}")
+    obs = Observation(f"merge_audit_{dim.name}_{uuid.uuid4().hex[:8]}")
     observed = plan.flagged.observe(
         obs,
         F.count_if(F.col(STAGED_FLAG)).alias("staging_count"),
