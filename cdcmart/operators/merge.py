@@ -224,8 +224,8 @@ def plan_merge(target: DataFrame, staging: DataFrame, dim: Dimension, scope: Int
                guard_stale: bool = False, key_limit: int | None = BROADCAST_KEY_LIMIT) -> MergePlan:
     """Plan one interval's merge; ``scope`` with ``start=None`` is a bootstrap run.
 
-    Counting the staged keys for :func:`fold_touched` runs one small job;
-    everything else stays lazy.
+    For a target large enough to split (see :func:`split_touched`), counting
+    the staged keys runs one small job; everything else stays lazy.
     """
     bounds = bounds or scope
     if bounds.start is None:

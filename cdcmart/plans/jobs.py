@@ -116,16 +116,28 @@ def run_mart_load(fresh: DataFrame, span: Interval, store: MartStore, audit_loca
 
     A span of whole store intervals gets one audit row per interval; any
     other hour-aligned span (an hourly reload of a daily store) gets one row
-    for the span. The fresh rows are checkpointed to the shared checkpoint
-    folder once, so the facts are aggregated once although they are
-    counted, written and audited. ``query_count`` counts the fresh rows and
-    ``mart_count`` the rows stored after the write. The collected counts
+    for the span. The fresh rows are written once as Parquet under the
+    shared checkpoint folder (a columnar, compressed copy that cuts the
+    lineage), so the facts are aggregated once although the rows are
+    counted, stored and audited; that folder, made by this call, is removed
+    once the load has been audited. ``query_count`` counts the fresh rows
+    and ``mart_count`` the rows stored after the write. The collected counts
     have one entry per store interval, bounded by the schedule, not the data.
     """
     spark = fresh.sparkSession
-    checkpoint_root(spark)
     span.require_hour_aligned()
-    fresh = fresh.checkpoint(eager=True)
+    staged_at = f"{checkpoint_root(spark)}/mart-fresh-{uuid.uuid4().hex}"
+    fresh.write.mode("errorifexists").parquet(staged_at)
+    try:
+        return _load_staged(spark.read.schema(fresh.schema).parquet(staged_at), span, store, audit_location)
+    finally:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(staged_at)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _load_staged(fresh: DataFrame, span: Interval, store: MartStore, audit_location: str) -> list[MartAuditRow]:
+    spark = fresh.sparkSession
     index = store.schedule.index_expr("data_at").alias("k")
     made = {r["k"]: r["count"] for r in fresh.groupBy(index).count().collect()}
     store.replace(fresh, span, made)
