@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.intervals import Interval
+from cdcmart.functions.intervals import Interval, hour_bucket
 from cdcmart.operators.mart import tagged_facts
 from cdcmart.sources.schemas import WIDE_MONEY, Dimension
 
@@ -118,6 +118,27 @@ def orphan_facts(impressions: DataFrame, clicks: DataFrame, lineitems: DataFrame
     )
 
 
+def fact_repeats(impressions: DataFrame, clicks: DataFrame, span: Interval) -> DataFrame:
+    """Exact repeats among the facts, per source and hour.
+
+    The mart counts every repeat as one more impression or click (a
+    redelivered log line, a double click); this shows how many of an hour's
+    rows are copies. Rows are grouped whole first, NULLs alike, which is a
+    map-side-combined aggregation, so even a group of copies holding a third
+    of all rows reaches the shuffle as one row per map task.
+    """
+    def tag(df: DataFrame, source: str) -> DataFrame:
+        return df.where(span.contains("created_at")).select(F.lit(source).alias("source"), *df.columns)
+
+    facts = tag(impressions, "impression").unionByName(tag(clicks, "click"))
+    copies = facts.groupBy("source", *impressions.columns).agg(F.count(F.lit(1)).alias("n"))
+    return copies.groupBy("source", hour_bucket("created_at").alias("data_at")).agg(
+        F.sum("n").cast("long").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("n") - F.lit(1)).cast("long").alias("repeated_rows"),
+    )
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     if not parts:
         raise ValueError("nothing to report on")

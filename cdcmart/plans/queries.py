@@ -120,6 +120,12 @@ def orphan_fact_ids(spark: SparkSession, source_dir: str) -> DataFrame:
                                src.read(LINEITEM.name), src.read(UNIT.name), MONTH)
 
 
+def fact_repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source and hour of the month: fact rows, distinct rows and exact repeats."""
+    src = _source(spark, source_dir)
+    return checks.fact_repeats(src.read("ad_impression", MONTH), src.read("ad_click", MONTH), MONTH)
+
+
 def hourly_fact_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact log of the month rolled up by hour, line item and unit."""
     src = _source(spark, source_dir)

@@ -466,3 +466,19 @@ FROM looked
 WHERE (kb <> ka) OR (kb AND ka AND (rb IS DISTINCT FROM ra OR ub_ IS DISTINCT FROM ua_))"""
     .replace("{facts}", _FACTS.format(lo=_D0, hi=_D29))
 )
+
+# Exact repeats among the month's facts, per source and hour.
+FACT_REPEATS = f"""
+WITH facts AS (
+    SELECT 'impression' AS source, * FROM ad_impression WHERE created_at >= {_D0} AND created_at < {_D29}
+    UNION ALL
+    SELECT 'click' AS source, * FROM ad_click WHERE created_at >= {_D0} AND created_at < {_D29}
+),
+copies AS (
+    SELECT source, user_id, lineitem_id, unit_id, revenue, created_at, count(*) AS n
+    FROM facts GROUP BY source, user_id, lineitem_id, unit_id, revenue, created_at
+)
+SELECT source, date_trunc('hour', created_at) AS data_at,
+       CAST(sum(n) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(n - 1) AS BIGINT) AS repeated_rows
+FROM copies GROUP BY 1, 2"""

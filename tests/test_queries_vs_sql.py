@@ -62,6 +62,7 @@ PAIRS = {
     "mart_restatement_report": (q.mart_restatement_report, sql.MART_RESTATEMENT),
     "unit_merge_guard_stale": (q.unit_merge_guard_stale, sql.UNIT_DAY_TWO_GUARDED_MERGED),
     "ad_mart_rerun_hour": (q.ad_mart_rerun_hour, sql.MART_MONTH),
+    "fact_repeat_report": (q.fact_repeat_report, sql.FACT_REPEATS),
 }
 
 
