@@ -84,3 +84,24 @@ def test_date_partitioned_facts_are_pruned_to_the_span(spark, tmp_path):
     assert "PartitionFilters" in text and "dt" in text.split("PartitionFilters")[1].split("]")[0]
     assert df.where(span.contains("created_at")).count() == 1
     assert df.count() == 2
+
+
+def test_fact_repeats_counts_copies_and_combines_them_early(spark):
+    """A group of exact copies holding a third of the rows; made-up facts."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from cdcmart import Interval
+    from cdcmart.operators.checks import fact_repeats
+    from cdcmart.sources.schemas import FACT_SCHEMA
+
+    hot = ("u1", 1, 10, Decimal("0.5"), datetime(2022, 9, 2, 10, 5))
+    rows = [hot] * 30 + [("u%d" % i, 2, 20, None, datetime(2022, 9, 2, 10, i)) for i in range(60)]
+    rows += [(None, None, None, None, datetime(2022, 9, 2, 11, 0))] * 2 + [("x", 3, 30, None, None)]
+    imp = spark.createDataFrame(rows, FACT_SCHEMA).repartition(4)
+    clk = spark.createDataFrame([hot, hot], FACT_SCHEMA)
+    out = fact_repeats(imp, clk, Interval(datetime(2022, 9, 1, 15), datetime(2022, 9, 30, 15)))
+    got = sorted((r.source, r.data_at.hour, r.row_count, r.distinct_rows, r.repeated_rows) for r in out.collect())
+    assert got == [("click", 10, 2, 1, 1), ("impression", 10, 90, 61, 29), ("impression", 11, 2, 1, 1)]
+    text = _plan(out)
+    assert text.count("partial_count") >= 1
