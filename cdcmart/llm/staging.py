@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder that the cluster names."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cdcmart.session import new_run_folder
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    The result no longer depends on the executors that computed it, and a
+    table that several later steps read is computed once.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
