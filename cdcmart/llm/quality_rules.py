@@ -90,14 +90,14 @@ def host_verdicts(counts: DataFrame, host: str, limit: float = 0.5) -> DataFrame
     """
     rates = counts.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").alias("n_docs"), *[F.avg(F.expr(rule).cast("double")).alias(name) for name, rule in RULES.items()])
-    spread = rates.agg(*[f(name).alias(f"{name}_{f.__name__}") for name in RULES for f in (F.avg, F.var_pop)])
+    spread = rates.agg(*[f(name).alias(f"{f.__name__}_{name}") for name in RULES for f in (F.avg, F.var_pop)]).first()
     shrunk = []
     for name in RULES:
-        mean, var = F.col(f"{name}_avg"), F.col(f"{name}_var_pop")
-        weight = F.greatest(F.lit(1.0), F.when(var > 0, mean * (1 - mean) / var - 1).otherwise(F.lit(1.0)))
+        mean, var = spread[f"avg_{name}"] or 0.0, spread[f"var_pop_{name}"] or 0.0
+        weight = max(1.0, mean * (1 - mean) / var - 1) if var else 1.0
         shrunk.append((F.col(name) * F.col("n_docs") + mean * weight) / (F.col("n_docs") + weight))
-    return rates.join(F.broadcast(spread)).select(
-        host, "n_docs", F.greatest(*shrunk).alias("worst_rate"), (F.greatest(*shrunk) <= limit).alias("host_kept"))
+    worst = F.greatest(*shrunk)
+    return rates.select(host, "n_docs", worst.alias("worst_rate"), (worst <= limit).alias("host_kept"))
 
 
 def judged(docs: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:

@@ -7,7 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.llm import piece_codec, quality_rules, simhash, token_counts
+from cdcmart.llm import (
+    mixing,
+    piece_codec,
+    quality_rules,
+    resampling,
+    secret_scan,
+    sharding,
+    simhash,
+    spot_signatures,
+    token_counts,
+    url_templates,
+)
+
+#: Verdicts on parts of the web, by host and beginning of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +62,43 @@ def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """SentencePiece ids of every document, decoded again to check them."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return piece_codec.encoded(docs, tokenizer_path("piece_bpe_32k.model"))
+
+
+def spot_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it compares to an edited and to an unrelated text."""
+    return spot_signatures.edit_resistance(_table(spark, source_dir, "documents"))
+
+
+def shard_placement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of every document among 256, by its id, with the bytes it brings there."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
+    return sharding.placed(docs, [f"shard-{i:03d}" for i in range(256)])
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a mix with weights 1, 2 and 3 by source uses every document."""
+    docs = _table(spark, source_dir, "documents")
+    return mixing.mixed(docs, F.array("source")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every page's url is allowed or blocked, by rule or by path template."""
+    return url_templates.judged(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every document for a corpus like the good ones, and whether it is drawn.
+
+    As large a share is drawn as good documents have among the labelled ones.
+    """
+    labels = _table(spark, source_dir, "labels")
+    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id")
+    return resampling.resampled(_table(spark, source_dir, "documents"), good, share)
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every possible secret in the documents and the forest's verdict; values are hashed, not shown."""
+    found = secret_scan.scanned(_table(spark, source_dir, "documents"))
+    return found.select("row.doc_id", F.col("row.path").alias("source"), "position", F.sha2("value", 256).alias("value_sha256"),
+                        F.char_length("value").alias("n_chars"), "probability", "is_secret")
