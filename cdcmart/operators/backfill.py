@@ -21,9 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.intervals import Schedule
+from cdcmart.functions.intervals import Interval, Schedule
 from cdcmart.operators.dedupe import change_rank, pick_first
-from cdcmart.operators.merge import BROADCAST_KEY_LIMIT, quarantine_rows, rejected, split_touched
+from cdcmart.operators.merge import STAGED_FLAG, apply_winners, quarantine_rows, rejected
+from cdcmart.session import staged
 from cdcmart.sources.schemas import Dimension
 
 RUN = "_run"
@@ -47,43 +48,42 @@ def run_spine(spark: SparkSession, schedule: Schedule, first: int, count: int) -
     )
 
 
+def _span(schedule: Schedule, first: int, count: int, bootstrap: bool) -> Interval:
+    """What runs ``first .. first+count-1`` consume; as a filter on the raw time it reaches the scan."""
+    return Interval(None if bootstrap else schedule.start_of(first), schedule.start_of(first + count))
+
+
 def plan_backfill(target: DataFrame, staging: DataFrame, dim: Dimension, schedule: Schedule,
-                  first: int, count: int, keep: str = "latest", bootstrap: bool = True,
-                  key_limit: int | None = BROADCAST_KEY_LIMIT) -> BackfillPlan:
+                  first: int, count: int, keep: str = "latest", bootstrap: bool = True) -> BackfillPlan:
     """Replay runs ``first .. first+count-1`` of ``schedule`` in one pass.
 
     With ``bootstrap`` the first run also consumes everything before it. The
     result equals running the interval merge once per run, in order, each
-    over the previous run's output. For a large target whose staged keys
-    pass the size check, only the touched target rows enter the fold's
-    shuffle, and the per-key first runs are broadcast to the audit's join.
+    over the previous run's output. The keys' final winners, with the first run
+    that touched each, are picked from staging and written once; everything
+    else stays lazy.
     """
     spark = target.sparkSession
     cols = dim.columns
+    span = _span(schedule, first, count, bootstrap)
     run = schedule.run_index_expr(F.col(dim.ts), first, count, bootstrap)
-    tagged = staging.withColumn(RUN, run)
-    in_scope = tagged.where(F.col(RUN).isNotNull())
-    residual = tagged.where(F.col(RUN).isNull()).select(*cols)
+    in_scope = staging.where(span.contains(dim.ts)).withColumn(RUN, run)
+    residual = staging.where(span.outside(dim.ts)).select(*cols)
     quarantine = quarantine_rows(in_scope, dim)
     valid = in_scope.where(~rejected(dim)).select(*cols, RUN)
 
-    split = split_touched(target, valid.select(*dim.keys).distinct(), dim, key_limit)
-    fold_target = target if split is None else split[1]
-    staged_t = valid.select(*cols, F.lit(0).alias("_src"), RUN)
-    target_t = fold_target.select(*cols, F.lit(1).alias("_src"), F.lit(None).cast("long").alias(RUN))
-    rank = [F.col("_src"), -F.col(RUN)] + change_rank(dim.ts, dim.tiebreak, keep)
-    folded = pick_first(staged_t.unionByName(target_t), list(dim.keys), rank).select(*cols)
-    if split is not None:
-        folded = split[0].select(*cols).unionByName(folded)
+    rank = [-F.col(RUN)] + change_rank(dim.ts, dim.tiebreak, keep)
+    winners = staged(
+        pick_first(valid, list(dim.keys), rank, carry=[F.min(RUN).alias("_first")]).select(*cols, "_first"),
+        f"{dim.name}-winners")
+    folded = apply_winners(target, winners.select(*cols), dim).drop(STAGED_FLAG)
 
     # Audit: per run, the distinct valid keys it consumes, plus the original
     # target rows in its scope whose key no run up to it has touched.
-    per_key_run = valid.groupBy(RUN, *dim.keys).agg(F.lit(1).alias("_one"))
+    per_key_run = valid.select(RUN, *dim.keys).distinct()
     staged_counts = per_key_run.groupBy(RUN).agg(F.count(F.lit(1)).alias("staging_count"))
-    first_touch = valid.groupBy(*dim.keys).agg(F.min(RUN).alias("_first"))
-    if split is not None:
-        first_touch = F.broadcast(first_touch)
-    target_runs = target.select(*dim.keys, run.alias(RUN)).where(F.col(RUN).isNotNull())
+    first_touch = winners.select(*dim.keys, "_first")
+    target_runs = target.where(span.contains(dim.ts)).select(*dim.keys, run.alias(RUN))
     untouched = (
         target_runs.join(first_touch, list(dim.keys), "left")
         .where(F.col("_first").isNull() | (F.col("_first") > F.col(RUN)))
@@ -111,7 +111,7 @@ def staged_key_counts(staging: DataFrame, dim: Dimension, schedule: Schedule, fi
     and key groups with NULL as one more group; zeros for empty runs."""
     spark = staging.sparkSession
     run = schedule.run_index_expr(F.col(dim.ts), first, count, bootstrap=False)
-    tagged = staging.select(*dim.keys, run.alias(RUN)).where(F.col(RUN).isNotNull())
+    tagged = staging.where(_span(schedule, first, count, False).contains(dim.ts)).select(*dim.keys, run.alias(RUN))
     per_key = tagged.groupBy(RUN, *dim.keys).agg(F.count(F.lit(1)).alias("n"))
     all_keys = F.lit(True)
     for k in dim.keys:

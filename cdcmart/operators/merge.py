@@ -5,13 +5,12 @@ it consumes (``updated_at`` in the interval) and the residual. Consumed rows
 with a NULL key part or an over-long value are quarantined; the rest are
 folded into the dimension, one winner per key.
 
-The fold is a single aggregation over ``target UNION staged`` grouped by the
-key: each candidate carries a rank struct, and the smallest wins. The
-aggregation combines on the map side, so one hot key costs one row per map
-task in the shuffle. When the interval's staged keys are few enough (a
-checked count), only the target rows with a staged key enter that shuffle;
-the rest of the dimension is split off map-side against the broadcast keys
-and passes through untouched.
+The winners are picked from staging alone, by an aggregation that combines on
+the map side, so one hot key costs one row per map task. They are written once
+to the shared checkpoint folder. The target then drops the rows whose key has a
+winner, and the winners join it; Spark broadcasts their keys if the written
+table is small enough, else it shuffles. A target row whose key has no winner
+always survives unchanged.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Interval, ts_lit
-from cdcmart.operators.dedupe import asc_nulls_last, change_rank, desc_nulls_last, pick_first
+from cdcmart.operators.dedupe import change_rank, desc_nulls_last, pick_first
+from cdcmart.session import staged
 from cdcmart.sources.schemas import Dimension
 
 STAGED_FLAG = "_staged"
-_SRC = "_src"
 
 
 def too_long(dim: Dimension) -> Column:
@@ -75,123 +74,68 @@ def valid_rows(in_scope: DataFrame, dim: Dimension) -> DataFrame:
     return in_scope.where(~rejected(dim)).select(*dim.columns)
 
 
-def fold(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "latest",
-         policy: str = "replace") -> DataFrame:
-    """Fold valid staged rows into the target, one row per key.
+def winners_of(changes: DataFrame, dim: Dimension, keep: str = "latest") -> DataFrame:
+    """The latest (or earliest) valid change of each key, ties by the other columns ascending, NULL last."""
+    return pick_first(changes.select(*dim.columns), list(dim.keys), change_rank(dim.ts, dim.tiebreak, keep)).select(*dim.columns)
 
-    ``policy``:
 
-    * ``replace``: the key's staged winner (latest or earliest by ``keep``,
-      ties by the other columns ascending, NULL last) replaces the target
-      row, even a newer one.
-    * ``guard``: as ``replace``, but the target row stays when its change
-      time is strictly later than the winner's (a NULL target time is older).
-    * ``newest``: the first of the target row and all staged rows by latest
-      time (NULL lowest), then the other columns ascending with NULL last,
-      then staged before target. Being a total order, folding batches one at
-      a time, in any split, or twice, gives the same table.
-
-    The result has the dimension's columns plus a boolean ``_staged`` telling
-    whether the key had any staged row.
-    """
-    cols = dim.columns
-    staged_t = staged.select(*cols, F.lit(0).alias(_SRC))
-    target_t = target.select(*cols, F.lit(1).alias(_SRC))
-    ts = F.col(dim.ts)
-    tie: list[Column] = []
-    for c in dim.tiebreak:
-        tie += asc_nulls_last(F.col(c))
-    has_staged = (F.min(_SRC) == 0).alias(STAGED_FLAG)
-
-    if policy == "replace":
-        rank = [F.col(_SRC)] + change_rank(dim.ts, dim.tiebreak, keep)
-        both = staged_t.unionByName(target_t)
-    elif policy == "newest":
-        rank = desc_nulls_last(ts) + tie + [F.col(_SRC)]
-        both = staged_t.unionByName(target_t)
-    elif policy == "guard":
-        winners = pick_first(staged_t, list(dim.keys), change_rank(dim.ts, dim.tiebreak, keep))
-        rank = desc_nulls_last(ts) + [F.col(_SRC)]
-        both = winners.select(*cols, _SRC).unionByName(target_t)
-    else:
-        raise ValueError(f"unknown policy {policy!r}")
-    out = pick_first(both, list(dim.keys), rank, carry=[has_staged])
-    return out.select(*cols, STAGED_FLAG)
+def _ahead(dim: Dimension, policy: str) -> Column:
+    """Whether a target row, its columns prefixed by ``_t_``, ranks before a winner."""
 
+    def rank(prefix: str) -> Column:
+        if policy == "guard":
+            order = desc_nulls_last(F.col(prefix + dim.ts))
+        else:
+            order = change_rank(prefix + dim.ts, [prefix + c for c in dim.tiebreak], "latest")
+        return F.struct(*[c.alias(f"r{i}") for i, c in enumerate(order)])
 
-#: Most staged keys for which the target is split map-side against a
-#: broadcast key set. 2M 64-bit keys make a hash relation of a few tens of MB;
-#: above this the target is folded through one shuffle instead.
-BROADCAST_KEY_LIMIT = 2_000_000
-#: Targets whose files total less than this are folded through the shuffle
-#: directly: moving them costs less than counting the staged keys first.
-SMALL_TARGET_BYTES = 64 * 1024 * 1024
+    return rank("_t_") < rank("")
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, from file-system metadata (no job).
+def apply_winners(target: DataFrame, winners: DataFrame, dim: Dimension, policy: str = "replace") -> DataFrame:
+    """The target with one winner per key applied.
 
-    ``None`` when the frame reads no files (built in memory, or derived in a
-    way that hides its inputs).
-    """
-    files = df.inputFiles()
-    if not files:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    parents = {f.rsplit("/", 1)[0] for f in files}
-    total = 0
-    for parent in parents:
-        path = jvm.org.apache.hadoop.fs.Path(parent)
-        total += path.getFileSystem(conf).getContentSummary(path).getLength()
-    return total
-
-
-def split_touched(target: DataFrame, keys: DataFrame, dim: Dimension,
-                  key_limit: int | None = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame, DataFrame] | None:
-    """Split a large target map-side into (untouched, touched) rows by a staged key set.
-
-    Applies only to a target of at least :data:`SMALL_TARGET_BYTES` on disk
-    whose distinct staged ``keys`` number at most ``key_limit`` (counted
-    first: one small job). Returns ``(untouched, touched, broadcast_keys)``,
-    or ``None`` when the whole target should go through one shuffle instead.
-    """
-    if key_limit is None:
-        return None
-    size = input_bytes(target)
-    if size is None or size < SMALL_TARGET_BYTES:
-        return None
-    if keys.count() > key_limit:
-        return None
-    small = F.broadcast(keys)
-    untouched = target.join(small, list(dim.keys), "left_anti")
-    touched = target.join(small, list(dim.keys), "left_semi")
-    return untouched, touched, small
-
-
-def fold_touched(target: DataFrame, staged: DataFrame, dim: Dimension, keep: str = "latest",
-                 policy: str = "replace", key_limit: int | None = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """:func:`fold`, shuffling only the target rows whose key is staged.
-
-    An interval usually touches a sliver of a large dimension. When
-    :func:`split_touched` applies, untouched target rows pass through and
-    only the touched ones are folded with the staged rows; otherwise the
-    whole target goes through :func:`fold`.
+    ``policy``:
+
+    * ``replace``: a winner replaces its target row, even a newer one.
+    * ``guard``: a winner is dropped when a target row of its key changed
+      strictly later (a NULL time is older than any other).
+    * ``newest``: a winner is dropped when a target row ranks before it by
+      latest time (NULL lowest), then the other columns ascending with NULL
+      last. Being a total order, applying batches one at a time, in any split,
+      or twice, gives the same table.
+
+    The result has the dimension's columns plus a boolean ``_staged`` that
+    tells which rows are winners.
     """
-    split = split_touched(target, staged.select(*dim.keys).distinct(), dim, key_limit)
-    if split is None:
-        return fold(target, staged, dim, keep, policy)
-    untouched, touched, _ = split
-    passed = untouched.select(*dim.columns, F.lit(False).alias(STAGED_FLAG))
-    return passed.unionByName(fold(touched, staged, dim, keep, policy))
+    if policy not in ("replace", "guard", "newest"):
+        raise ValueError(f"unknown policy {policy!r}")
+    cols = dim.columns
+    if policy != "replace":
+        held = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+        same = F.lit(True)
+        for k in dim.keys:
+            same = same & (F.col(k) == F.col(f"_t_{k}"))
+        winners = winners.join(held, same & _ahead(dim, policy), "left_anti")
+    kept = target.join(winners.select(*dim.keys), list(dim.keys), "left_anti")
+    return kept.select(*cols, F.lit(False).alias(STAGED_FLAG)).unionByName(winners.select(*cols, F.lit(True).alias(STAGED_FLAG)))
+
+
+def fold(target: DataFrame, changes: DataFrame, dim: Dimension, keep: str = "latest",
+         policy: str = "replace") -> DataFrame:
+    """Pick the winners among valid changes, write them once, and apply them to the target."""
+    return apply_winners(target, staged(winners_of(changes, dim, keep), f"{dim.name}-winners"), dim, policy)
 
 
 @dataclass
 class MergePlan:
-    """The lazy outputs of one merge run, all derived from one staging snapshot."""
+    """The outputs of one merge run, all derived from one staging snapshot.
+
+    ``winners`` has one row per key with a valid change in scope.
+    """
 
     target: DataFrame
+    winners: DataFrame
     flagged: DataFrame
     residual: DataFrame
     quarantine: DataFrame
@@ -200,7 +144,7 @@ class MergePlan:
     bounds: Interval
 
 
-def merge_audit(flagged: DataFrame, dim: Dimension, scope: Interval, bounds: Interval) -> DataFrame:
+def merge_audit(merged: DataFrame, winners: DataFrame, dim: Dimension, scope: Interval, bounds: Interval) -> DataFrame:
     """The run's audit row: staged keys merged, and target rows in scope after it.
 
     ``staging_count`` counts the keys that had a valid staged row in scope;
@@ -208,10 +152,10 @@ def merge_audit(flagged: DataFrame, dim: Dimension, scope: Interval, bounds: Int
     scope, untouched target rows included. ``bounds`` are the nominal
     interval recorded (a bootstrap run records its schedule start).
     """
-    return flagged.agg(
-        F.count_if(F.col(STAGED_FLAG)).alias("staging_count"),
-        F.count_if(F.coalesce(scope.contains(dim.ts), F.lit(False))).alias("query_count"),
-    ).select(
+    inside = F.coalesce(scope.contains(dim.ts), F.lit(False)).cast("long")
+    counted = winners.select(F.lit(1).cast("long").alias("s"), F.lit(0).cast("long").alias("q")).unionByName(
+        merged.select(F.lit(0).cast("long").alias("s"), inside.alias("q")))
+    return counted.agg(F.coalesce(F.sum("s"), F.lit(0)).alias("staging_count"), F.coalesce(F.sum("q"), F.lit(0)).alias("query_count")).select(
         "staging_count",
         "query_count",
         ts_lit(bounds.start).alias("started_at"),
@@ -221,26 +165,25 @@ def merge_audit(flagged: DataFrame, dim: Dimension, scope: Interval, bounds: Int
 
 def plan_merge(target: DataFrame, staging: DataFrame, dim: Dimension, scope: Interval,
                bounds: Interval | None = None, keep: str = "latest",
-               guard_stale: bool = False, key_limit: int | None = BROADCAST_KEY_LIMIT) -> MergePlan:
+               guard_stale: bool = False) -> MergePlan:
     """Plan one interval's merge; ``scope`` with ``start=None`` is a bootstrap run.
 
-    For a target large enough to split (see :func:`split_touched`), counting
-    the staged keys runs one small job; everything else stays lazy.
+    Picking the winners runs at once, everything else stays lazy.
     """
     bounds = bounds or scope
     if bounds.start is None:
         raise ValueError("the recorded bounds need a start")
     in_scope = staging.where(scope.contains(dim.ts))
-    residual = drain(staging, dim.ts, scope).select(*dim.columns)
-    quarantine = quarantine_rows(in_scope, dim)
-    flagged = fold_touched(target, valid_rows(in_scope, dim), dim, keep,
-                           "guard" if guard_stale else "replace", key_limit)
+    winners = staged(winners_of(valid_rows(in_scope, dim), dim, keep), f"{dim.name}-winners")
+    flagged = apply_winners(target, winners, dim, "guard" if guard_stale else "replace")
+    merged = flagged.drop(STAGED_FLAG)
     return MergePlan(
-        target=flagged.drop(STAGED_FLAG),
+        target=merged,
+        winners=winners,
         flagged=flagged,
-        residual=residual,
-        quarantine=quarantine,
-        audit=merge_audit(flagged, dim, scope, bounds),
+        residual=drain(staging, dim.ts, scope).select(*dim.columns),
+        quarantine=quarantine_rows(in_scope, dim),
+        audit=merge_audit(merged, winners, dim, scope, bounds),
         scope=scope,
         bounds=bounds,
     )

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cdcmart.functions.intervals import Interval, _naive_utc
+from cdcmart.functions.intervals import Interval, _naive_utc, ts_lit
 from cdcmart.operators.mart import build_mart
 from cdcmart.plans.jobs import MartAuditRow, MergeReport, run_mart_load
-from cdcmart.plans.spec import load_spec_folder, run_spec
-from cdcmart.sources.schemas import LINEITEM, MART_SCHEMA, TABLE_SCHEMAS, UNIT
+from cdcmart.plans.spec import MergeSpec, load_spec_folder, run_spec, run_spec_intervals
+from cdcmart.sources.schemas import LINEITEM, MART_SCHEMA, MERGE_AUDIT_SCHEMA, TABLE_SCHEMAS, UNIT
 from cdcmart.sources.sinks import MartStore
 from cdcmart.sources.tables import TableSource
 
@@ -35,11 +36,25 @@ class DayReport:
     store: MartStore
 
 
+def _merge_within(spark: SparkSession, spec: MergeSpec, source: TableSource, iv: Interval, out_folder: str) -> MergeReport:
+    """Run all of a spec's intervals within ``iv``; the report adds up their audit rows."""
+    first = spec.schedule.index_of(iv.start)
+    count = spec.schedule.index_of(iv.end) - first
+    if count == 1:
+        return run_spec(spark, spec, source, iv.start, out_folder)
+    out = run_spec_intervals(spark, spec, source, first, count, out_folder)
+    audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit).where(F.col("started_at").between(
+        ts_lit(iv.start), ts_lit(iv.end)))
+    total = audit.agg(F.sum("staging_count"), F.sum("query_count")).first()
+    return MergeReport(total[0], total[1], iv.start, iv.end, out)
+
+
 def run_day(spark: SparkSession, source: TableSource, spec_folder: str, interval_start: datetime | str,
             out_folder: str, store_location: str | None = None, as_of: datetime | str | None = None) -> DayReport:
     """Run the merges of ``spec_folder`` and then the mart for the interval starting at ``interval_start``.
 
-    The interval comes from the first spec's schedule. The mart store (by
+    The interval comes from the first spec's schedule; a spec that runs more
+    often runs all its intervals within it. The mart store (by
     default ``{out_folder}/m1_d_ad_unit_metrics``) is partitioned on that
     schedule; its audit rows go to ``{out_folder}/m1_d_ad_unit_metrics_scheduler``.
     """
@@ -54,7 +69,8 @@ def run_day(spark: SparkSession, source: TableSource, spec_folder: str, interval
         for spec in specs:
             if iv.end + spec.delay > as_of:
                 raise IntervalNotClosed(f"{spec.job_name}: {iv} closes at {iv.end + spec.delay}")
-    merges = {spec.destination: run_spec(spark, spec, source, start, out_folder) for spec in specs}
+    merges = {spec.destination: _merge_within(spark, spec, source, iv, out_folder) for spec in specs
+              if not spec.ended(iv.start)}
 
     def dimension(name: str) -> DataFrame:
         if name in merges:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Interval
 from cdcmart.operators.backfill import BackfillPlan
-from cdcmart.operators.merge import STAGED_FLAG, MergePlan, UpsertRejected, drain, full_upsert, upsert_violations
+from cdcmart.operators.merge import MergePlan, UpsertRejected, drain, full_upsert, upsert_violations
 from cdcmart.session import checkpoint_root
 from cdcmart.sources.schemas import MART_AUDIT_SCHEMA, MERGE_AUDIT_SCHEMA, Dimension
 from cdcmart.sources.sinks import MartStore, append, write_new
@@ -56,21 +56,20 @@ class MergeReport:
 def run_merge(plan: MergePlan, dim: Dimension, out: MergeOutputs, inputs: tuple[str, ...] = ()) -> MergeReport:
     """Write a planned interval merge.
 
-    The audit counts are observed while the new dimension is written, so the
-    merge is computed once; the counts come from the table actually written.
+    The rows in scope are observed while the new dimension is written, so the
+    merge is computed once, and the count comes from the table actually written.
     """
     spark = plan.target.sparkSession
     append(plan.quarantine, out.quarantine)
     obs = Observation(f"merge_audit_{dim.name}_{uuid.uuid4().hex[:8]}")
-    observed = plan.flagged.observe(
+    observed = plan.target.observe(
         obs,
-        F.count_if(F.col(STAGED_FLAG)).alias("staging_count"),
         F.count_if(F.coalesce(plan.scope.contains(dim.ts), F.lit(False))).alias("query_count"),
     )
-    write_new(observed.drop(STAGED_FLAG), out.target, inputs)
+    write_new(observed, out.target, inputs)
     counts = obs.get
     report = MergeReport(
-        staging_count=int(counts["staging_count"]),
+        staging_count=plan.winners.count(),
         query_count=int(counts["query_count"]),
         started_at=plan.bounds.start,
         end_at=plan.bounds.end,

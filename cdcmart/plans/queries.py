@@ -499,6 +499,14 @@ def spec_folder_merge(spark: SparkSession, source_dir: str) -> DataFrame:
                            new_run_folder(spark, "spec_folder_merge"))
 
 
+def spec_folder_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bundled specs, run for every interval due by 2022-09-30 16:00; one audit row per spec and interval."""
+    from cdcmart.plans.spec import bundled_spec_folder, catch_up_folder
+
+    return catch_up_folder(spark, bundled_spec_folder(), _source(spark, source_dir), datetime(2022, 9, 30, 16),
+                           new_run_folder(spark, "spec_folder_catch_up"))
+
+
 def _stream_merge(spark: SparkSession, source_dir: str, dim: Dimension, name: str) -> DataFrame:
     from cdcmart.streaming.merge_stream import StreamMergeLayout, read_current, start_stream_merge
 

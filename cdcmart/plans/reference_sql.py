@@ -290,22 +290,6 @@ SELECT CAST(count(m.data_at) AS BIGINT) AS mart_count, CAST(count(m.data_at) AS
 FROM spine s LEFT JOIN mart m ON m.data_at >= s.started_at AND m.data_at < s.end_at
 GROUP BY s.started_at, s.end_at"""
 
-MART_FIRST_DAY_SPLIT = f"""
-WITH rolled AS (
-    SELECT date_trunc('hour', created_at) AS data_at, lineitem_id, unit_id,
-           count(*) AS impression_count, 0 AS click_count, sum(revenue) AS revenue_sum
-    FROM ad_impression WHERE created_at >= {_D0} AND created_at < {_D1} GROUP BY 1, 2, 3
-    UNION ALL
-    SELECT date_trunc('hour', created_at), lineitem_id, unit_id, 0, count(*), sum(revenue)
-    FROM ad_click WHERE created_at >= {_D0} AND created_at < {_D1} GROUP BY 1, 2, 3
-)
-SELECT r.lineitem_id, l.revenue_type, u.unit_type, r.unit_id, r.data_at,
-       CAST(r.impression_count AS BIGINT) AS impression_count,
-       CAST(r.click_count AS BIGINT) AS click_count,
-       CAST(r.revenue_sum AS DECIMAL(27,9)) AS revenue_sum,
-       CAST(NULL AS TIMESTAMP) AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at
-FROM rolled r JOIN ad_lineitem l ON r.lineitem_id = l.id JOIN ad_unit u ON r.unit_id = u.id"""
-
 # Day two's mart joined to the dimensions merged for day two.
 MART_DAY_TWO_ON_MERGED_DIMS = (
     "WITH li AS (" + LINEITEM_DAY_TWO_MERGED + "),\nun AS (" + UNIT_DAY_TWO_MERGED + ")\n"
@@ -482,3 +466,9 @@ SELECT source, date_trunc('hour', created_at) AS data_at,
        CAST(sum(n) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows,
        CAST(sum(n - 1) AS BIGINT) AS repeated_rows
 FROM copies GROUP BY 1, 2"""
+
+# Every due run of both merge specs, by the backfill audits of their dimensions.
+SPEC_FOLDER_CATCH_UP = (
+    "SELECT 'ad_lineitem' AS destination, * FROM (" + LINEITEM_MONTH_BACKFILL_AUDIT + ")\nUNION ALL\n"
+    + "SELECT 'ad_unit', * FROM (" + UNIT_MONTH_BACKFILL_AUDIT + ")"
+)

@@ -29,21 +29,29 @@ from datetime import datetime, timedelta
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdcmart.functions.intervals import Interval, Schedule, _naive_utc
+from cdcmart.operators.backfill import plan_backfill
 from cdcmart.operators.merge import plan_merge
-from cdcmart.plans.jobs import MergeOutputs, MergeReport, run_merge
-from cdcmart.sources.schemas import CHAR_LIMITS, TABLE_SCHEMAS, Dimension, staging_of
+from cdcmart.plans.jobs import MergeOutputs, MergeReport, run_backfill, run_merge
+from cdcmart.sources.schemas import CHAR_LIMITS, MERGE_AUDIT_SCHEMA, TABLE_SCHEMAS, Dimension, staging_of
 from cdcmart.sources.tables import TableSource
 
 
+#: Audit rows with the dimension they belong to.
+AUDITS = T.StructType([T.StructField("destination", T.StringType()), *MERGE_AUDIT_SCHEMA.fields])
+
+
 class SpecError(ValueError):
     """A spec misses a required field or holds an unusable value."""
 
 
 @dataclass(frozen=True)
 class MergeSpec:
+    """One merge job; ``job_name`` is what other specs name to depend on it."""
+
     job_name: str
     destination: str
     staging: str
@@ -53,6 +61,10 @@ class MergeSpec:
     delay: timedelta = timedelta(0)
     depends_on: tuple[str, ...] = field(default_factory=tuple)
 
+    def ended(self, interval_start: datetime | str) -> bool:
+        """Whether the job no longer runs for the interval that starts then."""
+        return self.end_date is not None and _naive_utc(interval_start) > self.end_date
+
     def dimension(self, schema: T.StructType) -> Dimension:
         limits = tuple(CHAR_LIMITS.get(self.destination, {}).items())
         return Dimension(name=self.destination, staging=self.staging, schema=schema,
@@ -120,27 +132,36 @@ def load_spec_folder(folder: str) -> list[MergeSpec]:
     """Every ``*.yaml`` spec of a folder, ordered so a spec follows those it depends on."""
     specs = [load_spec(os.path.join(folder, n)) for n in sorted(os.listdir(folder))
              if n.endswith((".yaml", ".yml"))]
-    by_name = {s.job_name: s for s in specs}
     ordered: list[MergeSpec] = []
-    state: dict[str, str] = {}
+    state: dict[int, str] = {}
 
-    def visit(s: MergeSpec) -> None:
-        if state.get(s.job_name) == "done":
+    def visit(i: int) -> None:
+        """Add a spec after all specs of the jobs it depends on. Specs without a key may share a job name."""
+        if state.get(i) == "done":
             return
-        if state.get(s.job_name) == "open":
-            raise SpecError(f"dependency cycle through {s.job_name}")
-        state[s.job_name] = "open"
-        for dep in s.depends_on:
-            if dep in by_name:
-                visit(by_name[dep])
-        state[s.job_name] = "done"
-        ordered.append(s)
-
-    for s in specs:
-        visit(s)
+        if state.get(i) == "open":
+            raise SpecError(f"dependency cycle through {specs[i].job_name}")
+        state[i] = "open"
+        for k, other in enumerate(specs):
+            if other.job_name in specs[i].depends_on:
+                visit(k)
+        state[i] = "done"
+        ordered.append(specs[i])
+
+    for i in range(len(specs)):
+        visit(i)
     return ordered
 
 
+def _tables(spec: MergeSpec, source: TableSource) -> tuple[Dimension, DataFrame, DataFrame, tuple[str, str]]:
+    """A spec's dimension, target, staging table, and the locations of both."""
+    places = source.location(spec.destination), source.location(spec.staging)
+    schema = TABLE_SCHEMAS.get(spec.destination) or source.spark.read.parquet(places[0]).schema
+    target = source.spark.read.schema(schema).parquet(places[0])
+    staging = source.spark.read.schema(staging_of(schema)).parquet(places[1])
+    return spec.dimension(schema), target, staging, places
+
+
 def run_spec(spark: SparkSession, spec: MergeSpec, source: TableSource, interval_start: datetime,
              out_folder: str) -> MergeReport:
     """Run one spec's merge for the interval starting at ``interval_start``;
@@ -148,34 +169,60 @@ def run_spec(spark: SparkSession, spec: MergeSpec, source: TableSource, interval
     k = spec.schedule.index_of(interval_start)
     bounds = spec.schedule.interval(k)
     scope = spec.schedule.interval(k, bootstrap=(k == 0))
-    if spec.end_date is not None and bounds.start > spec.end_date:
+    if spec.ended(bounds.start):
         raise SpecError(f"{spec.job_name} ends at {spec.end_date}")
-    schema = TABLE_SCHEMAS.get(spec.destination) or source.spark.read.parquet(
-        source.location(spec.destination)).schema
-    dim = spec.dimension(schema)
-    target = source.spark.read.schema(schema).parquet(source.location(spec.destination))
-    staging = source.spark.read.schema(staging_of(schema)).parquet(source.location(spec.staging))
-    plan = plan_merge(target, staging, dim, scope, bounds)
+    dim, target, staging, places = _tables(spec, source)
+    return run_merge(plan_merge(target, staging, dim, scope, bounds), dim, MergeOutputs.under(out_folder, dim), places)
+
+
+def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource, first: int, count: int,
+                       out_folder: str) -> MergeOutputs:
+    """Run one spec's merges for ``count`` intervals from index ``first``, in one pass.
+
+    The result equals running them one by one. Intervals that start after the
+    spec's end date are left out; at least the first must be due.
+    """
+    while count and spec.ended(spec.schedule.start_of(first + count - 1)):
+        count -= 1
+    if count < 1:
+        raise SpecError(f"{spec.job_name} has no interval to run")
+    dim, target, staging, places = _tables(spec, source)
     out = MergeOutputs.under(out_folder, dim)
-    return run_merge(plan, dim, out, (source.location(spec.destination), source.location(spec.staging)))
+    run_backfill(plan_backfill(target, staging, dim, spec.schedule, first, count, bootstrap=(first == 0)), out, places)
+    return out
+
+
+def catch_up_folder(spark: SparkSession, folder: str, source: TableSource, as_of: datetime | str,
+                    out_folder: str) -> DataFrame:
+    """Run every spec of a folder for all its intervals due at ``as_of``, in dependency order.
+
+    An interval is due once its end and the spec's lateness allowance have
+    passed. Returns the audit rows with their destination, one per spec and
+    interval.
+    """
+    audits = spark.createDataFrame([], AUDITS)
+    for spec in load_spec_folder(folder):
+        due = spec.schedule.closed_count(as_of, spec.delay)
+        if due < 1 or spec.ended(spec.schedule.origin):
+            continue
+        out = run_spec_intervals(spark, spec, source, 0, due, out_folder)
+        audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit)
+        audits = audits.unionByName(audit.select(F.lit(spec.destination).alias("destination"), *AUDITS.names[1:]))
+    return audits
 
 
 def run_spec_folder(spark: SparkSession, folder: str, source: TableSource, interval_start: datetime,
                     out_folder: str) -> DataFrame:
     """Run every spec of a folder for one interval, in dependency order, and
-    return one audit row per spec with its destination."""
+    return one audit row per spec with its destination. Specs that have ended
+    by then are left out."""
     rows = []
     for spec in load_spec_folder(folder):
+        if spec.ended(interval_start):
+            continue
         r = run_spec(spark, spec, source, interval_start, out_folder)
         rows.append((spec.destination, r.staging_count, r.query_count, r.started_at, r.end_at))
-    schema = T.StructType([
-        T.StructField("destination", T.StringType()),
-        T.StructField("staging_count", T.LongType()),
-        T.StructField("query_count", T.LongType()),
-        T.StructField("started_at", T.TimestampNTZType()),
-        T.StructField("end_at", T.TimestampNTZType()),
-    ])
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, AUDITS)
 
 
 def bundled_spec_folder() -> str:
@@ -184,4 +231,4 @@ def bundled_spec_folder() -> str:
 
 
 __all__ = ["MergeSpec", "SpecError", "parse_spec", "load_spec", "load_spec_folder", "run_spec",
-           "run_spec_folder", "schedule_from_cron", "bundled_spec_folder", "Interval"]
+           "run_spec_intervals", "run_spec_folder", "catch_up_folder", "schedule_from_cron", "bundled_spec_folder", "Interval"]

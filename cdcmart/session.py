@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on. The time columns are NTZ meant as UTC; the
 #: zone only matters where a stream casts them for a watermark.
@@ -38,14 +38,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session has none (a local run or a test) is a private
-    temporary folder made and set as the checkpoint folder.
+    Only a local session that has none gets a private temporary folder, which
+    becomes its checkpoint folder. On a cluster the executors could not see
+    it, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="cdcmart-")
     sc.setCheckpointDir(configured)
@@ -55,3 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run's outputs, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    The result no longer depends on the executors that computed it, a table
+    that several later steps read is computed once, and Spark knows its size
+    when it plans a join with it.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -50,7 +50,7 @@ class MartStore:
     Rows are filed under the schedule interval that holds their ``data_at``,
     so replacing a load interval means overwriting whole partition folders:
     those with fresh rows by dynamic partition overwrite in one write, and
-    those left without rows by overwriting the folder with an empty frame.
+    those that lose all their rows by overwriting the folder with an empty frame.
     Rows outside the replaced intervals are never read or touched.
     """
 
@@ -67,8 +67,11 @@ class MartStore:
         return start.strftime(_PARTITION_FORMAT)
 
     def partition_expr(self):
+        """The folder name of a row's partition, from the value's own fields: formatting it as a
+        time would pass through the session zone."""
         start = self.schedule.floor_expr(F.col(self.time_column))
-        return F.date_format(start, "yyyyMMdd'T'HHmmss")
+        fields = (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)
+        return F.format_string("%04d%02d%02dT%02d%02d%02d", *[f(start) for f in fields])
 
     def stored_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType(), True)])
@@ -131,20 +134,21 @@ class MartStore:
     def replace(self, fresh: DataFrame, iv: Interval, fresh_counts: dict[int, int] | None = None) -> None:
         """Replace the stored rows of ``iv`` by ``fresh``, clearing them even when ``fresh`` is empty.
 
-        ``fresh_counts`` gives the fresh rows per partition index; when
-        omitted, every partition ``iv`` touches is treated as possibly empty
-        and cleared first. Partitions fully inside ``iv`` are overwritten; in a
-        partition ``iv`` covers only in part (an hourly reload of a daily
-        partition), the stored rows outside ``iv`` are kept.
+        ``fresh_counts`` gives the fresh rows per partition index; they are
+        counted when it is omitted. Partitions fully inside ``iv`` are
+        overwritten; in a partition ``iv`` covers only in part (an hourly
+        reload of a daily partition), the stored rows outside ``iv`` are kept.
+        Only partitions that hold rows now and get none need a write of
+        their own.
         """
         first, last = self.cover(iv)
         kept, kept_counts = self._kept_rows(iv)
+        index = self.schedule.index_expr(self.time_column).alias("k")
         if fresh_counts is None:
-            empty_parts = list(range(first, last))
-        else:
-            empty_parts = [k for k in range(first, last) if not fresh_counts.get(k) and not kept_counts.get(k)]
+            fresh_counts = {r["k"]: r["count"] for r in fresh.groupBy(index).count().collect()}
+        stored = {r["k"] for r in self.read_interval(iv).select(index).distinct().collect()}
         empty = self.spark.createDataFrame([], self.schema)
-        for k in empty_parts:
+        for k in sorted(stored - {k for k in range(first, last) if fresh_counts.get(k) or kept_counts.get(k)}):
             empty.write.mode("overwrite").parquet(self._folder(k))
         rows = fresh.select(*self.schema.fieldNames())
         if kept is not None:

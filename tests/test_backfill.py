@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 import pytest
 
 from cdcmart import LINEITEM, Schedule
-from cdcmart.operators import merge as merge_module
 from cdcmart.operators.backfill import plan_backfill, staged_key_counts
 from cdcmart.operators.merge import plan_merge
 from cdcmart.sources.schemas import LINEITEM_SCHEMA, staging_of
@@ -58,15 +57,9 @@ def _rows(df):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("keep", ["latest", "earliest"])
-@pytest.mark.parametrize("split", [False, True])
-def test_backfill_equals_replay(spark, tmp_path, monkeypatch, seed, keep, split):
+def test_backfill_equals_replay(spark, seed, keep):
     target, staging = _random_tables(spark, seed)
     want_target, want_residual, want_audit = _replay(spark, target, staging, keep)
-    if split:
-        # a file-backed target treated as large, so the touched-key split runs
-        monkeypatch.setattr(merge_module, "SMALL_TARGET_BYTES", 0)
-        target.write.parquet(str(tmp_path / "t"))
-        target = spark.read.schema(LINEITEM_SCHEMA).parquet(str(tmp_path / "t"))
     plan = plan_backfill(target, staging, LINEITEM, SCHED, 0, RUNS, keep)
     assert _rows(plan.target) == _rows(want_target)
     assert sorted(map(str, plan.residual.collect())) == sorted(map(str, want_residual.collect()))
@@ -74,6 +67,15 @@ def test_backfill_equals_replay(spark, tmp_path, monkeypatch, seed, keep, split)
     assert got_audit == sorted(want_audit)
 
 
+def test_backfill_and_key_counts_push_time_bounds_to_the_scan(spark, tmp_path):
+    target, staging = _random_tables(spark, 5)
+    staging.write.parquet(str(tmp_path / "s"))
+    stored = spark.read.schema(staging.schema).parquet(str(tmp_path / "s"))
+    for df in (plan_backfill(target, stored, LINEITEM, SCHED, 0, RUNS).quarantine,
+               staged_key_counts(stored, LINEITEM, SCHED, 0, RUNS)):
+        assert "LessThan(updated_at," in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_staged_key_counts_per_run(spark):
     _, staging = _random_tables(spark, 7)
     got = {r.started_at: (r.staged_rows, r.distinct_ids, r.key_groups)

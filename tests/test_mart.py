@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from cdcmart import Interval, Schedule
+from cdcmart.functions.intervals import ts_lit
 from cdcmart.operators.mart import build_mart, split_mart
 from cdcmart.operators.reconcile import reconcile
-from cdcmart.plans.jobs import run_mart_load
+from cdcmart.plans.jobs import run_mart_load, run_split_append
 from cdcmart.sources.schemas import MART_SCHEMA
 from cdcmart.sources.sinks import MartStore
 from tests.fixtures import mart_tables, t
@@ -110,3 +112,30 @@ def test_hourly_reload_of_a_daily_store_keeps_the_other_hours(spark, tmp_path):
     assert [(r.mart_count, r.query_count) for r in rows] == [(0, 0)]
     after = sorted(map(tuple, store.read().collect()))
     assert after == [r for r in before if r[4] != t(9, 1, 16)] and len(after) == 2
+
+
+def test_appending_the_split_mart_twice_doubles_every_row(spark, tmp_path):
+    rows = split_mart(*mart_tables(spark), DAY)
+    for _ in range(2):
+        run_split_append(rows, str(tmp_path / "mart"))
+    stored = sorted(map(str, spark.read.schema(rows.schema).parquet(str(tmp_path / "mart")).collect()))
+    assert stored == sorted(2 * [str(r) for r in rows.collect()]) and len(stored) == 8
+
+
+def test_hourly_store_keeps_apart_the_hours_of_a_clock_change(spark, tmp_path):
+    """In New York the clock skips from 2:00 to 3:00 that night; the stored times are UTC and don't."""
+    imp, clk, li, un = mart_tables(spark)
+    row = build_mart(imp, clk, li, un, DAY).limit(1)
+    two, three = datetime(2022, 3, 13, 2), datetime(2022, 3, 13, 3)
+    store = MartStore(spark, str(tmp_path / "mart"), MART_SCHEMA, Schedule.hourly(datetime(2022, 3, 13)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for hour in (two, three):
+            fresh = row.withColumn("data_at", ts_lit(hour)).select(*MART_SCHEMA.fieldNames())
+            store.replace(fresh, Interval(hour, hour + timedelta(hours=1)))
+        store.replace(row.limit(0), Interval(three, three + timedelta(hours=1)))
+        assert [r.data_at for r in store.read_interval(Interval(two, two + timedelta(hours=1))).collect()] == [two]
+        assert store.read().count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

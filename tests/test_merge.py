@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from cdcmart import LINEITEM, Interval
-from cdcmart.operators import merge as merge_module
 from cdcmart.operators.merge import full_upsert, plan_merge, upsert_violations
 from tests.fixtures import merge_tables, t
 
@@ -95,32 +94,39 @@ def test_empty_staging_and_empty_target(spark):
     assert sorted(r.id for r in plan.target.collect()) == [1, 3, 5]
 
 
-@pytest.fixture
-def large_target_threshold(monkeypatch):
-    """Treat every file-backed target as large, so the broadcast split runs."""
-    monkeypatch.setattr(merge_module, "SMALL_TARGET_BYTES", 0)
+@pytest.fixture(params=["-1", "10485760"], ids=["shuffled", "broadcast"])
+def join_choice(spark, request):
+    """Run a test with broadcast joins off, then on."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
 
 
 @pytest.mark.parametrize("keep,guard,scope,merged,counts,left", CASES)
-@pytest.mark.parametrize("limit", [None, 0, 100])
-def test_broadcast_split_and_full_fold_agree(spark, tmp_path, large_target_threshold, limit, keep, guard, scope,
-                                             merged, counts, left):
-    """None folds the whole target, 0 falls back past the key check, 100 splits against broadcast keys."""
+def test_result_does_not_depend_on_the_join(spark, tmp_path, join_choice, keep, guard, scope, merged, counts, left):
     target, staging = merge_tables(spark)
     target.write.parquet(str(tmp_path / "t"))
     target = spark.read.schema(target.schema).parquet(str(tmp_path / "t"))
-    plan = plan_merge(target, staging, LINEITEM, scope, Interval(t(9, 1, 15), t(9, 2, 15)), keep, guard,
-                      key_limit=limit)
+    plan = plan_merge(target, staging, LINEITEM, scope, Interval(t(9, 1, 15), t(9, 2, 15)), keep, guard)
     assert _state(plan) == (merged, counts, left)
 
 
-def test_small_key_set_of_a_large_target_is_broadcast(spark, tmp_path, large_target_threshold):
+@pytest.mark.parametrize("guard", [False, True])
+def test_target_rows_without_a_winner_survive_even_when_repeated(spark, tmp_path, join_choice, guard):
     target, staging = merge_tables(spark)
-    target.write.parquet(str(tmp_path / "t"))
-    target = spark.read.schema(target.schema).parquet(str(tmp_path / "t"))
-    assert merge_module.input_bytes(target) > 0
-    plan = plan_merge(target, staging, LINEITEM, DAY)
-    text = plan.flagged._jdf.queryExecution().executedPlan().toString()
+    ids = {r.id for r in plan_merge(target, staging, LINEITEM, DAY).winners.collect()}
+    repeated = target.unionByName(target)
+    merged = plan_merge(repeated, staging, LINEITEM, DAY, guard_stale=guard).target
+    untouched = sorted(map(str, repeated.where(~repeated.id.isin(*ids)).collect()))
+    assert len(untouched) > 1
+    assert sorted(map(str, merged.where(~merged.id.isin(*ids)).collect())) == untouched
+
+
+def test_winner_keys_are_broadcast_by_their_written_size(spark, tmp_path):
+    target, staging = merge_tables(spark)
+    text = plan_merge(target, staging, LINEITEM, DAY).flagged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in text and "LeftAnti" in text
 
 

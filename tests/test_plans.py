@@ -28,9 +28,9 @@ def test_mart_pushes_time_bounds_and_prunes_columns(spark, sf_small):
 def test_merge_scans_only_the_interval_of_staging(spark, sf_small):
     src = TableSource(spark, sf_small)
     plan = plan_merge(src.read("ad_lineitem"), src.read("ad_lineitem_staging"), LINEITEM, q.DAY_TWO)
-    text = _plan(plan.flagged)
-    assert "GreaterThanOrEqual(updated_at" in text
-    assert "Window" not in text
+    text = _plan(plan.quarantine)
+    assert "GreaterThanOrEqual(updated_at" in text and "LessThan(updated_at" in text
+    assert "Window" not in _plan(plan.flagged)
 
 
 @pytest.mark.parametrize("name", ["orphan_fact_ids", "fact_mart_reconcile", "staged_key_counts_daily",

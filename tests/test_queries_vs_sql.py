@@ -33,7 +33,6 @@ PAIRS = {
     "lineitem_merge_guard_stale": (q.lineitem_merge_guard_stale, sql.LINEITEM_DAY_TWO_GUARDED_MERGED),
     "ad_mart_daily_load": (q.ad_mart_daily_load, sql.MART_FIRST_DAY),
     "ad_mart_audit": (q.ad_mart_audit, sql.MART_FIRST_DAY_AUDIT),
-    "ad_mart_split_append": (q.ad_mart_split_append, sql.MART_FIRST_DAY_SPLIT),
     "ad_mart_backfill": (q.ad_mart_backfill, sql.MART_MONTH),
     "ad_mart_backfill_audit": (q.ad_mart_backfill_audit, sql.MART_MONTH_AUDIT),
     "ad_mart_rerun_interval": (q.ad_mart_rerun_interval, sql.MART_MONTH),
@@ -63,6 +62,7 @@ PAIRS = {
     "unit_merge_guard_stale": (q.unit_merge_guard_stale, sql.UNIT_DAY_TWO_GUARDED_MERGED),
     "ad_mart_rerun_hour": (q.ad_mart_rerun_hour, sql.MART_MONTH),
     "fact_repeat_report": (q.fact_repeat_report, sql.FACT_REPEATS),
+    "spec_folder_catch_up": (q.spec_folder_catch_up, sql.SPEC_FOLDER_CATCH_UP),
 }
 
 

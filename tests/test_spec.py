@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 import yaml
 
-from cdcmart.plans.spec import SpecError, bundled_spec_folder, load_spec_folder, parse_spec
+from cdcmart.plans.daily import run_day
+from cdcmart.plans.spec import SpecError, bundled_spec_folder, load_spec_folder, parse_spec, run_spec_folder
+from cdcmart.sources.tables import TableSource
 
 
 def _spec(**over):
@@ -70,3 +72,42 @@ def test_bundled_specs_run_line_items_first():
     specs = load_spec_folder(bundled_spec_folder())
     assert [s.destination for s in specs] == ["ad_lineitem", "ad_unit"]
     assert specs[1].depends_on == (specs[0].job_name,)
+
+
+def _folder(tmp_path, *specs):
+    for i, spec in enumerate(specs):
+        (tmp_path / f"{i}.yaml").write_text(yaml.safe_dump(spec))
+    return str(tmp_path)
+
+
+def _unit(**over):
+    merge = {"destination_table": "ad_unit", "staging_table": "ad_unit_staging", "unique_keys": ["id"]}
+    return _spec(merge_upsert=merge, **over)
+
+
+def test_specs_without_a_job_key_all_run(spark, sf_small, tmp_path):
+    (tmp_path / "specs").mkdir()
+    specs = _folder(tmp_path / "specs", _spec(pipeline_key=None), _unit(pipeline_key=None))
+    rows = run_spec_folder(spark, specs, TableSource(spark, sf_small), datetime(2022, 9, 2, 15), str(tmp_path / "out"))
+    assert sorted(r.destination for r in rows.collect()) == ["ad_lineitem", "ad_unit"]
+
+
+def test_an_ended_spec_does_not_stop_the_others(spark, sf_small, tmp_path):
+    (tmp_path / "specs").mkdir()
+    ended = _spec()
+    ended["pipeline_dag_configs"]["end_date"] = datetime(2022, 9, 1, 15)
+    specs = _folder(tmp_path / "specs", ended, _unit(pipeline_key="other"))
+    rows = run_spec_folder(spark, specs, TableSource(spark, sf_small), datetime(2022, 9, 2, 15), str(tmp_path / "out"))
+    assert [r.destination for r in rows.collect()] == ["ad_unit"]
+
+
+def test_a_day_runs_every_hour_of_an_hourly_spec(spark, sf_small, tmp_path):
+    (tmp_path / "specs").mkdir()
+    hourly = _unit(pipeline_key="hourly")
+    hourly["pipeline_dag_configs"]["schedule_interval"] = "0 * * * *"
+    source, start = TableSource(spark, sf_small), datetime(2022, 9, 2, 15)
+    day = run_day(spark, source, _folder(tmp_path / "specs", _spec(), hourly), start, str(tmp_path / "mixed"))
+    merged = spark.read.parquet(day.merges["ad_unit"].outputs.target)
+    whole = run_day(spark, source, bundled_spec_folder(), start, str(tmp_path / "daily"))
+    expected = spark.read.parquet(whole.merges["ad_unit"].outputs.target)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
