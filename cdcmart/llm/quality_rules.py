@@ -86,7 +86,8 @@ def host_verdicts(counts: DataFrame, host: str, limit: float = 0.5) -> DataFrame
     mean and spread of the hosts' rates (method of moments), or the weight of
     one document where the spread doesn't tell. worst_rate is the highest
     shrunk rate of any rule; a host is kept unless that exceeds ``limit``.
-    Documents without a host belong to none, so null gets no row.
+    Documents without a host belong to none, so null gets no row. The verdicts
+    are written out, so that Spark knows their size when it joins them.
     """
     rates = counts.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").alias("n_docs"), *[F.avg(F.expr(rule).cast("double")).alias(name) for name, rule in RULES.items()])
@@ -97,7 +98,7 @@ def host_verdicts(counts: DataFrame, host: str, limit: float = 0.5) -> DataFrame
         weight = max(1.0, mean * (1 - mean) / var - 1) if var else 1.0
         shrunk.append((F.col(name) * F.col("n_docs") + mean * weight) / (F.col("n_docs") + weight))
     worst = F.greatest(*shrunk)
-    return rates.select(host, "n_docs", worst.alias("worst_rate"), (worst <= limit).alias("host_kept"))
+    return staged(rates.select(host, "n_docs", worst.alias("worst_rate"), (worst <= limit).alias("host_kept")), "host-verdicts")
 
 
 def judged(docs: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
