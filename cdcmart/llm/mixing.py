@@ -93,7 +93,8 @@ def _selected(sized: DataFrame, wanted: dict[str, float], seed: int) -> tuple[Da
 
     ``wanted`` has the words to select from each pattern. Groups of documents
     are taken in order while they fit; what is then still open is filled from
-    later groups with documents that are smaller than it.
+    later groups with documents that are smaller than it. What is broadcast has
+    a row per pattern, so ``PATTERNS`` bounds it.
     """
     spark = sized.sparkSession
     dealt = sized.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(GROUPS)))
@@ -103,7 +104,7 @@ def _selected(sized: DataFrame, wanted: dict[str, float], seed: int) -> tuple[Da
         if not state:
             break
         open_now = spark.createDataFrame([(p, g, w) for p, (g, w) in state.items()], "p string, after long, words double")
-        groups = (dealt.join(open_now, F.col("pattern") == F.col("p"))
+        groups = (dealt.join(F.broadcast(open_now), F.col("pattern") == F.col("p"))
                   .where((F.col("group") > F.col("after")) & (F.col("size") <= F.col("words")) & (F.col("size") > 0))
                   .groupBy("p", "words", "group").agg(F.sum("size").alias("size")))
         running = groups.withColumn("sum", F.sum("size").over(Window.partitionBy("p").orderBy("group")))
@@ -113,7 +114,7 @@ def _selected(sized: DataFrame, wanted: dict[str, float], seed: int) -> tuple[Da
             steps[p].append((state[p][0], upto, float(state[p][1])))
         state = {p: (taken[p][0], state[p][1] - taken[p][1]) for p in taken if state[p][1] - taken[p][1] >= 1}
     table = spark.createDataFrame(list(steps.items()), "p string, steps array<struct<after:long,upto:long,words:double>>")
-    chosen = dealt.join(table, F.col("pattern") == F.col("p"), "left")
+    chosen = dealt.join(F.broadcast(table), F.col("pattern") == F.col("p"), "left")
     fits = F.exists("steps", lambda s: (F.col("group") > s["after"]) & (F.col("group") <= s["upto"]) & (F.col("size") <= s["words"]))
     return chosen, F.coalesce(fits, F.lit(False)).cast("long")
 
@@ -152,7 +153,7 @@ def mixed(docs: DataFrame, sources: Column, seed: int = 7, weights=cycling_weigh
         [(p, whole[p], sizes[m[0]], targets[m[0]]) for p, m in members.items() if m],
         "planned string, whole long, source_size long, target double")
     copies = F.when(F.col("size") > 0, F.coalesce("whole", F.lit(0)) + extra).otherwise(0)
-    return chosen.join(plan, F.col("pattern") == F.col("planned"), "left").withColumn("copies", copies).select(
+    return chosen.join(F.broadcast(plan), F.col("pattern") == F.col("planned"), "left").withColumn("copies", copies).select(
         "doc_id", "text_hash", "pattern", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
