@@ -16,9 +16,13 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType |
               properties: dict | None = None) -> DataFrame:
     """Read ``table`` in ``num_partitions`` ranges of ``partition_column``."""
     props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).options(**props)
+
+    def source():  # a reader keeps its options, and these two reads need different ones
+        return spark.read.format("jdbc").option("url", url).options(**props)
+
+    reader = source()
     if partition_column:
-        bounds = (reader.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
+        bounds = (source().option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
                                          f"FROM {table}").load().first())
         if bounds is not None and bounds["lo"] is not None:
             reader = (reader.option("partitionColumn", partition_column)
