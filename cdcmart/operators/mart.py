@@ -12,18 +12,27 @@ execution splits a skewed join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.intervals import Interval, hour_bucket
+from cdcmart.functions.intervals import Interval, Schedule, hour_bucket
 from cdcmart.sources.schemas import MONEY, NTZ, WIDE_MONEY
 
 CELL = ["data_at", "lineitem_id", "unit_id"]
 IMPRESSION, CLICK = "impression", "click"
 
 
-def tagged_facts(impressions: DataFrame, clicks: DataFrame, span: Interval | None) -> DataFrame:
-    """Both fact logs in one frame, with ``source`` and the hour bucket ``data_at``.
+def in_time(schedule: Schedule, delay: timedelta) -> Column:
+    """Whether a row had arrived when its interval was loaded, ``delay`` after the interval's end."""
+    end = schedule.start_expr(schedule.index_expr("created_at") + F.lit(1))
+    loaded_at = F.timestamp_add("SECOND", F.lit(int(delay.total_seconds())), end)
+    return F.coalesce(F.col("arrived_at") <= loaded_at, F.lit(False))
+
+
+def tagged_facts(impressions: DataFrame, clicks: DataFrame, span: Interval | None, *more: Column) -> DataFrame:
+    """Both fact logs in one frame, with ``source``, the hour bucket ``data_at`` and any ``more`` columns.
 
     ``span=None`` keeps every row with a non-NULL time.
     """
@@ -38,6 +47,7 @@ def tagged_facts(impressions: DataFrame, clicks: DataFrame, span: Interval | Non
             "lineitem_id",
             "unit_id",
             "revenue",
+            *more,
         )
 
     return prep(impressions, IMPRESSION).unionByName(prep(clicks, CLICK))
@@ -77,6 +87,19 @@ def enrich(cells: DataFrame, lineitems: DataFrame, units: DataFrame) -> DataFram
     return cells.join(li, "lineitem_id", "inner").join(un, "unit_id", "inner")
 
 
+def enrich_as_of(cells: DataFrame, lineitems: DataFrame, units: DataFrame, schedule: Schedule) -> DataFrame:
+    """Inner-join the dimension values that stood when each cell's interval was loaded.
+
+    The dimensions are given as versions, each valid for the runs
+    ``from_run <= run < to_run``; a key has one version for any run.
+    """
+    cells = cells.withColumn("run", schedule.index_expr("data_at"))
+    for versions, key, value in ((lineitems, "lineitem_id", "revenue_type"), (units, "unit_id", "unit_type")):
+        known = versions.select(F.col("id").alias(key), value, "from_run", "to_run")
+        cells = cells.join(known, key).where("from_run <= run AND run < to_run").drop("from_run", "to_run")
+    return cells.drop("run")
+
+
 def to_mart_rows(enriched: DataFrame) -> DataFrame:
     """Bind to the mart's declared columns. The creation and update stamps are
     left NULL, as the load never sets them; the revenue sum is cast back to

@@ -7,12 +7,12 @@ totals of the fact logs with those of the mart exposes the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cdcmart.functions.intervals import Interval
-from cdcmart.operators.mart import fact_cells
+from cdcmart.operators.mart import CELL, CLICK, IMPRESSION, fact_cells, tagged_facts
 from cdcmart.sources.schemas import WIDE_MONEY
 
 # Sums of DECIMAL(27,9) are DECIMAL(37,9). Differences are taken at that type,
@@ -101,6 +101,42 @@ def reconcile_known_cells(cells: DataFrame, lineitems: DataFrame, units: DataFra
     )
 
 
+def explain_stored(impressions: DataFrame, clicks: DataFrame, mart: DataFrame, lineitems: DataFrame,
+                   units: DataFrame, span: Interval, arrived: Column) -> DataFrame:
+    """Per hour: the complete logs, the stored mart, and why facts are missing from it.
+
+    ``arrived`` tells whether a fact was there when its interval was loaded. Facts
+    that were not are late, whatever their ids; of the others, those with a NULL
+    or unknown id are unknown. The rest should be in the mart: ``balanced``
+    is false where the stored rows don't add up to it. Facts are aggregated to
+    cells before the dimensions are joined, and one aggregation then sums both
+    sides, so an hour found on only one side is reported too.
+    """
+    facts = tagged_facts(impressions, clicks, span, (~arrived).alias("late"))
+    cells = facts.groupBy(*CELL, "late").agg(
+        F.count_if(F.col("source") == IMPRESSION).alias("impressions"),
+        F.count_if(F.col("source") == CLICK).alias("clicks"),
+        F.sum("revenue").alias("revenue"),
+    )
+    li = lineitems.select(F.col("id").alias("lineitem_id"), F.lit(True).alias("_li"))
+    un = units.select(F.col("id").alias("unit_id"), F.lit(True).alias("_un"))
+    part = F.when(F.col("late"), "late").when(F.col("_li") & F.col("_un"), "due").otherwise("unknown")
+    explained = cells.join(li, "lineitem_id", "left").join(un, "unit_id", "left").select(
+        "data_at", part.alias("part"), "impressions", "clicks", "revenue")
+    stored = mart.where(span.contains("data_at")).select(
+        "data_at", F.lit("mart").alias("part"), F.col("impression_count").alias("impressions"),
+        F.col("click_count").alias("clicks"), F.col("revenue_sum").alias("revenue"))
+    parts = {"fact": F.col("part") != "mart", **{p: F.col("part") == p for p in ("mart", "late", "unknown", "due")}}
+    measures = {"impressions": "long", "clicks": "long", "revenue": WIDE_MONEY}
+    hourly = explained.unionByName(stored).groupBy("data_at").agg(*[
+        F.coalesce(F.sum(F.when(holds, F.col(m))), F.lit(0)).cast(kind).alias(f"{p}_{m}")
+        for p, holds in parts.items() for m, kind in measures.items()])
+    balanced = F.lit(True)
+    for m in measures:
+        balanced = balanced & (F.col(f"mart_{m}") == F.col(f"due_{m}"))
+    return hourly.withColumn("balanced", balanced).drop(*[f"due_{m}" for m in measures])
+
+
 def restatement(cells: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame],
                 span: Interval) -> DataFrame:
     """Mart cells whose dimension labels change between two dimension versions.

@@ -21,11 +21,19 @@ from pyspark.sql import types as T
 
 from cdcmart.functions.intervals import Interval, Schedule
 from cdcmart.operators import backfill as bf
-from cdcmart.operators import checks
+from cdcmart.operators import checks, history, reports
 from cdcmart.operators.dedupe import latest_by_max, pick_change
-from cdcmart.operators.mart import build_mart, fact_cells, hourly_rollup, split_mart
+from cdcmart.operators.mart import (
+    build_mart,
+    enrich_as_of,
+    fact_cells,
+    hourly_rollup,
+    in_time,
+    split_mart,
+    to_mart_rows,
+)
 from cdcmart.operators.merge import UpsertRejected, plan_merge
-from cdcmart.operators.reconcile import reconcile_known_cells, restatement
+from cdcmart.operators.reconcile import explain_stored, reconcile_known_cells, restatement
 from cdcmart.plans.jobs import MergeOutputs, run_backfill, run_full_upsert, run_mart_load, run_merge, run_split_append
 from cdcmart.session import new_run_folder
 from cdcmart.sources.schemas import (
@@ -488,6 +496,73 @@ def ad_mart_reload_after_merges(spark: SparkSession, source_dir: str) -> DataFra
     return store.read_interval(span)
 
 
+def _arrivals(src: TableSource):
+    return src.read("ad_impression_arrival", MONTH), src.read("ad_click_arrival", MONTH)
+
+
+def _load_on_schedule(spark: SparkSession, src: TableSource, name: str) -> MartStore:
+    """The month's mart from what had arrived an hour after the end of each daily interval."""
+    folder = new_run_folder(spark, name)
+    store = _store(spark, folder)
+    imp, clk = (log.where(in_time(DAILY, LOG_DELAY)) for log in _arrivals(src))
+    fresh = build_mart(imp, clk, src.read(LINEITEM.name), src.read(UNIT.name), MONTH)
+    run_mart_load(fresh, MONTH, store, f"{folder}/m1_d_ad_unit_metrics_scheduler")
+    return store
+
+
+def ad_mart_on_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month's mart with each daily interval loaded once, an hour after its end, without later logs."""
+    return _load_on_schedule(spark, _source(spark, source_dir), "ad_mart_on_schedule").read()
+
+
+def stored_mart_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour: the complete logs against the mart stored on schedule, with late and unknown facts apart."""
+    src = _source(spark, source_dir)
+    store = _load_on_schedule(spark, src, "stored_mart_reconcile")
+    return explain_stored(*_arrivals(src), store.read(), src.read(LINEITEM.name), src.read(UNIT.name), MONTH,
+                          in_time(DAILY, LOG_DELAY))
+
+
+def ad_mart_month_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month replayed day by day: both merges, then the mart against the dimensions as they then stood.
+
+    Both dimensions are backfilled in one pass. Each mart cell joins the
+    dimension version of its own run, so the mart is loaded in one pass too.
+    """
+    src = _source(spark, source_dir)
+    folder = new_run_folder(spark, "ad_mart_month_replay")
+    versions = []
+    for dim in (LINEITEM, UNIT):
+        target, staging = src.read(dim.name), src.read(dim.staging)
+        run_backfill(bf.plan_backfill(target, staging, dim, DAILY, 0, MONTH_RUNS), MergeOutputs.under(folder, dim),
+                     (src.location(dim.name), src.location(dim.staging)))
+        versions.append(history.versions_by_run(target, staging, dim, DAILY, MONTH_RUNS))
+    store = _store(spark, folder)
+    fresh = to_mart_rows(enrich_as_of(fact_cells(*_facts(src, MONTH), MONTH), *versions, DAILY))
+    run_mart_load(fresh, MONTH, store, f"{folder}/m1_d_ad_unit_metrics_scheduler")
+    return store.read()
+
+
+# -------------------------------------------------------------- reports --
+
+def ad_performance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impressions, clicks, revenue, click rate and revenue per thousand impressions of the month, with totals."""
+    return reports.performance(ad_mart_backfill(spark, source_dir), DAILY)
+
+
+def viewer_frequency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many viewers each line item reached in the month, and how often each of them saw it."""
+    return reports.viewer_frequency(_source(spark, source_dir).read("ad_impression", MONTH), MONTH)
+
+
+def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which revenue type each line item and which unit type each ad unit had when."""
+    src = _source(spark, source_dir)
+    li, un = (history.value_history(src.read(dim.name), src.read(dim.staging), dim, column)
+              for dim, column in ((LINEITEM, "revenue_type"), (UNIT, "unit_type")))
+    return li.unionByName(un)
+
+
 # ------------------------------------------------------- specs, streams --
 
 def spec_folder_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -529,13 +604,13 @@ def unit_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ad_mart_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hourly mart built from the two log streams, each hour emitted once closed."""
-    from cdcmart.streaming.mart_stream import read_sink, start_mart_stream, stream_cells
+    from cdcmart.streaming.mart_stream import start_mart_stream, stream_cells
 
     src = _source(spark, source_dir)
     folder = new_run_folder(spark, "ad_mart_stream")
     cells = stream_cells(src.stream("ad_impression"), src.stream("ad_click"), LOG_DELAY)
-    sink = f"{folder}/m1_d_ad_unit_metrics"
-    query = start_mart_stream(cells, lambda: src.read(LINEITEM.name), lambda: src.read(UNIT.name), sink,
+    store = MartStore(spark, f"{folder}/m1_d_ad_unit_metrics", MART_SCHEMA, HOURLY)
+    query = start_mart_stream(cells, lambda: src.read(LINEITEM.name), lambda: src.read(UNIT.name), store,
                               f"{folder}/_checkpoint")
     query.awaitTermination()
-    return read_sink(spark, sink)
+    return store.read()

@@ -472,3 +472,86 @@ SPEC_FOLDER_CATCH_UP = (
     "SELECT 'ad_lineitem' AS destination, * FROM (" + LINEITEM_MONTH_BACKFILL_AUDIT + ")\nUNION ALL\n"
     + "SELECT 'ad_unit', * FROM (" + UNIT_MONTH_BACKFILL_AUDIT + ")"
 )
+
+# Facts of the month with their arrival, and whether the load an hour after their interval's end saw them.
+_ARRIVED = f"""
+    SELECT *, coalesce(arrived_at <= time_bucket(INTERVAL 1 DAY, created_at, {_D0}) + INTERVAL 25 HOUR, false) AS on_time
+    FROM (SELECT 'impression' AS source, * FROM ad_impression_arrival
+          UNION ALL SELECT 'click' AS source, * FROM ad_click_arrival)
+    WHERE created_at >= {_D0} AND created_at < {_D29}
+"""
+MART_LOADED_ON_SCHEDULE = _MART.format(facts=f"SELECT * FROM ({_ARRIVED}) WHERE on_time", li="ad_lineitem", un="ad_unit")
+
+
+def _hourly_sums(prefix: str, condition: str) -> str:
+    return f"""
+       count(*) FILTER ({condition} AND source = 'impression') AS {prefix}_impressions,
+       count(*) FILTER ({condition} AND source = 'click') AS {prefix}_clicks,
+       CAST(coalesce(sum(revenue) FILTER ({condition}), 0) AS DECIMAL(38,9)) AS {prefix}_revenue"""
+
+
+STORED_MART_RECONCILED = f"""
+WITH facts AS (
+    SELECT f.*, l.id IS NOT NULL AND u.id IS NOT NULL AS known
+    FROM ({_ARRIVED}) f LEFT JOIN ad_lineitem l ON l.id = f.lineitem_id LEFT JOIN ad_unit u ON u.id = f.unit_id
+)
+SELECT date_trunc('hour', created_at) AS data_at, {_hourly_sums("fact", "true")}, {_hourly_sums("mart", "on_time AND known")},
+       {_hourly_sums("late", "NOT on_time")}, {_hourly_sums("unknown", "on_time AND NOT known")}, true AS balanced
+FROM facts GROUP BY 1"""
+
+# Every valid value of a dimension with the time from which it holds; the stored row comes before all changes.
+_VALUES_SINCE = """
+    SELECT id, {cat}, TIMESTAMP '0001-01-01 00:00:00' AS since FROM {dim}
+    UNION ALL
+    SELECT id, min({cat}), updated_at FROM {dim}_staging
+    WHERE id IS NOT NULL AND updated_at IS NOT NULL AND coalesce(length({cat}), 0) <= 16 GROUP BY id, updated_at
+"""
+MART_MONTH_REPLAYED = f"""
+WITH cells AS (
+    SELECT date_trunc('hour', created_at) AS data_at, lineitem_id, unit_id, sum(revenue) AS revenue_sum,
+           count(*) FILTER (source = 'impression') AS impression_count, count(*) FILTER (source = 'click') AS click_count,
+           max(time_bucket(INTERVAL 1 DAY, created_at, {_D0})) + INTERVAL 1 DAY AS merged_until
+    FROM ({_FACTS.format(lo=_D0, hi=_D29)}) GROUP BY ALL
+),
+li AS ({_VALUES_SINCE.format(dim="ad_lineitem", cat="revenue_type")}),
+un AS ({_VALUES_SINCE.format(dim="ad_unit", cat="unit_type")})
+SELECT lineitem_id, revenue_type, unit_type, unit_id, data_at, impression_count, click_count,
+       CAST(revenue_sum AS DECIMAL(27,9)) AS revenue_sum,
+       CAST(NULL AS TIMESTAMP) AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at
+FROM cells c ASOF JOIN li ON li.id = c.lineitem_id AND li.since < c.merged_until
+ASOF JOIN un ON un.id = c.unit_id AND un.since < c.merged_until"""
+
+MONTH_PERFORMANCE = f"""
+WITH days AS (SELECT *, time_bucket(INTERVAL 1 DAY, data_at, {_D0}) AS started_at FROM ({MART_MONTH}))
+SELECT CASE GROUPING(started_at, revenue_type) WHEN 0 THEN 'detail' WHEN 1 THEN 'day' WHEN 2 THEN 'type' ELSE 'total' END AS level,
+       started_at, revenue_type, unit_type, CAST(sum(impression_count) AS BIGINT) AS impressions,
+       CAST(sum(click_count) AS BIGINT) AS clicks, CAST(sum(revenue_sum) AS DECIMAL(38,9)) AS revenue,
+       sum(click_count) / nullif(sum(impression_count), 0) AS click_rate,
+       CAST(sum(revenue_sum) AS DOUBLE) * 1000 / nullif(sum(impression_count), 0) AS revenue_per_mille
+FROM days GROUP BY GROUPING SETS ((started_at, revenue_type, unit_type), (started_at), (revenue_type, unit_type), ())
+HAVING count(*) > 0"""
+
+VIEWER_FREQUENCIES = f"""
+WITH views AS (
+    SELECT lineitem_id, user_id, count(*) AS frequency FROM ad_impression
+    WHERE created_at >= {_D0} AND created_at < {_D29} AND lineitem_id IS NOT NULL AND user_id <> '' GROUP BY ALL
+)
+SELECT lineitem_id, frequency, count(*) AS viewers,
+       (SELECT count(*) FROM views w WHERE w.lineitem_id = v.lineitem_id AND w.frequency >= v.frequency) AS viewers_at_least
+FROM views v GROUP BY lineitem_id, frequency"""
+
+
+def _history(dim: str, cat: str) -> str:
+    return f"""
+SELECT '{dim}' AS table_name, id, category, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM (
+    SELECT id, min({cat}) AS category, updated_at AS valid_from,
+           lag(min({cat})) OVER w IS DISTINCT FROM min({cat}) OR row_number() OVER w = 1 AS changed
+    FROM (SELECT id, {cat}, updated_at FROM {dim}
+          UNION ALL SELECT id, {cat}, updated_at FROM {dim}_staging
+          WHERE id IS NOT NULL AND updated_at IS NOT NULL AND coalesce(length({cat}), 0) <= 16)
+    GROUP BY id, updated_at WINDOW w AS (PARTITION BY id ORDER BY updated_at NULLS FIRST)
+) WHERE changed"""
+
+
+DIMENSION_HISTORIES = _history("ad_lineitem", "revenue_type") + "\nUNION ALL" + _history("ad_unit", "unit_type")

@@ -28,6 +28,15 @@ FACT_SCHEMA = _fields(
     ("created_at", NTZ, True),
 )
 
+#: A log with the time each row landed, but without its viewer.
+ARRIVAL_SCHEMA = _fields(
+    ("lineitem_id", T.LongType(), True),
+    ("unit_id", T.LongType(), True),
+    ("revenue", MONEY, True),
+    ("created_at", NTZ, True),
+    ("arrived_at", NTZ, True),
+)
+
 LINEITEM_SCHEMA = _fields(
     ("id", T.LongType(), False),
     ("revenue_type", T.StringType(), True),
@@ -89,6 +98,8 @@ CHAR_LIMITS: dict[str, dict[str, int]] = {
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ad_impression": FACT_SCHEMA,
     "ad_click": FACT_SCHEMA,
+    "ad_impression_arrival": ARRIVAL_SCHEMA,
+    "ad_click_arrival": ARRIVAL_SCHEMA,
     "ad_lineitem": LINEITEM_SCHEMA,
     "ad_lineitem_staging": staging_of(LINEITEM_SCHEMA),
     "ad_unit": UNIT_SCHEMA,

@@ -153,7 +153,11 @@ class MartStore:
         rows = fresh.select(*self.schema.fieldNames())
         if kept is not None:
             rows = rows.unionByName(kept)
-        rows = rows.withColumn(PARTITION_COLUMN, self.partition_expr())
+        self.overwrite(rows)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace every partition that ``rows`` fall into by them; writing the same rows again changes nothing."""
+        rows = rows.select(*self.schema.fieldNames()).withColumn(PARTITION_COLUMN, self.partition_expr())
         # Rebalance on the partition column: adaptive execution then sizes the
         # output, a few files per interval at small scale, and a large
         # interval split into advisory-sized pieces instead of one task.

@@ -4,8 +4,8 @@ Each log gets a watermark of its latest event time minus the lateness
 allowance; the union's watermark is the smaller of the two. In append mode an
 hour's cells are emitted once, when the watermark passes the hour's end, and
 facts arriving after that are dropped. The aggregation state and the
-consumed offsets live in the checkpoint, and each micro-batch's rows go to a
-folder named by its batch id, so a restarted query neither loses nor
+consumed offsets live in the checkpoint, and each micro-batch replaces the
+hours it emits in the stored mart, so a restarted query neither loses nor
 double-counts facts.
 
 Watermarks need zoned timestamps, so the NTZ event time is cast for the
@@ -18,14 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.operators.mart import CLICK, IMPRESSION, enrich, to_mart_rows
 from cdcmart.session import ensure_utc
-from cdcmart.sources.schemas import MART_SCHEMA, NTZ
-from cdcmart.sources.sinks import path_exists
+from cdcmart.sources.schemas import NTZ
+from cdcmart.sources.sinks import MartStore
 
 
 def _delay_text(delay: timedelta) -> str:
@@ -77,21 +77,22 @@ def _current(dim: Dims) -> DataFrame:
     return dim() if callable(dim) else dim
 
 
-def start_mart_stream(cells: DataFrame, lineitems: Dims, units: Dims, sink: str, checkpoint: str,
+def start_mart_stream(cells: DataFrame, lineitems: Dims, units: Dims, store: MartStore, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Join each micro-batch of closed cells to the stored dimensions and
-    append the mart rows under ``{sink}/batch=N``.
+    add the mart rows to ``store``, which must hold one hour per partition.
 
     The dimensions may be given as loaders (callables returning a
     DataFrame), called once per micro-batch, so a long-running stream joins
     the dimension versions current when each hour closes; a DataFrame keeps
-    the file listing it was created with. A batch replayed after a failure
-    rewrites only its own folder, so every emitted hour is stored once.
+    the file listing it was created with. Every hour is emitted by one batch
+    only, so a batch replayed after a failure rewrites just its own hours.
     """
+    if store.schedule.step != timedelta(hours=1):
+        raise ValueError("a streamed mart needs a store with hourly partitions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = to_mart_rows(enrich(batch, _current(lineitems), _current(units)))
-        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+        store.overwrite(to_mart_rows(enrich(batch, _current(lineitems), _current(units))))
 
     writer = cells.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -100,10 +101,3 @@ def start_mart_stream(cells: DataFrame, lineitems: Dims, units: Dims, sink: str,
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
-
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """All mart rows the stream has appended."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], MART_SCHEMA)
-    stored = spark.read.schema(MART_SCHEMA).option("basePath", sink).parquet(f"{sink}/batch=*")
-    return stored.select(*MART_SCHEMA.fieldNames())

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import duckdb
 
-AD_TABLES = ["ad_impression", "ad_click", "ad_lineitem", "ad_lineitem_staging", "ad_unit", "ad_unit_staging"]
+AD_TABLES = ["ad_impression", "ad_click", "ad_impression_arrival", "ad_click_arrival",
+             "ad_lineitem", "ad_lineitem_staging", "ad_unit", "ad_unit_staging"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

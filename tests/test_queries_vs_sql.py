@@ -63,6 +63,12 @@ PAIRS = {
     "ad_mart_rerun_hour": (q.ad_mart_rerun_hour, sql.MART_MONTH),
     "fact_repeat_report": (q.fact_repeat_report, sql.FACT_REPEATS),
     "spec_folder_catch_up": (q.spec_folder_catch_up, sql.SPEC_FOLDER_CATCH_UP),
+    "ad_mart_month_replay": (q.ad_mart_month_replay, sql.MART_MONTH_REPLAYED),
+    "ad_mart_on_schedule": (q.ad_mart_on_schedule, sql.MART_LOADED_ON_SCHEDULE),
+    "ad_performance_report": (q.ad_performance_report, sql.MONTH_PERFORMANCE),
+    "dimension_history": (q.dimension_history, sql.DIMENSION_HISTORIES),
+    "stored_mart_reconcile": (q.stored_mart_reconcile, sql.STORED_MART_RECONCILED),
+    "viewer_frequency_report": (q.viewer_frequency_report, sql.VIEWER_FREQUENCIES),
 }
 
 

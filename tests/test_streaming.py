@@ -9,11 +9,14 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cdcmart import LINEITEM
+from cdcmart.functions.intervals import Interval, Schedule
 from cdcmart.operators.mart import build_mart
 from cdcmart.operators.merge import STAGED_FLAG, fold
-from cdcmart.sources.schemas import FACT_SCHEMA, LINEITEM_SCHEMA, UNIT_SCHEMA, staging_of
+from cdcmart.plans.jobs import run_mart_load
+from cdcmart.sources.schemas import FACT_SCHEMA, LINEITEM_SCHEMA, MART_SCHEMA, UNIT_SCHEMA, staging_of
+from cdcmart.sources.sinks import MartStore
 from cdcmart.sources.tables import stream_table
-from cdcmart.streaming.mart_stream import read_sink, start_mart_stream, stream_cells
+from cdcmart.streaming.mart_stream import start_mart_stream, stream_cells
 from cdcmart.streaming.merge_stream import StreamMergeLayout, merge_batch, read_current, start_stream_merge
 
 T0 = datetime(2022, 9, 1)
@@ -91,12 +94,13 @@ def test_stream_mart_emits_closed_hours_once(spark, tmp_path):
     li = spark.createDataFrame([(1, "cpm", T0, T0), (2, "cpc", T0, T0)], LINEITEM_SCHEMA)
     un = spark.createDataFrame([(10, "feed", T0, T0), (20, "banner", T0, T0)], UNIT_SCHEMA)
     imp_dir, clk_dir = tmp_path / "imp", tmp_path / "clk"
-    sink, ck = str(tmp_path / "mart"), str(tmp_path / "ck")
+    store = MartStore(spark, str(tmp_path / "mart"), MART_SCHEMA, Schedule.hourly(datetime(2022, 9, 1)))
+    ck = str(tmp_path / "ck")
 
     def run():
         cells = stream_cells(stream_table(spark, str(imp_dir) + "/*/*", FACT_SCHEMA),
                              stream_table(spark, str(clk_dir) + "/*/*", FACT_SCHEMA))
-        start_mart_stream(cells, li, un, sink, ck).awaitTermination()
+        start_mart_stream(cells, li, un, store, ck).awaitTermination()
 
     imp_sorted = sorted(imp_rows, key=lambda r: (r[4] is None, r[4] or T0))
     clk_sorted = sorted(clk_rows, key=lambda r: (r[4] is None, r[4] or T0))
@@ -112,10 +116,15 @@ def test_stream_mart_emits_closed_hours_once(spark, tmp_path):
     wm = min(max(r[4] for r in imp_rows if r[4]), max(r[4] for r in clk_rows if r[4])) - timedelta(hours=1)
     want = build_mart(imp, clk, li, un, None).where(
         F.col("data_at") + F.expr("INTERVAL 1 HOUR") <= F.lit(wm.isoformat(sep=" ")).cast("timestamp_ntz"))
-    got = read_sink(spark, sink)
+    got = store.read()
     assert got.count() == got.select("data_at", "lineitem_id", "unit_id").distinct().count()
     assert _rows(got) == _rows(want)
 
+    hour = want.agg(F.min("data_at")).first()[0]
+    span = Interval(hour, hour + timedelta(hours=2))
+    run_mart_load(build_mart(imp, clk, li, un, span), span, store, str(tmp_path / "audit"))
+    assert _rows(store.read()) == _rows(want)
+
 
 def test_stream_merge_can_drop_its_own_old_versions(spark, tmp_path):
     from cdcmart.streaming.merge_stream import complete_versions
