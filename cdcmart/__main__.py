@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     day.add_argument("--interval-start", required=True)
     day.add_argument("--output", required=True)
     day.add_argument("--as-of", help="refuse to run unless the interval has closed by this time")
+    for p in (specs, day):
+        p.add_argument("--resume", action="store_true", help="continue a stopped run of this interval in its output folder")
     for p in (run, specs, day):
         p.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -75,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         from cdcmart.plans.daily import run_day
 
         report = run_day(spark, TableSource(spark, args.source), args.folder, args.interval_start, args.output,
-                         as_of=args.as_of)
+                         as_of=args.as_of, resume=args.resume)
         for name, r in report.merges.items():
             print(f"{name}: staging_count={r.staging_count} query_count={r.query_count}")
         for r in report.mart:
@@ -83,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     start = datetime.fromisoformat(args.interval_start)
-    run_spec_folder(spark, args.folder, TableSource(spark, args.source), start, args.output).show(truncate=False)
+    run_spec_folder(spark, args.folder, TableSource(spark, args.source), start, args.output, args.resume).show(truncate=False)
     return 0
 
 

@@ -36,13 +36,14 @@ class DayReport:
     store: MartStore
 
 
-def _merge_within(spark: SparkSession, spec: MergeSpec, source: TableSource, iv: Interval, out_folder: str) -> MergeReport:
+def _merge_within(spark: SparkSession, spec: MergeSpec, source: TableSource, iv: Interval, out_folder: str,
+                  resume: bool) -> MergeReport:
     """Run all of a spec's intervals within ``iv``; the report adds up their audit rows."""
     first = spec.schedule.index_of(iv.start)
     count = spec.schedule.index_of(iv.end) - first
     if count == 1:
-        return run_spec(spark, spec, source, iv.start, out_folder)
-    out = run_spec_intervals(spark, spec, source, first, count, out_folder)
+        return run_spec(spark, spec, source, iv.start, out_folder, resume)
+    out = run_spec_intervals(spark, spec, source, first, count, out_folder, resume)
     audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit).where(F.col("started_at").between(
         ts_lit(iv.start), ts_lit(iv.end)))
     total = audit.agg(F.sum("staging_count"), F.sum("query_count")).first()
@@ -50,13 +51,15 @@ def _merge_within(spark: SparkSession, spec: MergeSpec, source: TableSource, iv:
 
 
 def run_day(spark: SparkSession, source: TableSource, spec_folder: str, interval_start: datetime | str,
-            out_folder: str, store_location: str | None = None, as_of: datetime | str | None = None) -> DayReport:
+            out_folder: str, store_location: str | None = None, as_of: datetime | str | None = None,
+            resume: bool = False) -> DayReport:
     """Run the merges of ``spec_folder`` and then the mart for the interval starting at ``interval_start``.
 
     The interval comes from the first spec's schedule; a spec that runs more
     often runs all its intervals within it. The mart store (by
     default ``{out_folder}/m1_d_ad_unit_metrics``) is partitioned on that
     schedule; its audit rows go to ``{out_folder}/m1_d_ad_unit_metrics_scheduler``.
+    ``resume`` continues a stopped run of the same day in its folder.
     """
     specs = load_spec_folder(spec_folder)
     if not specs:
@@ -69,7 +72,7 @@ def run_day(spark: SparkSession, source: TableSource, spec_folder: str, interval
         for spec in specs:
             if iv.end + spec.delay > as_of:
                 raise IntervalNotClosed(f"{spec.job_name}: {iv} closes at {iv.end + spec.delay}")
-    merges = {spec.destination: _merge_within(spark, spec, source, iv, out_folder) for spec in specs
+    merges = {spec.destination: _merge_within(spark, spec, source, iv, out_folder, resume) for spec in specs
               if not spec.ended(iv.start)}
 
     def dimension(name: str) -> DataFrame:
@@ -81,5 +84,5 @@ def run_day(spark: SparkSession, source: TableSource, spec_folder: str, interval
     store = MartStore(spark, store_location or f"{out_folder.rstrip('/')}/m1_d_ad_unit_metrics", MART_SCHEMA,
                       schedule)
     fresh = build_mart(*facts, dimension(LINEITEM.name), dimension(UNIT.name), iv)
-    rows = run_mart_load(fresh, iv, store, f"{out_folder.rstrip('/')}/m1_d_ad_unit_metrics_scheduler")
+    rows = run_mart_load(fresh, iv, store, f"{out_folder.rstrip('/')}/m1_d_ad_unit_metrics_scheduler", resume)
     return DayReport(interval=iv, merges=merges, mart=rows, store=store)

@@ -2,8 +2,8 @@
 
 Write order follows the lack of multi-table transactions: quarantine, then
 the new table, then the audit row, then the residual. Inputs are never
-written over, so a run that stops half-way can simply be repeated from its
-inputs.
+written over, so a run that stops half-way can be resumed in its folder, or
+repeated in a new one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from cdcmart.operators.backfill import BackfillPlan
 from cdcmart.operators.merge import MergePlan, UpsertRejected, drain, full_upsert, upsert_violations
 from cdcmart.session import checkpoint_root
 from cdcmart.sources.schemas import MART_AUDIT_SCHEMA, MERGE_AUDIT_SCHEMA, Dimension
-from cdcmart.sources.sinks import MartStore, append, write_new
+from cdcmart.sources.sinks import MartStore, append, append_once, write_new, write_once
 
 
 @dataclass(frozen=True)
@@ -53,24 +53,29 @@ class MergeReport:
     outputs: MergeOutputs
 
 
-def run_merge(plan: MergePlan, dim: Dimension, out: MergeOutputs, inputs: tuple[str, ...] = ()) -> MergeReport:
+def run_merge(plan: MergePlan, dim: Dimension, out: MergeOutputs, inputs: tuple[str, ...] = (),
+              resume: bool = False) -> MergeReport:
     """Write a planned interval merge.
 
     The rows in scope are observed while the new dimension is written, so the
     merge is computed once, and the count comes from the table actually written.
+    ``resume`` continues a stopped run of the same merge over the same inputs:
+    what it wrote stays, and only the rest is written.
     """
     spark = plan.target.sparkSession
-    append(plan.quarantine, out.quarantine)
-    obs = Observation(f"merge_audit_{dim.name}_{uuid.uuid4().hex[:8]}")
-    observed = plan.target.observe(
-        obs,
-        F.count_if(F.coalesce(plan.scope.contains(dim.ts), F.lit(False))).alias("query_count"),
-    )
-    write_new(observed, out.target, inputs)
-    counts = obs.get
+    put, add = (write_once, append_once) if resume else (write_new, append)
+    add(plan.quarantine, out.quarantine)
+    in_scope = F.count_if(F.coalesce(plan.scope.contains(dim.ts), F.lit(False))).alias("query_count")
+    if resume:
+        put(plan.target, out.target, inputs)
+        query_count = spark.read.schema(plan.target.schema).parquet(out.target).agg(in_scope).first()[0]
+    else:
+        obs = Observation(f"merge_audit_{dim.name}_{uuid.uuid4().hex[:8]}")
+        put(plan.target.observe(obs, in_scope), out.target, inputs)
+        query_count = obs.get["query_count"]
     report = MergeReport(
         staging_count=plan.winners.count(),
-        query_count=int(counts["query_count"]),
+        query_count=int(query_count),
         started_at=plan.bounds.start,
         end_at=plan.bounds.end,
         outputs=out,
@@ -78,17 +83,21 @@ def run_merge(plan: MergePlan, dim: Dimension, out: MergeOutputs, inputs: tuple[
     audit_row = spark.createDataFrame(
         [(report.staging_count, report.query_count, report.started_at, report.end_at)], MERGE_AUDIT_SCHEMA
     )
-    append(audit_row, out.audit)
-    write_new(plan.residual, out.residual, inputs)
+    add(audit_row, out.audit)
+    put(plan.residual, out.residual, inputs)
     return report
 
 
-def run_backfill(plan: BackfillPlan, out: MergeOutputs, inputs: tuple[str, ...] = ()) -> None:
-    """Write a planned backfill: quarantine, final table, audit rows, residual."""
-    append(plan.quarantine, out.quarantine)
-    write_new(plan.target, out.target, inputs)
-    append(plan.audit, out.audit)
-    write_new(plan.residual, out.residual, inputs)
+def run_backfill(plan: BackfillPlan, out: MergeOutputs, inputs: tuple[str, ...] = (), resume: bool = False) -> None:
+    """Write a planned backfill: quarantine, final table, audit rows, residual.
+
+    ``resume`` continues a stopped run of the same backfill, as in ``run_merge``.
+    """
+    put, add = (write_once, append_once) if resume else (write_new, append)
+    add(plan.quarantine, out.quarantine)
+    put(plan.target, out.target, inputs)
+    add(plan.audit, out.audit)
+    put(plan.residual, out.residual, inputs)
 
 
 def run_full_upsert(target: DataFrame, staging: DataFrame, dim: Dimension, out: MergeOutputs,
@@ -110,7 +119,8 @@ class MartAuditRow:
     end_at: datetime
 
 
-def run_mart_load(fresh: DataFrame, span: Interval, store: MartStore, audit_location: str) -> list[MartAuditRow]:
+def run_mart_load(fresh: DataFrame, span: Interval, store: MartStore, audit_location: str,
+                  resume: bool = False) -> list[MartAuditRow]:
     """Replace ``span`` in the store by ``fresh`` and append its audit rows.
 
     A span of whole store intervals gets one audit row per interval; any
@@ -122,20 +132,23 @@ def run_mart_load(fresh: DataFrame, span: Interval, store: MartStore, audit_loca
     once the load has been audited. ``query_count`` counts the fresh rows
     and ``mart_count`` the rows stored after the write. The collected counts
     have one entry per store interval, bounded by the schedule, not the data.
+    With ``resume``, audit rows that a stopped run of the same load appended are
+    not appended again.
     """
     spark = fresh.sparkSession
     span.require_hour_aligned()
     staged_at = f"{checkpoint_root(spark)}/mart-fresh-{uuid.uuid4().hex}"
     fresh.write.mode("errorifexists").parquet(staged_at)
     try:
-        return _load_staged(spark.read.schema(fresh.schema).parquet(staged_at), span, store, audit_location)
+        return _load_staged(spark.read.schema(fresh.schema).parquet(staged_at), span, store, audit_location,
+                            append_once if resume else append)
     finally:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(staged_at)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _load_staged(fresh: DataFrame, span: Interval, store: MartStore, audit_location: str) -> list[MartAuditRow]:
+def _load_staged(fresh: DataFrame, span: Interval, store: MartStore, audit_location: str, add) -> list[MartAuditRow]:
     spark = fresh.sparkSession
     index = store.schedule.index_expr("data_at").alias("k")
     made = {r["k"]: r["count"] for r in fresh.groupBy(index).count().collect()}
@@ -150,7 +163,7 @@ def _load_staged(fresh: DataFrame, span: Interval, store: MartStore, audit_locat
     audit_df = spark.createDataFrame(
         [(r.mart_count, r.query_count, r.started_at, r.end_at) for r in rows], MART_AUDIT_SCHEMA
     )
-    append(audit_df, audit_location)
+    add(audit_df, audit_location)
     return rows
 
 

@@ -163,20 +163,22 @@ def _tables(spec: MergeSpec, source: TableSource) -> tuple[Dimension, DataFrame,
 
 
 def run_spec(spark: SparkSession, spec: MergeSpec, source: TableSource, interval_start: datetime,
-             out_folder: str) -> MergeReport:
+             out_folder: str, resume: bool = False) -> MergeReport:
     """Run one spec's merge for the interval starting at ``interval_start``;
-    the schedule's first interval is a bootstrap run with no lower bound."""
+    the schedule's first interval is a bootstrap run with no lower bound.
+    ``resume`` continues a stopped run of that interval in its folder."""
     k = spec.schedule.index_of(interval_start)
     bounds = spec.schedule.interval(k)
     scope = spec.schedule.interval(k, bootstrap=(k == 0))
     if spec.ended(bounds.start):
         raise SpecError(f"{spec.job_name} ends at {spec.end_date}")
     dim, target, staging, places = _tables(spec, source)
-    return run_merge(plan_merge(target, staging, dim, scope, bounds), dim, MergeOutputs.under(out_folder, dim), places)
+    plan = plan_merge(target, staging, dim, scope, bounds)
+    return run_merge(plan, dim, MergeOutputs.under(out_folder, dim), places, resume)
 
 
 def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource, first: int, count: int,
-                       out_folder: str) -> MergeOutputs:
+                       out_folder: str, resume: bool = False) -> MergeOutputs:
     """Run one spec's merges for ``count`` intervals from index ``first``, in one pass.
 
     The result equals running them one by one. Intervals that start after the
@@ -188,12 +190,13 @@ def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource
         raise SpecError(f"{spec.job_name} has no interval to run")
     dim, target, staging, places = _tables(spec, source)
     out = MergeOutputs.under(out_folder, dim)
-    run_backfill(plan_backfill(target, staging, dim, spec.schedule, first, count, bootstrap=(first == 0)), out, places)
+    plan = plan_backfill(target, staging, dim, spec.schedule, first, count, bootstrap=(first == 0))
+    run_backfill(plan, out, places, resume)
     return out
 
 
 def catch_up_folder(spark: SparkSession, folder: str, source: TableSource, as_of: datetime | str,
-                    out_folder: str) -> DataFrame:
+                    out_folder: str, resume: bool = False) -> DataFrame:
     """Run every spec of a folder for all its intervals due at ``as_of``, in dependency order.
 
     An interval is due once its end and the spec's lateness allowance have
@@ -205,14 +208,14 @@ def catch_up_folder(spark: SparkSession, folder: str, source: TableSource, as_of
         due = spec.schedule.closed_count(as_of, spec.delay)
         if due < 1 or spec.ended(spec.schedule.origin):
             continue
-        out = run_spec_intervals(spark, spec, source, 0, due, out_folder)
+        out = run_spec_intervals(spark, spec, source, 0, due, out_folder, resume)
         audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit)
         audits = audits.unionByName(audit.select(F.lit(spec.destination).alias("destination"), *AUDITS.names[1:]))
     return audits
 
 
 def run_spec_folder(spark: SparkSession, folder: str, source: TableSource, interval_start: datetime,
-                    out_folder: str) -> DataFrame:
+                    out_folder: str, resume: bool = False) -> DataFrame:
     """Run every spec of a folder for one interval, in dependency order, and
     return one audit row per spec with its destination. Specs that have ended
     by then are left out."""
@@ -220,7 +223,7 @@ def run_spec_folder(spark: SparkSession, folder: str, source: TableSource, inter
     for spec in load_spec_folder(folder):
         if spec.ended(interval_start):
             continue
-        r = run_spec(spark, spec, source, interval_start, out_folder)
+        r = run_spec(spark, spec, source, interval_start, out_folder, resume)
         rows.append((spec.destination, r.staging_count, r.query_count, r.started_at, r.end_at))
     return spark.createDataFrame(rows, AUDITS)
 

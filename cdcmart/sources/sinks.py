@@ -40,6 +40,32 @@ def append(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
+def write_once(df: DataFrame, location: str, inputs: tuple[str, ...] = ()) -> None:
+    """Like ``write_new``, but leaves the location as it is if an earlier attempt finished writing it.
+
+    A finished write is known by its ``_SUCCESS`` file. A stopped one leaves no
+    rows, unless it stopped while Spark published its files; that is an error,
+    since nothing here deletes files of an earlier run.
+    """
+    spark, place = df.sparkSession, location.rstrip("/")
+    if path_exists(spark, f"{place}/_SUCCESS"):
+        return
+    if not path_exists(spark, place):
+        write_new(df, place, inputs)
+    elif spark.read.schema(df.schema).parquet(place).isEmpty():
+        append(df, place)
+    else:
+        raise RuntimeError(f"{place} holds a part of a stopped write; remove it before the run is resumed")
+
+
+def append_once(df: DataFrame, location: str) -> None:
+    """Append the rows that an earlier attempt of the same run has not appended yet."""
+    spark = df.sparkSession
+    if path_exists(spark, location):
+        df = df.exceptAll(spark.read.schema(df.schema).parquet(location))
+    append(df, location)
+
+
 PARTITION_COLUMN = "interval_start"
 _PARTITION_FORMAT = "%Y%m%dT%H%M%S"
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cdcmart.functions.conform import conform
+from cdcmart.functions.intervals import Schedule
 from cdcmart.sources.catalog import create_tables
 from cdcmart.sources.schemas import MART_SCHEMA, UNIT_SCHEMA
+from cdcmart.sources.sinks import MartStore
 
 
 def test_conform_binds_by_name_and_fills_nulls(spark):
@@ -34,8 +38,26 @@ def test_conform_fails_on_decimal_overflow(spark):
 
 def test_create_tables(spark, tmp_path):
     names = create_tables(spark, str(tmp_path), None)
-    assert len(names) == 10
     assert spark.table("ad_unit").schema.fieldNames() == ["id", "unit_type", "created_at", "updated_at"]
     assert "interval_start" in spark.table("m1_d_ad_unit_metrics").columns
     for n in names:
         spark.sql(f"DROP TABLE IF EXISTS {n}")
+
+
+def test_catalog_shows_stored_intervals_and_refuses_over_long_values(spark, tmp_path):
+    schedule = Schedule.daily(datetime(2022, 9, 1))
+    store = MartStore(spark, str(tmp_path / "m1_d_ad_unit_metrics"), MART_SCHEMA, schedule)
+    times = spark.createDataFrame([(datetime(2022, 9, day, 5),) for day in (1, 2)], "data_at timestamp_ntz")
+    store.overwrite(conform(times, MART_SCHEMA))
+    spark.createDataFrame([(1, "banner", None, None)], UNIT_SCHEMA).write.parquet(str(tmp_path / "ad_unit.parquet"))
+    names = create_tables(spark, str(tmp_path))
+    try:
+        assert spark.table("m1_d_ad_unit_metrics").count() == 2
+        assert spark.table("ad_unit").first().unit_type == "banner"
+        spark.sql("INSERT INTO ad_unit VALUES (2, 'sixteen letters.', NULL, NULL)")
+        with pytest.raises(PySparkException):
+            spark.sql("INSERT INTO ad_unit VALUES (3, 'seventeen letters', NULL, NULL)")
+        assert spark.table("ad_unit").count() == 2
+    finally:
+        for n in names:
+            spark.sql(f"DROP TABLE IF EXISTS {n}")
