@@ -65,7 +65,7 @@ def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spot_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprint of every document, and how it compares to an edited and to an unrelated text."""
+    """Fingerprint of every document, how it compares to an edited and to an unrelated text, and its near copies' class."""
     return spot_signatures.edit_resistance(_table(spark, source_dir, "documents"))
 
 
