@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cdcmart.session import staged
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Padding counts only at the end, so that a name and = before a value are not part of it.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?:[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+             r"|(?:[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==)(?![A-Za-z0-9+/_=-]))")
 #: Words that name a secret, and words that name other long values.
 SECRET_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|credential|auth)[^\s]*[^\p{L}\p{N}]*$"
 OTHER_WORDS = r"(?i)(sha|md5|commit|checksum|digest|uuid|version|order|card|phone|account|iban|isbn)[^\s]*[^\p{L}\p{N}]*$"
@@ -38,8 +40,9 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     found = docs.select(
         _row(path).alias("row"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"), "text",
     ).where(F.size("found") > 0)
-    around = F.transform(F.split("text", CANDIDATE, -1), lambda part: F.struct(
-        F.right(part, F.lit(40)).alias("before"), F.left(part, F.lit(10)).alias("after")))
+    previous = F.concat(F.array(F.lit("")), "found")  # a long name before = can be a candidate itself
+    around = F.zip_with(F.split("text", CANDIDATE, -1), previous, lambda part, value: F.struct(
+        F.right(F.concat(value, part), F.lit(40)).alias("before"), F.left(part, F.lit(10)).alias("after")))
     each = found.select("row", F.posexplode(F.arrays_zip(
         F.col("found").alias("value"), around.alias("left"), F.slice(around, F.lit(2), F.size("found")).alias("right")
     )).alias("position", "c")).where("c.value IS NOT NULL").select(
