@@ -3,7 +3,8 @@
 Rules decide on the urls they fit. Their verdicts also label the pages of a
 tree of path templates for each host: variable segments become wildcards, and
 branches whose labels don't differ statistically are merged. A url without a
-rule is blocked if the labelled pages of its template are mostly blocked.
+rule is blocked if the labelled pages of its template are mostly blocked, or
+those of the nearest place above it that has any.
 """
 
 from __future__ import annotations
@@ -68,12 +69,24 @@ def _merged(templates: DataFrame) -> DataFrame:
     return templates.join(each.join(pool, ["host", "parent"]).select("host", "template", branch.alias("branch")), ["host", "template"])
 
 
+def _inherited(templates: DataFrame) -> DataFrame:
+    """(host, template, inherited) for templates without labels: the blocked share at the nearest labelled place, up to the host."""
+    parts = F.split("template", "/")
+    each = templates.groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
+    places = each.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(parts)))).withColumn(
+        "place", F.array_join(F.slice(parts, F.lit(1), F.col("depth")), "/"))
+    taught = places.groupBy("host", "depth", "place").agg(F.sum("l").alias("n"), ((F.sum("b") + 1) / (F.sum("l") + 2)).alias("share"))
+    return places.where("l = 0").select("host", "template", "depth", "place").join(
+        taught.where("n > 0"), ["host", "depth", "place"]).groupBy("host", "template").agg(F.max_by("share", "depth").alias("inherited"))
+
+
 def judged(pages: DataFrame, rules: dict[str, str], at_most: float = 0.8) -> DataFrame:
     """page_id, host, path, rule, verdict, template and blocked_share for every row of ``pages``.
 
     ``pages`` needs page_id and url. A template is rejected if the share of
     blocked pages among its labelled ones, with one more of each kind added,
-    exceeds ``at_most``; one without labels is allowed. Urls that are null or
+    exceeds ``at_most``. One without labels takes the share of the nearest place
+    above it that has some; on a host without any it is allowed. Urls that are null or
     have no :// get an empty host and path, and are allowed. Pages are counted
     by host and path before the tree is built, so a large host is no burden.
     """
@@ -83,7 +96,8 @@ def judged(pages: DataFrame, rules: dict[str, str], at_most: float = 0.8) -> Dat
     shapes = urls.groupBy("host", "shape").agg(F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     branches = staged(_merged(_templates(shapes)), "url-templates")
     share = branches.groupBy("host", "branch").agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("blocked_share"))
-    known = branches.join(share, ["host", "branch"]).select("host", "shape", "template", "blocked_share")
+    known = branches.join(share, ["host", "branch"]).join(_inherited(branches), ["host", "template"], "left").select(
+        "host", "shape", "template", F.coalesce("inherited", "blocked_share").alias("blocked_share"))
     learned = F.when(F.col("blocked_share") > at_most, "block").otherwise("allow")
     return urls.join(known, ["host", "shape"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "template", "blocked_share")
