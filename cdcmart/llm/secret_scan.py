@@ -1,7 +1,7 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
 Any long run of letters, digits and a few signs that has a digit is a
-candidate. The forest judges candidates by their length, changes between kinds
+candidate, and so is any value assigned to a secret's name. The forest judges candidates by their length, changes between kinds
 of characters, share of dictionary words, path and neighbouring words. It is
 trained from labelled findings.
 """
@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 
 from cdcmart.session import staged
 
-#: Padding counts only at the end, so that a name and = before a value are not part of it.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?:[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
-             r"|(?:[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==)(?![A-Za-z0-9+/_=-]))")
 #: Words that name a secret, and words that name other long values.
-SECRET_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|credential|auth)[^\s]*[^\p{L}\p{N}]*$"
+SECRET_NAME = r"(?i:token(?!s\b)|secret(?!ar)|passw|passphrase|pwd|api.?key|access.?key|credential|auth(?!ors?\b))"
+SECRET_WORDS = SECRET_NAME + r"[^\s]*[^\p{L}\p{N}]*(?i:(?:bearer|basic)\s+)?$"
 OTHER_WORDS = r"(?i)(sha|md5|commit|checksum|digest|uuid|version|order|card|phone|account|iban|isbn)[^\s]*[^\p{L}\p{N}]*$"
-ASSIGNED = r"""[:=]\s*["'`]?$"""
+ASSIGNED = r"""[:=]\s*["'`]?(?i:(?:bearer|basic)\s+)?$"""
+#: A value assigned to a secret's name: up to its closing quote, or to white space without the punctuation before it.
+NAMED = (r"""(?<=[:=\s"'`])(?<=[:=]\s{0,3}["'`]?(?i:(?:bearer|basic)\s)?)"""
+         r"(?<=" + SECRET_NAME + r"""[\w.-]{0,30}["'`]?\s{0,3}[:=]{1,2}\s{0,3}["'`]?(?i:(?:bearer|basic)\s)?)(?!(?i:bearer|basic)\s)"""
+         r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')|(?<=`)[^`\n]++(?=`)"""
+         r"""|[^\s"'`<>&:=][^\s"'`<>&]*(?<![.,;)\]}]))""")
+#: Beginnings of values that are credentials wherever they stand.
+KNOWN = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|sk[-_][A-Za-z0-9_-]{20}|AIza|eyJ)"
+#: Padding counts only at the end, so that a name and = before a value are not part of it.
+CANDIDATE = (NAMED + r"|(?<![A-Za-z0-9+/_-])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9+/_=-])"
+             r"|(?=[A-Za-z+/_-]*[0-9])(?:[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+             r"|(?:[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==)(?![A-Za-z0-9+/_=-])))")
 DICTIONARY = r"(?i)(example|sample|test|dummy|your|image|file|page|index|data|user|name|the|and|ing|tion|ment)"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|doc)"
 #: Most labelled findings that the forest is trained on.
@@ -42,7 +51,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     ).where(F.size("found") > 0)
     previous = F.concat(F.array(F.lit("")), "found")  # a long name before = can be a candidate itself
     around = F.zip_with(F.split("text", CANDIDATE, -1), previous, lambda part, value: F.struct(
-        F.right(F.concat(value, part), F.lit(40)).alias("before"), F.left(part, F.lit(10)).alias("after")))
+        F.right(F.concat(value, part), F.lit(80)).alias("before"), F.left(part, F.lit(10)).alias("after")))
     each = found.select("row", F.posexplode(F.arrays_zip(
         F.col("found").alias("value"), around.alias("left"), F.slice(around, F.lit(2), F.size("found")).alias("right")
     )).alias("position", "c")).where("c.value IS NOT NULL").select(
@@ -58,6 +67,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         "signs": share("[+/_=-]"), "dictionary": 1 - F.char_length(F.regexp_replace(value, DICTIONARY, "")) / length,
         "sample_path": F.coalesce(F.col("row.path").cast("string").rlike(SAMPLE_PATH), F.lit(False)),
         "secret_word": F.col("before").rlike(SECRET_WORDS), "other_word": F.col("before").rlike(OTHER_WORDS),
+        "known_format": value.rlike(KNOWN) & (length >= 16),
         "assigned": F.col("before").rlike(ASSIGNED), "quoted": F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
     }
     return each.select("row", "position", "value", F.struct(*[c.cast("double").alias(n) for n, c in features.items()]).alias("features"))
@@ -67,11 +77,12 @@ def labelled_by_assignment(found: DataFrame) -> DataFrame:
     """Labels for candidates where their neighbours leave little doubt.
 
     A value assigned to a name like token or password is a secret (1). One that
-    is neither assigned nor near such a word is not (0). Others get no label.
+    is neither assigned nor near such a word is not (0), unless it has the
+    format of a known credential. Others get no label.
     """
     f = "features."
     label = F.when((F.col(f + "assigned") == 1) & (F.col(f + "secret_word") == 1) & (F.col(f + "dictionary") < 0.3), 1.0).when(
-        (F.col(f + "assigned") == 0) & (F.col(f + "secret_word") == 0), 0.0)
+        (F.col(f + "assigned") == 0) & (F.col(f + "secret_word") == 0) & (F.col(f + "known_format") == 0), 0.0)
     return found.select("row", "position", "features", label.alias("label")).where("label IS NOT NULL")
 
 
@@ -81,6 +92,8 @@ def judged(found: DataFrame, labelled: DataFrame, seed: int = 7) -> DataFrame:
     ``labelled`` has the features of candidates and their label, 1 or 0. A
     seeded choice of ``LABELLED`` rows trains the forest. Without labels of
     both kinds nothing can be learned, and every candidate counts as a secret.
+    So does one in the format of a known credential, as these are too rare to
+    be learned, unless it has many dictionary words, like an example.
     """
     names = found.select("features.*").columns
     sample = labelled.orderBy(F.xxhash64(F.lit(seed), "row", "position")).limit(LABELLED).select("features.*", "label")
@@ -90,7 +103,8 @@ def judged(found: DataFrame, labelled: DataFrame, seed: int = 7) -> DataFrame:
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=30, maxDepth=6, seed=seed)
     model = forest.fit(vectors.transform(sample))
     scored = model.transform(vectors.transform(found.select("row", "position", "value", "features", "features.*")))
-    probability = F.get(vector_to_array("probability"), F.lit(1))
+    known = (F.col("features.known_format") == 1) & (F.col("features.dictionary") < 0.3)
+    probability = F.when(known, 1.0).otherwise(F.get(vector_to_array("probability"), F.lit(1)))
     return scored.select("row", "position", "value", "features", probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
 
 
