@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.llm import (
     mixing,
+    ngram_join,
     piece_codec,
     quality_rules,
     resampling,
@@ -102,3 +103,8 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     found = secret_scan.scanned(_table(spark, source_dir, "documents"))
     return found.select("row.doc_id", F.col("row.path").alias("source"), "position", F.sha2("value", 256).alias("value_sha256"),
                         F.char_length("value").alias("n_chars"), "probability", "is_secret")
+
+
+def ngram_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.joined_documents(_table(spark, source_dir, "documents"), words=4, percent=85)
