@@ -49,30 +49,18 @@ def ngram_set(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(grams.view(np.int64))
 
 
-def with_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and the struct ngrams (set_id, size, grams) of every document."""
-
-    @F.pandas_udf("set_id long, size int, grams array<long>")
-    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            sets = [ngram_set(t, words) for t in texts]
-            yield pd.DataFrame({"set_id": np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
-                                "size": np.array([len(s) for s in sets], np.int32), "grams": sets})
-
-    return docs.select("doc_id", of_texts(F.col("text").cast("binary")).alias("ngrams"))
-
-
 def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def slot_counts(sets: DataFrame) -> np.ndarray:
-    """How many n-grams of all sets fall into each slot."""
+def slot_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How many n-grams of all documents' sets fall into each slot."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            total += np.bincount(_slots(batch.column(0).flatten().to_numpy(zero_copy_only=False)), minlength=len(total))
+            for text in batch.column(0):
+                np.add.at(total, _slots(ngram_set(text.as_py(), words)), 1)
         parts = [p.tobytes() for p in np.split(total, CHUNKS)]
         yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(CHUNKS), pa.int32()), "counts": parts})
 
@@ -81,49 +69,69 @@ def slot_counts(sets: DataFrame) -> np.ndarray:
         return pa.table({"chunk": chunk["chunk"].slice(0, 1), "counts": [total.tobytes()]})
 
     kind = "chunk int, counts binary"
-    sums = sets.select("ngrams.grams").mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).collect()
+    sums = docs.select(F.col("text").cast("binary")).mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).collect()
     return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(sums)] or [np.zeros(1 << SLOT_BITS, np.int64)])
 
 
-def _outlines(sets: DataFrame, percent: int) -> DataFrame:
-    """set_id, size, prefix (its rarest n-grams, in order) and spread (n-grams per range of hashes), once per set."""
-    counts = sets.sparkSession.sparkContext.broadcast(slot_counts(sets))
+def with_outlines(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """What the join needs of every document's n-gram set, without the set.
+
+    Returns doc_id, text_id (XXH64 of the text), row (a number for each row once
+    the result is written) and the struct ngrams: set_id, size, prefix (the
+    rarest n-grams, in order) and spread (n-grams per range of hashes).
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, words))
 
-    @F.pandas_udf("prefix array<long>, spread array<int>")
+    @F.pandas_udf("set_id long, size int, prefix array<long>, spread array<int>")
     def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for sets in batches:
-            prefixes = [s[np.lexsort((s, counts.value[_slots(s)]))[:prefix_length(len(s), percent)]] for s in sets]
-            spreads = [np.bincount(_slots(s) * RANGES >> SLOT_BITS, minlength=RANGES) for s in sets]
-            yield pd.DataFrame({"prefix": prefixes, "spread": spreads})
+        for texts in batches:
+            rows = []
+            for text in texts:
+                grams = ngram_set(text, words)
+                slots = _slots(grams)
+                order = np.lexsort((grams, counts.value[slots]))
+                rows.append((np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).view(np.int64), len(grams),
+                             grams[order[:prefix_length(len(grams), percent)]],
+                             np.bincount(slots * RANGES >> SLOT_BITS, minlength=RANGES)))
+            yield pd.DataFrame(rows, columns=["set_id", "size", "prefix", "spread"])
 
-    filled = sets.where("ngrams.size > 0")
-    return filled.select("ngrams.set_id", "ngrams.size", outline("ngrams.grams").alias("o")).dropDuplicates(["set_id"]).select(
-        "set_id", "size", "o.prefix", "o.spread")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.monotonically_increasing_id().alias("row"),
+                       outline(F.col("text").cast("binary")).alias("ngrams"))
 
 
-def _prefix_entries(outlines: DataFrame) -> DataFrame:
-    """The prefixes as (element, set_id, size, place), without n-grams that only one prefix holds."""
-    entries = outlines.select("set_id", "size", F.posexplode("prefix").alias("place", "element"))
-    repeated = staged(entries.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").select("element"), "repeated-ngrams")
-    return entries.join(repeated, "element")
+def _shared_ngrams(a: str, b: str, words: int):
+    """Column with the number of n-grams that two text columns share."""
+
+    @F.pandas_udf("int")
+    def of_texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for pairs in batches:
+            yield pd.Series([len(np.intersect1d(*(ngram_set(t, words) for t in pair), assume_unique=True))
+                             for pair in zip(*pairs, strict=True)], dtype="int32")
+
+    return of_texts(F.col(a).cast("binary"), F.col(b).cast("binary"))
 
 
-def set_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, group) for every n-gram set that is similar to a different one."""
-    outlines = staged(_outlines(sets, percent), "ngram-outlines")
+def set_groups(docs: DataFrame, outlines: DataFrame, words: int, percent: int) -> DataFrame:
+    """(set_id, group) for every n-gram set that is similar to a different one.
+
+    ``outlines`` has one row of ``with_outlines`` for each set.
+    """
+    entries = outlines.select("set_id", "size", F.posexplode("prefix").alias("place", "element"))
+    repeated = staged(entries.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").select("element"), "repeated-ngrams")
+    spreads = staged(outlines.select("set_id", "size", "text_id", "spread"), "ngram-spreads")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        a, b = (outlines.select(F.col("set_id").alias(x), F.col("size").alias(f"size_{x}"), F.col("spread").alias(f"spread_{x}")) for x in "ab")
-        shared = F.aggregate(F.zip_with("spread_a", "spread_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
-        close = staged(pairs.join(a, "a").join(b, "b").where(enough(shared, F.col("size_a"), F.col("size_b"), percent)).select("a", "b"),
-                       "candidate-pairs")
-        wanted = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
-        held = staged(sets.select("ngrams.*").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "candidate-sets")
-        a, b = (held.select(F.col("set_id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        common = F.size(F.array_intersect("grams_a", "grams_b"))
-        return close.join(a, "a").join(b, "b").where(enough(common, F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
+        a, b = (spreads.select(*[F.col(c).alias(f"{c}_{x}") for c in spreads.columns]).withColumnRenamed(f"set_id_{x}", x) for x in "ab")
+        possible = F.aggregate(F.zip_with("spread_a", "spread_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+        alike = enough(possible, F.col("size_a"), F.col("size_b"), percent)
+        close = staged(pairs.join(a, "a").join(b, "b").where(alike).drop("spread_a", "spread_b"), "candidate-pairs")
+        wanted = staged(close.select(F.col("text_id_a").alias("text_id")).union(close.select("text_id_b")).distinct(), "candidate-texts")
+        texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
+        a, b = (texts.select(F.col("text_id").alias(f"text_id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
+        compared = close.join(a, "text_id_a").join(b, "text_id_b").withColumn("shared", _shared_ngrams("text_a", "text_b", words))
+        return compared.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
-    return similar_groups(staged(_prefix_entries(outlines), "prefix-entries"), verified, percent)
+    return similar_groups(staged(entries.join(repeated, "element"), "prefix-entries"), verified, percent)
 
 
 def joined_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -138,11 +146,12 @@ def joined_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     with a null doc_id take part; a component of such rows alone has a null id.
     Repeated rows repeat, and an empty table gives an empty result.
     """
-    sets = staged(with_sets(docs, words), "ngram-sets")
-    ids = staged(sets.where("ngrams.size > 0").groupBy("ngrams.set_id").agg(F.min("doc_id").alias("first_id")), "set-ids")
-    groups = staged(ids.join(set_groups(sets, percent), "set_id", "left").select(
+    own = staged(with_outlines(docs, words, percent), "ngram-outlines").select("doc_id", "text_id", "row", "ngrams.*")
+    ids = staged(own.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row")), "set-ids")
+    outlines = own.join(ids.select("row"), "row", "left_semi")
+    groups = staged(ids.join(set_groups(docs, outlines, words, percent), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("group", "set_id").alias("group")), "ngram-groups")
     components = groups.join(groups.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
-    own = sets.select("doc_id", F.col("ngrams.set_id").alias("set_id"), F.col("ngrams.size").cast("long").alias("n_shingles"))
-    return own.join(components.select("set_id", "component_id"), "set_id", "left").select(
+    return own.select("doc_id", "set_id", F.col("size").cast("long").alias("n_shingles")).join(
+        components.select("set_id", "component_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

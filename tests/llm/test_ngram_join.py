@@ -53,5 +53,4 @@ def test_clashing_columns_are_ignored_and_an_empty_table_stays_empty(docs):
 
 
 def test_slots_count_every_ngram(docs):
-    sets = ngram_join.with_sets(docs, 4)
-    assert int(np.sum(ngram_join.slot_counts(sets))) == sum(len(r.ngrams.grams) for r in sets.collect())
+    assert int(np.sum(ngram_join.slot_counts(docs, 4))) == sum(len(_shingles(r.text, 4)) for r in docs.collect())
