@@ -5,20 +5,19 @@ Each occurrence is an anchor, and the content words after it form a chain. The
 set of a text's chains is its fingerprint, compared by Jaccard similarity. Two
 sets whose sizes differ too much can't be similar and are not compared.
 
-Near copies in a whole corpus are found without comparing all pairs. The sets
-are partitioned by size, and each is listed under its rarest chains only, just
-so many that two similar sets must have one of them in common.
+Near copies in a whole corpus are found without comparing all pairs. Each set is
+listed under its rarest chains only, just so many that two similar sets must
+have one of them in common, and the lists are partitioned by set size (see
+``prefix_filter``).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.components import components
 from cdcmart.llm.ordering import with_next
+from cdcmart.llm.prefix_filter import enough, similar_groups
 from cdcmart.session import staged
 
 #: Frequent function words of English, German, French and Spanish.
@@ -39,9 +38,9 @@ def with_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
     """``rows`` with the column ``name``: the sorted, distinct chains of a text column, as 32-bit hashes.
 
     Words are runs of letters and digits in lower case. A chain is the first
-    two content words after an anchor. A text without any chain gets one value
-    for the whole text, so that only equal texts are alike; null counts as
-    empty.
+    two content words after an anchor. A text without any chain gets two
+    values for the whole text, so that only equal texts are alike; null counts
+    as empty.
     """
     words = rows.withColumn("_words", F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     content = words.withColumn("_content", F.array_compact(F.zip_with(
@@ -51,7 +50,8 @@ def with_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
         "_content", F.slice("_content", F.lit(2), F.greatest(F.size("_content"), F.lit(1))),
         lambda word, after: F.when(word.startswith(_MARK) & after.isNotNull(), F.hash(word, F.ltrim(after, F.lit(_MARK)))))
     found = content.withColumn(name, F.array_sort(F.array_distinct(F.array_compact(chains))))
-    whole = F.array(F.hash(F.coalesce(F.col(text), F.lit(""))))
+    own = F.coalesce(F.col(text), F.lit(""))
+    whole = F.array_sort(F.array(F.hash(own), F.hash(F.lit(1), own)))
     return found.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole)).drop("_words", "_content")
 
 
@@ -67,86 +67,58 @@ def fingerprint_text(signatures: str) -> Column:
     return F.array_join(F.col(signatures).cast("array<string>"), " ")
 
 
-def _least_size(size: str, at_least: float) -> Column:
-    """The fewest signatures that a set can have, and share, to be similar to one of ``size``."""
-    return F.ceil(F.col(size) * at_least - 1e-9).cast("int")
+def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest signatures of each set as (element, set_id, size, place), without those of a single set."""
+    each = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("element"))
+    repeated = staged(each.groupBy("element").agg(F.count("*").alias("n")).where("n > 1"), "repeated-signatures")
+    held = each.join(repeated, "element").groupBy("set_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "element"))).alias("held"))
+    # signatures of a single set are the rarest, so they take the first places
+    placed = held.select("set_id", "size", F.size("held").alias("n_held"), F.posexplode("held").alias("at", "entry"))
+    place = F.col("size") - F.col("n_held") + F.col("at")
+    length = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    return placed.select("entry.element", "set_id", "size", place.alias("place")).where(F.col("place") < length)
 
 
-def _rare_signatures(sets: DataFrame, at_least: float) -> DataFrame:
-    """(signature, set_id, size) such that any two similar sets have a signature in common here.
+def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """(set_id, group) for every set that is similar to another; the group is its smallest set_id.
 
-    Similar sets share ``_least_size`` signatures, so they can't differ in all
-    but one less of them. In an order from rare to common, that leaves a shared
-    one among the first of both. Signatures of a single set come first and need
-    no row.
+    ``sets`` holds distinct sets in the columns set_id and signatures. Sets are
+    linked if their Jaccard similarity is at least ``percent`` (below 100), and
+    form groups over links.
     """
-    each = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    repeated = staged(each.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1"), "repeated-signatures")
-    held = each.join(repeated, "signature").groupBy("set_id", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("held"))
-    first = F.slice("held", F.lit(1), F.greatest(F.size("held") - _least_size("size", at_least) + 1, F.lit(0)))
-    return held.select("set_id", "size", F.explode(first).alias("rare")).select("rare.signature", "set_id", "size")
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = staged(pairs, "candidate-pairs")
+        wanted = staged(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "candidate-ids")
+        held = sets.join(wanted, "set_id", "left_semi")
+        a, b = (held.select(F.col("set_id").alias(x), F.col("signatures").alias(f"of_{x}")) for x in "ab")
+        shared = F.size(F.array_intersect("of_a", "of_b"))
+        return pairs.join(a, "a").join(b, "b").where(enough(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
 
-def similar_sets(sets: DataFrame, at_least: float = 0.8) -> DataFrame:
-    """(set_id, group) for every set that is similar to another; the group is its smallest set_id.
-
-    ``sets`` holds distinct sets in the columns set_id and signatures. Sets are
-    linked if their Jaccard similarity is at least ``at_least`` (below 1), and form groups
-    over links.
+    return similar_groups(staged(_prefix_entries(sets, percent), "rare-signatures"), verified, percent)
 
-    In a large group of near copies nearly all pairs would be linked. So each
-    set is first compared with the smallest one under each of its signatures,
-    and then only with sets that these few links have not joined to it.
-    """
 
-    def part(size: Column) -> Column:
-        return F.floor(F.log(size) / -math.log(at_least)).cast("int")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("set_id").alias(x), F.col("signatures").alias(f"of_{x}")) for x in "ab")
-        return pairs.distinct().join(a, "a").join(b, "b").where(likeness("of_a", "of_b", at_least) >= at_least).select("a", "b")
-
-    rare = staged(_rare_signatures(sets, at_least).withColumn("part", part(F.col("size"))), "rare-signatures")
-    key = ["signature", "part"]
-    parts = F.sequence(part(_least_size("size", at_least)), "part")
-    lowest = rare.groupBy(key).agg(F.min("set_id").alias("b"))
-    asked = rare.select("signature", F.explode(parts).alias("part"), F.col("set_id").alias("a"), F.col("size").alias("size_a"))
-    first = staged(linked(asked.join(lowest, key).where("a != b").select("a", "b")), "first-links")
-
-    joined = components(first)
-    grouped = staged(rare.join(joined, rare.set_id == joined.node, "left").select(
-        *key, "set_id", "size", F.coalesce("component", "set_id").alias("group")), "grouped-signatures")
-    asking = grouped.select("signature", F.explode(parts).alias("part"), F.col("set_id").alias("a"),
-                            F.col("size").alias("size_a"), F.col("group").alias("group_a"))
-    held = grouped.select(*key, F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
-    smaller = (F.col("size_b") < F.col("size_a")) | ((F.col("size_b") == F.col("size_a")) & (F.col("b") < F.col("a")))
-    rest = asking.join(held, key).where(
-        (F.col("group_a") != F.col("group_b")) & smaller & (F.col("size_b") >= _least_size("size_a", at_least)))
-    links = first.unionByName(linked(rest.select("a", "b")))
-    return components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-
-
-def fingerprint_classes(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
+def fingerprint_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(set_id, class_id) for every distinct fingerprint of the column text.
 
     set_id is the XXH64 of the signatures. The class holds all documents that
-    can be reached over pairs with a similarity of ``at_least``; its id is
+    can be reached over pairs with a similarity of ``percent``; its id is
     their smallest doc_id, or null if none has one.
     """
     sets = staged(with_signatures(docs.select("doc_id", "text"), "text", "signatures").groupBy("signatures").agg(
         F.min("doc_id").alias("first_id")).withColumn("set_id", F.xxhash64("signatures")), "signature-sets")
-    groups = staged(sets.select("set_id", "first_id").join(similar_sets(sets, at_least), "set_id", "left").select(
+    groups = staged(sets.select("set_id", "first_id").join(similar_sets(sets, percent), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("group", "set_id").alias("group")), "fingerprint-groups")
     ids = groups.groupBy("group").agg(F.min("first_id").alias("class_id"))
     return groups.join(ids, "group").select("set_id", "class_id")
 
 
-def near_copies(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, text_hash (XXH64 of the text) and class_id of its near copies, one row for each row of ``docs``."""
     own = with_signatures(docs.select("doc_id", "text"), "text", "signatures").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("signatures").alias("set_id"))
-    return own.join(fingerprint_classes(docs, at_least), "set_id").select("doc_id", "text_hash", "class_id")
+    return own.join(fingerprint_classes(docs, percent), "set_id").select("doc_id", "text_hash", "class_id")
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:
