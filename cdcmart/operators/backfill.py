@@ -16,7 +16,9 @@ joined to per-run counts, so runs without rows get zeros.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,50 +61,58 @@ def plan_backfill(target: DataFrame, staging: DataFrame, dim: Dimension, schedul
 
     With ``bootstrap`` the first run also consumes everything before it. The
     result equals running the interval merge once per run, in order, each
-    over the previous run's output. The keys' final winners, with the first run
-    that touched each, are picked from staging and written once; everything
-    else stays lazy.
+    over the previous run's output.
     """
-    spark = target.sparkSession
-    cols = dim.columns
-    span = _span(schedule, first, count, bootstrap)
-    run = schedule.run_index_expr(F.col(dim.ts), first, count, bootstrap)
-    in_scope = staging.where(span.contains(dim.ts)).withColumn(RUN, run)
-    residual = staging.where(span.outside(dim.ts)).select(*cols)
-    quarantine = quarantine_rows(in_scope, dim)
-    valid = in_scope.where(~rejected(dim)).select(*cols, RUN)
-
-    rank = [-F.col(RUN)] + change_rank(dim.ts, dim.tiebreak, keep)
+    return plan_shared_backfill(target, [(staging, count)], dim, schedule, first, keep, bootstrap)[0]
+
+
+def plan_shared_backfill(target: DataFrame, feeds: Sequence[tuple[DataFrame, int]], dim: Dimension, schedule: Schedule,
+                         first: int, keep: str = "latest", bootstrap: bool = True) -> list[BackfillPlan]:
+    """Replay the runs of several staging tables that feed one dimension, in one pass.
+
+    ``feeds`` holds each staging table with its number of runs from ``first``
+    on. In every interval the feeds merge in their order, each into the result
+    of the one before, and only then does the next interval start. So a key
+    keeps the winner of the last feed in the last interval that touched it.
+    Returns a plan per feed; all have the same final target. The keys' winners,
+    with the first merge that touched each, are picked from staging and written
+    once; everything else stays lazy.
+    """
+    cols, keys, n = dim.columns, list(dim.keys), len(feeds)
+    valid, parts = [], []
+    for place, (staging, count) in enumerate(feeds):
+        span = _span(schedule, first, count, bootstrap)
+        run = schedule.run_index_expr(F.col(dim.ts), first, count, bootstrap)
+        in_scope = staging.where(span.contains(dim.ts)).withColumn(RUN, run)
+        parts.append((span, run, staging.where(span.outside(dim.ts)).select(*cols), quarantine_rows(in_scope, dim)))
+        valid.append(in_scope.where(~rejected(dim)).select(*cols, RUN, (F.col(RUN) * n + place).alias("_step")))
+
+    rank = [-F.col("_step")] + change_rank(dim.ts, dim.tiebreak, keep)
     winners = staged(
-        pick_first(valid, list(dim.keys), rank, carry=[F.min(RUN).alias("_first")]).select(*cols, "_first"),
+        pick_first(reduce(DataFrame.unionByName, valid).drop(RUN), keys, rank, carry=[F.min("_step").alias("_first")]).select(*cols, "_first"),
         f"{dim.name}-winners")
     folded = apply_winners(target, winners.select(*cols), dim).drop(STAGED_FLAG)
 
-    # Audit: per run, the distinct valid keys it consumes, plus the original
-    # target rows in its scope whose key no run up to it has touched.
-    per_key_run = valid.select(RUN, *dim.keys).distinct()
-    staged_counts = per_key_run.groupBy(RUN).agg(F.count(F.lit(1)).alias("staging_count"))
-    first_touch = winners.select(*dim.keys, "_first")
-    target_runs = target.where(span.contains(dim.ts)).select(*dim.keys, run.alias(RUN))
-    untouched = (
-        target_runs.join(first_touch, list(dim.keys), "left")
-        .where(F.col("_first").isNull() | (F.col("_first") > F.col(RUN)))
-        .groupBy(RUN)
-        .agg(F.count(F.lit(1)).alias("untouched"))
-    )
-    spine = run_spine(spark, schedule, first, count)
-    sc = F.coalesce(F.col("staging_count"), F.lit(0)).cast("long")
-    audit = (
-        spine.join(staged_counts, RUN, "left")
-        .join(untouched, RUN, "left")
-        .select(
-            sc.alias("staging_count"),
-            (sc + F.coalesce(F.col("untouched"), F.lit(0))).cast("long").alias("query_count"),
-            "started_at",
-            "end_at",
-        )
-    )
-    return BackfillPlan(target=folded, residual=residual, quarantine=quarantine, audit=audit)
+    # Audit: the distinct valid keys that a merge consumes; and the rows in its scope after it, which are the
+    # keys merged in this interval so far and the original target rows that no merge up to it has touched.
+    def per_run(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(RUN).agg(F.count(F.lit(1)).alias(name))
+
+    plans = []
+    for place, ((span, run, residual, quarantine), (_, count)) in enumerate(zip(parts, feeds, strict=True)):
+        consumed = per_run(valid[place].select(RUN, *keys).distinct(), "staging_count")
+        merged = consumed.select(RUN, F.col("staging_count").alias("merged")) if place == 0 else per_run(
+            reduce(DataFrame.unionByName, valid[:place + 1]).select(RUN, *keys).distinct(), "merged")
+        untouched = per_run(
+            target.where(span.contains(dim.ts)).select(*keys, run.alias(RUN)).join(winners.select(*keys, "_first"), keys, "left")
+            .where(F.col("_first").isNull() | (F.col("_first") > F.col(RUN) * n + place)), "untouched")
+        spine = run_spine(target.sparkSession, schedule, first, count)
+        for counts in (consumed, merged, untouched):
+            spine = spine.join(counts, RUN, "left")
+        audit = spine.na.fill(0, ["staging_count", "merged", "untouched"]).select(
+            "staging_count", (F.col("merged") + F.col("untouched")).alias("query_count"), "started_at", "end_at")
+        plans.append(BackfillPlan(target=folded, residual=residual, quarantine=quarantine, audit=audit))
+    return plans
 
 
 def staged_key_counts(staging: DataFrame, dim: Dimension, schedule: Schedule, first: int,

@@ -9,6 +9,7 @@ repeated in a new one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -93,11 +94,19 @@ def run_backfill(plan: BackfillPlan, out: MergeOutputs, inputs: tuple[str, ...]
 
     ``resume`` continues a stopped run of the same backfill, as in ``run_merge``.
     """
+    run_shared_backfill([plan], [out], inputs, resume)
+
+
+def run_shared_backfill(plans: Sequence[BackfillPlan], outs: Sequence[MergeOutputs], inputs: tuple[str, ...] = (),
+                        resume: bool = False) -> None:
+    """Write the backfill of a dimension with several feeds; the final table goes to the last feed's outputs."""
     put, add = (write_once, append_once) if resume else (write_new, append)
-    add(plan.quarantine, out.quarantine)
-    put(plan.target, out.target, inputs)
-    add(plan.audit, out.audit)
-    put(plan.residual, out.residual, inputs)
+    for plan, out in zip(plans, outs, strict=True):
+        add(plan.quarantine, out.quarantine)
+    put(plans[-1].target, outs[-1].target, inputs)
+    for plan, out in zip(plans, outs, strict=True):
+        add(plan.audit, out.audit)
+        put(plan.residual, out.residual, inputs)
 
 
 def run_full_upsert(target: DataFrame, staging: DataFrame, dim: Dimension, out: MergeOutputs,

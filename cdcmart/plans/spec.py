@@ -24,6 +24,7 @@ Example::
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -33,9 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdcmart.functions.intervals import Interval, Schedule, _naive_utc
-from cdcmart.operators.backfill import plan_backfill
+from cdcmart.operators.backfill import plan_backfill, plan_shared_backfill
 from cdcmart.operators.merge import plan_merge
-from cdcmart.plans.jobs import MergeOutputs, MergeReport, run_backfill, run_merge
+from cdcmart.plans.jobs import MergeOutputs, MergeReport, run_backfill, run_merge, run_shared_backfill
 from cdcmart.sources.schemas import CHAR_LIMITS, MERGE_AUDIT_SCHEMA, TABLE_SCHEMAS, Dimension, staging_of
 from cdcmart.sources.tables import TableSource
 
@@ -163,10 +164,11 @@ def _tables(spec: MergeSpec, source: TableSource) -> tuple[Dimension, DataFrame,
 
 
 def run_spec(spark: SparkSession, spec: MergeSpec, source: TableSource, interval_start: datetime,
-             out_folder: str, resume: bool = False) -> MergeReport:
+             out_folder: str, resume: bool = False, earlier: Sequence[MergeSpec] = ()) -> MergeReport:
     """Run one spec's merge for the interval starting at ``interval_start``;
     the schedule's first interval is a bootstrap run with no lower bound.
-    ``resume`` continues a stopped run of that interval in its folder."""
+    ``resume`` continues a stopped run of that interval in its folder.
+    ``earlier`` names the specs that have already written to ``out_folder``."""
     k = spec.schedule.index_of(interval_start)
     bounds = spec.schedule.interval(k)
     scope = spec.schedule.interval(k, bootstrap=(k == 0))
@@ -174,7 +176,7 @@ def run_spec(spark: SparkSession, spec: MergeSpec, source: TableSource, interval
         raise SpecError(f"{spec.job_name} ends at {spec.end_date}")
     dim, target, staging, places = _tables(spec, source)
     plan = plan_merge(target, staging, dim, scope, bounds)
-    return run_merge(plan, dim, MergeOutputs.under(out_folder, dim), places, resume)
+    return run_merge(plan, dim, _outputs(spec, dim, out_folder, list(earlier)), places, resume)
 
 
 def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource, first: int, count: int,
@@ -195,35 +197,79 @@ def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource
     return out
 
 
-def catch_up_folder(spark: SparkSession, folder: str, source: TableSource, as_of: datetime | str,
-                    out_folder: str, resume: bool = False) -> DataFrame:
-    """Run every spec of a folder for all its intervals due at ``as_of``, in dependency order.
+def _outputs(spec: MergeSpec, dim: Dimension, out_folder: str, earlier: list[MergeSpec]) -> MergeOutputs:
+    """Where a spec writes: a further spec of the same destination or staging table gets a folder of its own."""
+    shared = any({spec.destination, spec.staging} & {other.destination, other.staging} for other in earlier)
+    return MergeOutputs.under(f"{out_folder.rstrip('/')}/{len(earlier)}-{spec.job_name}" if shared else out_folder, dim)
+
+
+@dataclass(frozen=True)
+class CaughtUp:
+    """The audit rows of a catch-up, and the source with the tables as it left them."""
+
+    audits: DataFrame
+    source: TableSource
+
+
+def catch_up(spark: SparkSession, specs: Sequence[MergeSpec], source: TableSource, as_of: datetime | str,
+             out_folder: str, resume: bool = False) -> CaughtUp:
+    """Run specs, given in dependency order, for all their intervals due at ``as_of``.
 
     An interval is due once its end and the spec's lateness allowance have
-    passed. Returns the audit rows with their destination, one per spec and
-    interval.
+    passed. Specs that share a destination take turns: in each interval they
+    merge in their order, each into the result of the one before. They need the
+    same schedule and unique keys, and staging tables of their own. Returns one
+    audit row per spec and interval, with the destination.
     """
     audits = spark.createDataFrame([], AUDITS)
-    for spec in load_spec_folder(folder):
-        due = spec.schedule.closed_count(as_of, spec.delay)
-        if due < 1 or spec.ended(spec.schedule.origin):
+    done: list[MergeSpec] = []
+    for destination in dict.fromkeys(s.destination for s in specs):
+        feeds = []
+        for spec in (s for s in specs if s.destination == destination):
+            due = spec.schedule.closed_count(as_of, spec.delay)
+            while due > 0 and spec.ended(spec.schedule.start_of(due - 1)):
+                due -= 1
+            if due > 0:
+                feeds.append((spec, due))
+        if not feeds:
             continue
-        out = run_spec_intervals(spark, spec, source, 0, due, out_folder, resume)
-        audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit)
-        audits = audits.unionByName(audit.select(F.lit(spec.destination).alias("destination"), *AUDITS.names[1:]))
-    return audits
+        if len({(s.schedule, s.unique_keys) for s, _ in feeds}) > 1 or len({s.staging for s, _ in feeds}) < len(feeds):
+            raise SpecError(f"specs for {destination} need one schedule, the same unique keys and separate staging tables")
+        outs, staged, places = [], [], set()
+        for spec, due in feeds:
+            dim, target, staging, read_from = _tables(spec, source)
+            outs.append(_outputs(spec, dim, out_folder, done))
+            staged.append((staging, due))
+            places.update(read_from)
+            done.append(spec)
+        plans = plan_shared_backfill(target, staged, dim, feeds[0][0].schedule, 0)
+        run_shared_backfill(plans, outs, tuple(places), resume)
+        source = source.moved({destination: outs[-1].target, **{s.staging: o.residual for (s, _), o in zip(feeds, outs, strict=True)}})
+        for out in outs:
+            audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit)
+            audits = audits.unionByName(audit.select(F.lit(destination).alias("destination"), *AUDITS.names[1:]))
+    return CaughtUp(audits, source)
+
+
+def catch_up_folder(spark: SparkSession, folder: str, source: TableSource, as_of: datetime | str,
+                    out_folder: str, resume: bool = False) -> DataFrame:
+    """``catch_up`` for every spec of a folder; returns the audit rows."""
+    return catch_up(spark, load_spec_folder(folder), source, as_of, out_folder, resume).audits
 
 
 def run_spec_folder(spark: SparkSession, folder: str, source: TableSource, interval_start: datetime,
                     out_folder: str, resume: bool = False) -> DataFrame:
     """Run every spec of a folder for one interval, in dependency order, and
-    return one audit row per spec with its destination. Specs that have ended
-    by then are left out."""
-    rows = []
+    return one audit row per spec with its destination. Each spec reads the
+    tables as the specs before it left them, so several can feed one dimension.
+    Specs that have ended by then are left out."""
+    rows, done = [], []
     for spec in load_spec_folder(folder):
         if spec.ended(interval_start):
             continue
-        r = run_spec(spark, spec, source, interval_start, out_folder, resume)
+        r = run_spec(spark, spec, source, interval_start, out_folder, resume, done)
+        source = source.moved({spec.destination: r.outputs.target, spec.staging: r.outputs.residual})
+        done.append(spec)
         rows.append((spec.destination, r.staging_count, r.query_count, r.started_at, r.end_at))
     return spark.createDataFrame(rows, AUDITS)
 
@@ -234,4 +280,4 @@ def bundled_spec_folder() -> str:
 
 
 __all__ = ["MergeSpec", "SpecError", "parse_spec", "load_spec", "load_spec_folder", "run_spec",
-           "run_spec_intervals", "run_spec_folder", "catch_up_folder", "schedule_from_cron", "bundled_spec_folder", "Interval"]
+           "run_spec_intervals", "run_spec_folder", "catch_up", "catch_up_folder", "schedule_from_cron", "bundled_spec_folder", "Interval"]

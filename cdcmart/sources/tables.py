@@ -43,18 +43,25 @@ class TableSource:
     is read with the schema declared for it. ``date_partitions`` names, per
     table, a DATE partition column holding the event date (fact logs stored
     as ``dt=YYYY-MM-DD`` folders); reads for a span then prune folders
-    outside it.
+    outside it. ``places`` gives the locations of tables that lie elsewhere,
+    such as those a job has written anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, pattern: str = "{name}.parquet",
-                 date_partitions: dict[str, str] | None = None):
+                 date_partitions: dict[str, str] | None = None, places: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.pattern = pattern
         self.date_partitions = dict(date_partitions or {})
+        self.places = dict(places or {})
 
     def location(self, name: str) -> str:
-        return f"{self.root}/{self.pattern.format(name=name)}"
+        return self.places.get(name) or f"{self.root}/{self.pattern.format(name=name)}"
+
+    def moved(self, places: dict[str, str]) -> TableSource:
+        """The same tables, but for those that now lie at ``places``."""
+        partitions = {name: column for name, column in self.date_partitions.items() if name not in places}
+        return TableSource(self.spark, self.root, self.pattern, partitions, {**self.places, **places})
 
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
