@@ -18,8 +18,19 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Interval
 from cdcmart.operators.backfill import BackfillPlan
-from cdcmart.operators.merge import MergePlan, UpsertRejected, drain, full_upsert, upsert_violations
-from cdcmart.session import checkpoint_root
+from cdcmart.operators.merge import (
+    MergePlan,
+    UpsertRejected,
+    drain,
+    full_upsert,
+    merge_audit,
+    quarantine_rows,
+    upsert_violations,
+    valid_rows,
+    winners_of,
+)
+from cdcmart.session import checkpoint_root, staged
+from cdcmart.sources.dimension_store import DimensionStore
 from cdcmart.sources.schemas import MART_AUDIT_SCHEMA, MERGE_AUDIT_SCHEMA, Dimension
 from cdcmart.sources.sinks import MartStore, append, append_once, write_new, write_once
 
@@ -89,6 +100,25 @@ def run_merge(plan: MergePlan, dim: Dimension, out: MergeOutputs, inputs: tuple[
     return report
 
 
+def merge_into_store(store: DimensionStore, staging: DataFrame, scope: Interval, out: MergeOutputs,
+                     bounds: Interval | None = None, keep: str = "latest", guard_stale: bool = False) -> MergeReport:
+    """Merge one interval of staging into a stored dimension, in place.
+
+    The result equals ``run_merge`` over the store's current version, but only
+    the buckets with changed keys are rewritten. Rejected rows, the audit row
+    and the residual staging go to ``out``; its target is not used.
+    """
+    dim, spark, bounds = store.dim, store.spark, bounds or scope
+    in_scope = staging.where(scope.contains(dim.ts))
+    append(quarantine_rows(in_scope, dim), out.quarantine)
+    winners = staged(winners_of(valid_rows(in_scope, dim), dim, keep), f"{dim.name}-winners")
+    store.merge(winners, max(store.versions(), default=-1) + 1, "guard" if guard_stale else "replace")
+    audit = merge_audit(store.read(), winners, dim, scope, bounds).first()
+    append(spark.createDataFrame([audit], MERGE_AUDIT_SCHEMA), out.audit)
+    write_new(drain(staging, dim.ts, scope).select(*dim.columns), out.residual)
+    return MergeReport(*audit, outputs=out)
+
+
 def run_backfill(plan: BackfillPlan, out: MergeOutputs, inputs: tuple[str, ...] = (), resume: bool = False) -> None:
     """Write a planned backfill: quarantine, final table, audit rows, residual.
 

@@ -7,10 +7,10 @@ the other columns, then staged before target). That order is total, so the
 final table is the same however rows are split into batches, and a batch
 replayed after a failure changes nothing.
 
-Each batch writes a new version of the dimension, ``{folder}/target/b=N``,
-and its rejected rows to ``{folder}/quarantine/b=N``. A version already
-complete (``_SUCCESS`` present) is not written again, so a replayed batch is
-a no-op; readers take the highest complete version.
+The dimension lies in a ``DimensionStore``. Each batch writes a version of it,
+in which only the buckets with changed keys are new, and its rejected rows to
+``{folder}/quarantine/b=N``. A version already complete is not written again,
+so a replayed batch is a no-op.
 """
 
 from __future__ import annotations
@@ -21,38 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcmart.operators.merge import STAGED_FLAG, fold, quarantine_rows, rejected
+from cdcmart.operators.merge import STAGED_FLAG, apply_winners, quarantine_rows, rejected, winners_of
+from cdcmart.session import staged
+from cdcmart.sources.dimension_store import DimensionStore
 from cdcmart.sources.schemas import Dimension
-from cdcmart.sources.sinks import path_exists
-
-
-def _hadoop_fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
-
-
-def complete_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids whose version folder finished writing."""
-    fs, path, jvm = _hadoop_fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("b=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
 
 
 @dataclass(frozen=True)
 class StreamMergeLayout:
+    """The folder that a streaming merge writes to, and the table it starts from."""
+
     folder: str
     initial_target: str
-
-    @property
-    def versions(self) -> str:
-        return f"{self.folder}/target"
+    buckets: int = 64
 
     @property
     def quarantine(self) -> str:
@@ -62,20 +43,19 @@ class StreamMergeLayout:
     def checkpoint(self) -> str:
         return f"{self.folder}/_checkpoint"
 
-    def version(self, batch_id: int) -> str:
-        return f"{self.versions}/b={batch_id:012d}"
+    def store(self, spark: SparkSession, dim: Dimension) -> DimensionStore:
+        return DimensionStore(spark, f"{self.folder}/target", dim, self.buckets)
+
 
-    def current(self, spark: SparkSession, before: int | None = None) -> str:
-        done = [b for b in complete_versions(spark, self.versions) if before is None or b < before]
-        return self.version(done[-1]) if done else self.initial_target
+def batch_winners(batch: DataFrame, dim: Dimension) -> DataFrame:
+    """The latest valid change of each key in a batch, written out."""
+    valid = batch.where(~rejected(dim) & F.col(dim.ts).isNotNull())
+    return staged(winners_of(valid, dim), f"{dim.name}-winners")
 
 
 def merge_batch(batch: DataFrame, current: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
-    """The next version of the dimension and the batch's rejected rows."""
-    rejects = quarantine_rows(batch, dim)
-    valid = batch.where(~rejected(dim) & F.col(dim.ts).isNotNull()).select(*dim.columns)
-    nxt = fold(current, valid, dim, policy="newest").drop(STAGED_FLAG)
-    return nxt, rejects
+    """The whole next version of the dimension and the batch's rejected rows."""
+    return (apply_winners(current, batch_winners(batch, dim), dim, "newest").drop(STAGED_FLAG), quarantine_rows(batch, dim))
 
 
 def start_stream_merge(spark: SparkSession, changes: DataFrame, dim: Dimension, layout: StreamMergeLayout,
@@ -84,30 +64,24 @@ def start_stream_merge(spark: SparkSession, changes: DataFrame, dim: Dimension,
     """Start merging the ``changes`` stream into the dimension.
 
     ``available_now`` consumes what is there and stops; otherwise batches
-    run every ``processing_time``. Each batch writes a whole new version, so
-    with ``retain=n`` the query removes the versions it wrote itself in this
-    process once ``n`` newer complete ones exist; versions from other runs,
-    and the initial target, are never touched. Keep ``n`` at 2 or more when
-    readers may still be reading the previous version.
+    run every ``processing_time``. With ``retain=n`` the query removes the
+    versions it wrote itself in this process, and files that only they use,
+    once ``n`` newer complete ones exist; versions from other runs, and the
+    initial target, are never touched. Keep ``n`` at 2 or more when readers may
+    still be reading the previous version.
     """
     if retain is not None and retain < 1:
         raise ValueError("retain must be at least 1")
-    written: list[str] = []
+    store = layout.store(spark, dim)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        target_path = layout.version(batch_id)
-        if path_exists(spark, f"{target_path}/_SUCCESS"):
+        if batch_id in store.versions():
             return
-        current = spark.read.schema(dim.schema).parquet(layout.current(spark, before=batch_id))
-        nxt, rejects = merge_batch(batch, current, dim)
-        rejects.write.mode("overwrite").parquet(f"{layout.quarantine}/b={batch_id:012d}")
-        nxt.write.mode("overwrite").parquet(target_path)
-        written.append(target_path)
+        quarantine_rows(batch, dim).write.mode("overwrite").parquet(f"{layout.quarantine}/b={batch_id:012d}")
+        initial = spark.read.schema(dim.schema).parquet(layout.initial_target)
+        store.merge(batch_winners(batch, dim), batch_id, "newest", initial)
         if retain is not None:
-            while len(written) > retain:
-                old = written.pop(0)
-                fs, path, _ = _hadoop_fs(spark, old)
-                fs.delete(path, True)
+            store.retain(retain)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", layout.checkpoint)
     if available_now:
@@ -118,4 +92,6 @@ def start_stream_merge(spark: SparkSession, changes: DataFrame, dim: Dimension,
 
 
 def read_current(spark: SparkSession, dim: Dimension, layout: StreamMergeLayout) -> DataFrame:
-    return spark.read.schema(dim.schema).parquet(layout.current(spark))
+    """The dimension as the last complete batch left it."""
+    store = layout.store(spark, dim)
+    return store.read() if store.versions() else spark.read.schema(dim.schema).parquet(layout.initial_target)

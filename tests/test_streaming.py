@@ -127,8 +127,6 @@ def test_stream_mart_emits_closed_hours_once(spark, tmp_path):
 
 
 def test_stream_merge_can_drop_its_own_old_versions(spark, tmp_path):
-    from cdcmart.streaming.merge_stream import complete_versions
-
     rows = _staging_rows(3)
     target = _target(spark)
     target_dir = str(tmp_path / "ad_lineitem")
@@ -138,7 +136,7 @@ def test_stream_merge_can_drop_its_own_old_versions(spark, tmp_path):
     layout = StreamMergeLayout(str(tmp_path / "out"), target_dir)
     stream = stream_table(spark, str(src) + "/*/*", staging_of(LINEITEM_SCHEMA), max_files_per_trigger=1)
     start_stream_merge(spark, stream, LINEITEM, layout, retain=1).awaitTermination()
-    assert len(complete_versions(spark, layout.versions)) == 1
+    assert len(layout.store(spark, LINEITEM).versions()) == 1
     want = fold(target, spark.createDataFrame(rows, staging_of(LINEITEM_SCHEMA))
                 .where("id IS NOT NULL AND updated_at IS NOT NULL AND (revenue_type IS NULL OR "
                        "char_length(revenue_type) <= 16)"), LINEITEM, policy="newest").drop(STAGED_FLAG)
