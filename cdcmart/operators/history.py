@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.intervals import Interval, Schedule
+from cdcmart.functions.intervals import Interval, Schedule, micros_since_epoch
 from cdcmart.operators.dedupe import change_rank, pick_first
 from cdcmart.operators.merge import rejected
+from cdcmart.operators.ordered import even_parts, last_before
+from cdcmart.session import staged
 from cdcmart.sources.schemas import Dimension
 
 
@@ -22,23 +24,19 @@ def value_history(target: DataFrame, staging: DataFrame, dim: Dimension, column:
     The versions of a key are its dimension row and its valid staged changes
     with a change time, ordered by that time; a dimension row without one comes
     first. Of versions at the same time the smallest value counts, NULL last.
-    ``valid_to`` is NULL for the current period.
+    ``valid_to`` is NULL for the current period. A key with very many changes
+    is split along time.
     """
     keys = list(dim.keys)
     changes = staging.where(~rejected(dim) & F.col(dim.ts).isNotNull())
     versions = target.select(*keys, column, dim.ts).unionByName(changes.select(*keys, column, dim.ts))
-    versions = versions.groupBy(*keys, dim.ts).agg(F.min(column).alias("category"))
-    in_time = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(dim.ts))
-    first = F.row_number().over(in_time) == 1
-    same = F.lag("category").over(in_time).eqNullSafe(F.col("category"))
-    periods = versions.withColumn("starts", first | ~same).where("starts")
-    return periods.select(
-        F.lit(dim.name).alias("table_name"),
-        *keys,
-        "category",
-        F.col(dim.ts).alias("valid_from"),
-        F.lead(dim.ts).over(in_time).alias("valid_to"),
-    )
+    versions = staged(versions.groupBy(*keys, dim.ts).agg(F.min(column).alias("category")), f"{dim.name}-versions")
+    part = even_parts(versions, micros_since_epoch(dim.ts))
+    followed = last_before(versions, keys, part, [dim.ts], F.struct("category"), "before")
+    starts = F.col("before").isNull() | ~F.col("before.category").eqNullSafe(F.col("category"))
+    periods = staged(followed.where(starts).drop("before"), f"{dim.name}-periods")
+    return last_before(periods, keys, part, [dim.ts], F.struct(dim.ts), "after", backward=True).select(
+        F.lit(dim.name).alias("table_name"), *keys, "category", F.col(dim.ts).alias("valid_from"), F.col(f"after.{dim.ts}").alias("valid_to"))
 
 
 def versions_by_run(target: DataFrame, staging: DataFrame, dim: Dimension, schedule: Schedule, count: int) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.intervals import Interval, Schedule, hour_bucket
+from cdcmart.operators.ordered import last_before
+from cdcmart.session import staged
 from cdcmart.sources.schemas import MONEY, NTZ, WIDE_MONEY
 
 CELL = ["data_at", "lineitem_id", "unit_id"]
@@ -90,13 +92,18 @@ def enrich(cells: DataFrame, lineitems: DataFrame, units: DataFrame) -> DataFram
 def enrich_as_of(cells: DataFrame, lineitems: DataFrame, units: DataFrame, schedule: Schedule) -> DataFrame:
     """Inner-join the dimension values that stood when each cell's interval was loaded.
 
-    The dimensions are given as versions, each valid for the runs
-    ``from_run <= run < to_run``; a key has one version for any run.
+    The dimensions are given as versions, each valid from the run ``from_run``
+    until its key's next one. Cells and versions are put into one order by run,
+    and each cell takes the last version before it, so no cell is ever paired
+    with more than one version.
     """
     cells = cells.withColumn("run", schedule.index_expr("data_at"))
     for versions, key, value in ((lineitems, "lineitem_id", "revenue_type"), (units, "unit_id", "unit_type")):
-        known = versions.select(F.col("id").alias(key), value, "from_run", "to_run")
-        cells = cells.join(known, key).where("from_run <= run AND run < to_run").drop("from_run", "to_run")
+        known = versions.select(F.col("id").alias(key), F.col("from_run").alias("run"), F.struct(value).alias("version"))
+        both = staged(cells.where(F.col(key).isNotNull()).withColumn("is_cell", F.lit(1)).unionByName(
+            known.withColumn("is_cell", F.lit(0)), allowMissingColumns=True), f"{key}-in-time")
+        placed = last_before(both, [key], F.col("run"), ["run", "is_cell"], F.col("version"), "valid")
+        cells = placed.where("is_cell = 1 AND valid IS NOT NULL").select(*cells.columns, f"valid.{value}")
     return cells.drop("run")
 
 
