@@ -33,7 +33,7 @@ def in_time(schedule: Schedule, delay: timedelta) -> Column:
     return F.coalesce(F.col("arrived_at") <= loaded_at, F.lit(False))
 
 
-def tagged_facts(impressions: DataFrame, clicks: DataFrame, span: Interval | None, *more: Column) -> DataFrame:
+def tagged_facts(impressions: DataFrame, clicks: DataFrame, span: Interval | None, *more: Column | str) -> DataFrame:
     """Both fact logs in one frame, with ``source``, the hour bucket ``data_at`` and any ``more`` columns.
 
     ``span=None`` keeps every row with a non-NULL time.
@@ -107,8 +107,8 @@ def enrich_as_of(cells: DataFrame, lineitems: DataFrame, units: DataFrame, sched
     return cells.drop("run")
 
 
-def to_mart_rows(enriched: DataFrame) -> DataFrame:
-    """Bind to the mart's declared columns. The creation and update stamps are
+def to_mart_rows(enriched: DataFrame, *more: Column) -> DataFrame:
+    """Bind to the mart's declared columns, and any ``more``. The creation and update stamps are
     left NULL, as the load never sets them; the revenue sum is cast back to
     DECIMAL(27,9), and ANSI mode fails the load on overflow."""
     return enriched.select(
@@ -122,6 +122,7 @@ def to_mart_rows(enriched: DataFrame) -> DataFrame:
         F.col("revenue_sum").cast(MONEY).alias("revenue_sum"),
         F.lit(None).cast(NTZ).alias("created_at"),
         F.lit(None).cast(NTZ).alias("updated_at"),
+        *more,
     )
 
 

@@ -37,13 +37,13 @@ class DayReport:
 
 
 def _merge_within(spark: SparkSession, spec: MergeSpec, source: TableSource, iv: Interval, out_folder: str,
-                  resume: bool) -> MergeReport:
+                  resume: bool, earlier: list[MergeSpec]) -> MergeReport:
     """Run all of a spec's intervals within ``iv``; the report adds up their audit rows."""
     first = spec.schedule.index_of(iv.start)
     count = spec.schedule.index_of(iv.end) - first
     if count == 1:
-        return run_spec(spark, spec, source, iv.start, out_folder, resume)
-    out = run_spec_intervals(spark, spec, source, first, count, out_folder, resume)
+        return run_spec(spark, spec, source, iv.start, out_folder, resume, earlier)
+    out = run_spec_intervals(spark, spec, source, first, count, out_folder, resume, earlier)
     audit = spark.read.schema(MERGE_AUDIT_SCHEMA).parquet(out.audit).where(F.col("started_at").between(
         ts_lit(iv.start), ts_lit(iv.end)))
     total = audit.agg(F.sum("staging_count"), F.sum("query_count")).first()
@@ -72,8 +72,14 @@ def run_day(spark: SparkSession, source: TableSource, spec_folder: str, interval
         for spec in specs:
             if iv.end + spec.delay > as_of:
                 raise IntervalNotClosed(f"{spec.job_name}: {iv} closes at {iv.end + spec.delay}")
-    merges = {spec.destination: _merge_within(spark, spec, source, iv, out_folder, resume) for spec in specs
-              if not spec.ended(iv.start)}
+    merges: dict[str, MergeReport] = {}
+    done: list[MergeSpec] = []
+    for spec in specs:
+        if not spec.ended(iv.start):
+            merged = _merge_within(spark, spec, source, iv, out_folder, resume, done)
+            source = source.moved({spec.destination: merged.outputs.target, spec.staging: merged.outputs.residual})
+            merges[spec.destination] = merged
+            done.append(spec)
 
     def dimension(name: str) -> DataFrame:
         if name in merges:

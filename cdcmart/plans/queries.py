@@ -614,3 +614,16 @@ def ad_mart_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                               f"{folder}/_checkpoint")
     query.awaitTermination()
     return store.read()
+
+
+def ad_mart_stream_restated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month's mart from the arriving logs: each hour published an hour after its end, then restated for late facts."""
+    from cdcmart.streaming.mart_restated import RestatedMart, arriving_facts, start_restated_mart
+
+    src = _source(spark, source_dir)
+    folder = new_run_folder(spark, "ad_mart_stream_restated")
+    facts = arriving_facts(src.stream("ad_impression_arrival"), src.stream("ad_click_arrival"), MONTH, LOG_DELAY)
+    mart = RestatedMart(folder, DAILY, lambda: (src.read(LINEITEM.name), src.read(UNIT.name)), LOG_DELAY)
+    start_restated_mart(facts, mart, f"{folder}/_checkpoint").awaitTermination()
+    mart.publish(spark, None, MONTH.end)  # hours that no arrival has closed
+    return mart.store(spark).read()

@@ -555,3 +555,20 @@ FROM (
 
 
 DIMENSION_HISTORIES = _history("ad_lineitem", "revenue_type") + "\nUNION ALL" + _history("ad_unit", "unit_type")
+
+MART_RESTATED_FOR_LATE_FACTS = f"""
+WITH facts AS (
+    SELECT 'impression' AS source, * FROM ad_impression_arrival UNION ALL SELECT 'click' AS source, * FROM ad_click_arrival
+), marked AS (
+    SELECT *, date_trunc('hour', created_at) AS data_at,
+           coalesce(arrived_at <= date_trunc('hour', created_at) + INTERVAL 2 HOUR, false) AS on_time
+    FROM facts WHERE created_at >= {_D0} AND created_at < {_D29}
+)
+SELECT f.lineitem_id, any_value(l.revenue_type) AS revenue_type, any_value(u.unit_type) AS unit_type, f.unit_id, data_at,
+       count(*) FILTER (source = 'impression') AS impression_count, count(*) FILTER (source = 'click') AS click_count,
+       CAST(sum(revenue) AS DECIMAL(27,9)) AS revenue_sum,
+       count(*) FILTER (source = 'impression' AND NOT on_time) AS late_impressions,
+       count(*) FILTER (source = 'click' AND NOT on_time) AS late_clicks,
+       CAST(sum(revenue) FILTER (NOT on_time) AS DECIMAL(27,9)) AS late_revenue
+FROM marked f JOIN ad_lineitem l ON l.id = f.lineitem_id JOIN ad_unit u ON u.id = f.unit_id
+GROUP BY f.lineitem_id, f.unit_id, data_at"""

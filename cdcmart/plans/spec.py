@@ -180,7 +180,7 @@ def run_spec(spark: SparkSession, spec: MergeSpec, source: TableSource, interval
 
 
 def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource, first: int, count: int,
-                       out_folder: str, resume: bool = False) -> MergeOutputs:
+                       out_folder: str, resume: bool = False, earlier: Sequence[MergeSpec] = ()) -> MergeOutputs:
     """Run one spec's merges for ``count`` intervals from index ``first``, in one pass.
 
     The result equals running them one by one. Intervals that start after the
@@ -191,7 +191,7 @@ def run_spec_intervals(spark: SparkSession, spec: MergeSpec, source: TableSource
     if count < 1:
         raise SpecError(f"{spec.job_name} has no interval to run")
     dim, target, staging, places = _tables(spec, source)
-    out = MergeOutputs.under(out_folder, dim)
+    out = _outputs(spec, dim, out_folder, list(earlier))
     plan = plan_backfill(target, staging, dim, spec.schedule, first, count, bootstrap=(first == 0))
     run_backfill(plan, out, places, resume)
     return out

@@ -62,6 +62,7 @@ PAIRS = {
     "unit_merge_guard_stale": (q.unit_merge_guard_stale, sql.UNIT_DAY_TWO_GUARDED_MERGED),
     "ad_mart_rerun_hour": (q.ad_mart_rerun_hour, sql.MART_MONTH),
     "fact_repeat_report": (q.fact_repeat_report, sql.FACT_REPEATS),
+    "ad_mart_stream_restated": (q.ad_mart_stream_restated, sql.MART_RESTATED_FOR_LATE_FACTS),
     "spec_folder_catch_up": (q.spec_folder_catch_up, sql.SPEC_FOLDER_CATCH_UP),
     "ad_mart_month_replay": (q.ad_mart_month_replay, sql.MART_MONTH_REPLAYED),
     "ad_mart_on_schedule": (q.ad_mart_on_schedule, sql.MART_LOADED_ON_SCHEDULE),
