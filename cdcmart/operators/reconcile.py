@@ -7,13 +7,18 @@ totals of the fact logs with those of the mart exposes the loss.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cdcmart.functions.intervals import Interval
+from cdcmart.functions.intervals import Interval, ts_lit
+from cdcmart.operators.dedupe import asc_nulls_last, desc_nulls_last, pick_first
 from cdcmart.operators.mart import CELL, CLICK, IMPRESSION, fact_cells, tagged_facts
-from cdcmart.sources.schemas import WIDE_MONEY
+from cdcmart.sources.schemas import WIDE_MONEY, Dimension
 
 # Sums of DECIMAL(27,9) are DECIMAL(37,9). Differences are taken at that type,
 # which widens exactly to (38,9); subtracting two (38,9) values would round
@@ -174,3 +179,30 @@ def restatement(cells: DataFrame, before: tuple[DataFrame, DataFrame], after: tu
         F.col("revenue_sum").cast(WIDE_MONEY).alias("revenue_sum"),
         change.alias("change"),
     )
+
+
+def unlike_source(target: DataFrame, staging: DataFrame, merged: DataFrame, dim: Dimension, column: str,
+                  merged_until: datetime) -> DataFrame:
+    """Keys whose merged row is missing or has another ``column`` than the source sent last.
+
+    The last image of a key is the latest of its original row and its staged
+    changes, valid or not; a change wins over the original row of the same
+    time, then the smallest value, NULL last. Changes without a key or time
+    don't count. ``reason`` tells why the merged value differs: the change was
+    'rejected' for its length, is 'pending' (from ``merged_until`` on), or an
+    older change has 'overwritten' the image.
+    """
+    keys = list(dim.keys)
+    limit = dict(dim.limits)[column]
+    has_key = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    changes = staging.where(has_key & F.col(dim.ts).isNotNull())
+    images = target.select(*keys, column, dim.ts, F.lit(False).alias("staged")).unionByName(
+        changes.select(*keys, column, dim.ts, F.lit(True).alias("staged")))
+    last = pick_first(images, keys, [*desc_nulls_last(F.col(dim.ts)), ~F.col("staged"), *asc_nulls_last(F.col(column))])
+    stored = merged.select(*keys, F.col(column).alias("merged_category"), F.lit(True).alias("present"))
+    reason = (F.when(F.col("staged") & (F.char_length(column) > limit), "rejected")
+              .when(F.col("staged") & (F.col(dim.ts) >= ts_lit(merged_until)), "pending").otherwise("overwritten"))
+    return last.join(stored, keys, "left").where(
+        F.col("present").isNull() | ~F.col("merged_category").eqNullSafe(F.col(column))).select(
+        F.lit(dim.name).alias("table_name"), *keys, "merged_category", F.col(column).alias("source_category"),
+        F.col(dim.ts).alias("source_updated_at"), reason.alias("reason"))

@@ -17,12 +17,14 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdcmart.functions.intervals import Interval, Schedule
 from cdcmart.operators import backfill as bf
 from cdcmart.operators import checks, history, reports
 from cdcmart.operators.dedupe import latest_by_max, pick_change
+from cdcmart.operators.differences import compare_copies
 from cdcmart.operators.mart import (
     build_mart,
     enrich_as_of,
@@ -33,9 +35,9 @@ from cdcmart.operators.mart import (
     to_mart_rows,
 )
 from cdcmart.operators.merge import UpsertRejected, plan_merge
-from cdcmart.operators.reconcile import explain_stored, reconcile_known_cells, restatement
+from cdcmart.operators.reconcile import explain_stored, reconcile_known_cells, restatement, unlike_source
 from cdcmart.plans.jobs import MergeOutputs, run_backfill, run_full_upsert, run_mart_load, run_merge, run_split_append
-from cdcmart.session import new_run_folder
+from cdcmart.session import new_run_folder, staged
 from cdcmart.sources.schemas import (
     CHAR_LIMITS,
     LINEITEM,
@@ -555,6 +557,39 @@ def viewer_frequency_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.viewer_frequency(_source(spark, source_dir).read("ad_impression", MONTH), MONTH)
 
 
+def viewer_reach_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day by day, how many viewers each line item and the whole network reach, and how many are new."""
+    impressions = _source(spark, source_dir).read("ad_impression", MONTH)
+    return reports.reach_growth(staged(reports.viewer_days(impressions, DAILY, MONTH), "viewer-days"), DAILY)
+
+
+def log_copy_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour, whether both fact logs and their arrival-stamped copies hold the same rows.
+
+    The rows that differ are kept as ``unmatched_impression`` and
+    ``unmatched_click`` in the run's folder.
+    """
+    src = _source(spark, source_dir)
+    folder = new_run_folder(spark, "log_copy_reconcile")
+    columns = ["lineitem_id", "unit_id", "revenue", "created_at"]
+    hours = [
+        compare_copies(src.read(f"ad_{kind}"), src.read(f"ad_{kind}_arrival"), (f"ad_{kind}", f"ad_{kind}_arrival"),
+                       columns, "created_at", f"{folder}/unmatched_{kind}").select(F.lit(kind).alias("source"), "*")
+        for kind in ("impression", "click")]
+    return hours[0].unionByName(hours[1])
+
+
+def dimension_source_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the dimensions, merged over the month, differ from what their source sent last, and why."""
+    src = _source(spark, source_dir)
+    li, un = (
+        unlike_source(src.read(dim.name), src.read(dim.staging),
+                      bf.plan_backfill(src.read(dim.name), src.read(dim.staging), dim, DAILY, 0, MONTH_RUNS).target,
+                      dim, column, MONTH.end)
+        for dim, column in ((LINEITEM, "revenue_type"), (UNIT, "unit_type")))
+    return li.unionByName(un)
+
+
 def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which revenue type each line item and which unit type each ad unit had when."""
     src = _source(spark, source_dir)

@@ -572,3 +572,50 @@ SELECT f.lineitem_id, any_value(l.revenue_type) AS revenue_type, any_value(u.uni
        CAST(sum(revenue) FILTER (NOT on_time) AS DECIMAL(27,9)) AS late_revenue
 FROM marked f JOIN ad_lineitem l ON l.id = f.lineitem_id JOIN ad_unit u ON u.id = f.unit_id
 GROUP BY f.lineitem_id, f.unit_id, data_at"""
+
+VIEWER_REACH = f"""
+WITH seen AS (
+    SELECT DISTINCT lineitem_id, user_id, CAST(floor(epoch(created_at - {_D0}) / 86400) AS BIGINT) AS day FROM ad_impression
+    WHERE created_at >= {_D0} AND created_at < {_D29} AND lineitem_id IS NOT NULL AND user_id <> ''
+), visits AS (
+    SELECT * FROM seen UNION ALL SELECT DISTINCT CAST(NULL AS BIGINT), user_id, day FROM seen
+), days AS (SELECT DISTINCT lineitem_id, day FROM visits)
+SELECT d.lineitem_id, {_D0} + to_days(CAST(d.day AS INTEGER)) AS started_at,
+       count(DISTINCT v.user_id) FILTER (v.day = d.day) AS viewers,
+       count(DISTINCT v.user_id) FILTER (v.day > d.day - 7) AS viewers_7_days,
+       count(DISTINCT v.user_id) AS viewers_to_date,
+       count(DISTINCT v.user_id) - count(DISTINCT v.user_id) FILTER (v.day < d.day) AS new_viewers
+FROM days d JOIN visits v ON v.lineitem_id IS NOT DISTINCT FROM d.lineitem_id AND v.day <= d.day
+GROUP BY d.lineitem_id, d.day"""
+
+
+def _copies(source: str) -> str:
+    columns = "lineitem_id, unit_id, revenue, created_at"
+    return f"""
+SELECT '{source}' AS source, date_trunc('hour', created_at) AS data_at, CAST(sum(l) AS BIGINT) AS log_rows,
+       CAST(sum(c) AS BIGINT) AS copy_rows, CAST(sum(greatest(l - c, 0)) AS BIGINT) AS log_only,
+       CAST(sum(greatest(c - l, 0)) AS BIGINT) AS copy_only
+FROM (SELECT {columns}, count(*) FILTER (in_log) AS l, count(*) FILTER (NOT in_log) AS c
+      FROM (SELECT {columns}, true AS in_log FROM ad_{source} UNION ALL SELECT {columns}, false FROM ad_{source}_arrival)
+      GROUP BY ALL)
+GROUP BY 2"""
+
+
+LOG_COPIES_COMPARED = _copies("impression") + "\nUNION ALL" + _copies("click")
+
+
+def _unlike_source(dim: str, cat: str, merged: str) -> str:
+    return f"""
+SELECT '{dim}' AS table_name, i.id, m.{cat} AS merged_category, i.{cat} AS source_category, i.updated_at AS source_updated_at,
+       CASE WHEN staged AND length(i.{cat}) > 16 THEN 'rejected'
+            WHEN staged AND i.updated_at >= {_D29} THEN 'pending' ELSE 'overwritten' END AS reason
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, staged DESC, {cat} NULLS LAST) AS place
+    FROM (SELECT id, {cat}, updated_at, false AS staged FROM {dim}
+          UNION ALL SELECT id, {cat}, updated_at, true FROM {dim}_staging WHERE id IS NOT NULL AND updated_at IS NOT NULL)
+) i LEFT JOIN ({merged}) m ON m.id = i.id
+WHERE place = 1 AND (m.id IS NULL OR m.{cat} IS DISTINCT FROM i.{cat})"""
+
+
+UNLIKE_SOURCE = (_unlike_source("ad_lineitem", "revenue_type", LINEITEM_MONTH_BACKFILLED) + "\nUNION ALL"
+                 + _unlike_source("ad_unit", "unit_type", UNIT_MONTH_BACKFILLED))

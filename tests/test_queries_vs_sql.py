@@ -70,6 +70,9 @@ PAIRS = {
     "dimension_history": (q.dimension_history, sql.DIMENSION_HISTORIES),
     "stored_mart_reconcile": (q.stored_mart_reconcile, sql.STORED_MART_RECONCILED),
     "viewer_frequency_report": (q.viewer_frequency_report, sql.VIEWER_FREQUENCIES),
+    "viewer_reach_growth": (q.viewer_reach_growth, sql.VIEWER_REACH),
+    "log_copy_reconcile": (q.log_copy_reconcile, sql.LOG_COPIES_COMPARED),
+    "dimension_source_reconcile": (q.dimension_source_reconcile, sql.UNLIKE_SOURCE),
 }
 
 

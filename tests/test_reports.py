@@ -11,7 +11,7 @@ from cdcmart.functions.intervals import Interval, Schedule
 from cdcmart.operators.history import value_history, versions_by_run
 from cdcmart.operators.mart import build_mart, in_time
 from cdcmart.operators.reconcile import explain_stored
-from cdcmart.operators.reports import performance, viewer_frequency
+from cdcmart.operators.reports import performance, reach_growth, viewer_days, viewer_frequency
 from cdcmart.sources.schemas import ARRIVAL_SCHEMA, FACT_SCHEMA, LINEITEM
 from tests.fixtures import CREATED, mart_tables, merge_tables, t
 
@@ -75,3 +75,16 @@ def test_viewer_frequencies(spark):
     log = spark.createDataFrame([(u, i, 1, None, CREATED) for u, i in seen], FACT_SCHEMA)
     found = viewer_frequency(log, Interval(CREATED, t(7, 2))).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2, 3), (1, 2, 1, 1), (2, 1, 1, 1)]
+
+
+def test_reach_counts_each_viewer_once_per_span(spark):
+    visits = {"a": [0, 1, 9], "b": [1], "c": [7], "": [3]}
+    rows = [(viewer, line, 10, Decimal("1"), t(9, 1 + day, 16)) for viewer, days in visits.items() for day in days
+            for line in ((1, 2) if viewer == "a" else (1, 1))]
+    log = spark.createDataFrame(rows, FACT_SCHEMA)
+    span = Interval(DAILY.start_of(0), DAILY.start_of(10))
+    found = {(r.lineitem_id, r.started_at.day - 1): tuple(r)[2:]
+             for r in reach_growth(viewer_days(log, DAILY, span), DAILY).collect()}
+    everyone = {0: (1, 1, 1, 1), 1: (2, 2, 2, 1), 7: (1, 3, 3, 1), 9: (1, 2, 3, 0)}
+    alone = {0: (1, 1, 1, 1), 1: (1, 1, 1, 0), 9: (1, 1, 1, 0)}
+    assert found == {(line, day): n for line, days in ((None, everyone), (1, everyone), (2, alone)) for day, n in days.items()}
