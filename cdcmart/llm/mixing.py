@@ -17,11 +17,11 @@ from cdcmart.session import staged
 #: Most times that a document is used.
 REPEATS = 3
 #: Most patterns of sources; their words are planned on the Spark driver.
-PATTERNS = 10_000
+PATTERNS = 200_000
 #: Groups that the documents of a pattern are dealt into, in an order given by the seed.
 GROUPS = 4096
-#: Rounds of selection; each fills what the last left open with smaller documents.
-ROUNDS = 4
+#: Part of a pattern's words that may stay open without another round of selection.
+TOLERANCE = 0.001
 
 
 def min_cost_flow(supplies: dict[str, int], members: dict[str, list], quotas: dict, repeats: int = REPEATS) -> dict[str, int]:
@@ -68,6 +68,36 @@ def min_cost_flow(supplies: dict[str, int], members: dict[str, list], quotas: di
             edges[e ^ 1][1] += amount
 
 
+def planned_words(supplies: dict[str, int], members: dict[str, list], quotas: dict, repeats: int = REPEATS) -> dict[str, int]:
+    """The flow of ``min_cost_flow``, solved apart for each group of sources that overlap.
+
+    Where a source and a pattern only have each other, the flow is the quota,
+    as far as repeats allow, and needs no search.
+    """
+    within: dict = {}
+    for pattern, sources in members.items():
+        for source in sources:
+            within.setdefault(source, []).append(pattern)
+    taken: dict[str, int] = {}
+    for first in supplies:
+        if first in taken:
+            continue
+        group, sources = {first: None}, {}
+        reached = [first]
+        for pattern in reached:
+            for source in members[pattern]:
+                if source not in sources:
+                    sources[source] = quotas[source]
+                    new = [p for p in within[source] if p not in group]
+                    group.update(dict.fromkeys(new))
+                    reached += new
+        if len(group) == 1 and len(sources) == 1:
+            taken[first] = min(*sources.values(), repeats * supplies[first])
+        else:
+            taken |= min_cost_flow({p: supplies[p] for p in group}, {p: members[p] for p in group}, sources, repeats)
+    return taken
+
+
 def capped_targets(sizes: dict, weights: dict, repeats: int = REPEATS) -> dict:
     """Each source's part of all words by weight, at most ``repeats`` times its own; the excess goes to the others."""
     capped: set = set()
@@ -88,35 +118,44 @@ def cycling_weights(sources, cycle=(1, 2, 3)) -> dict:
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
 
 
-def _selected(sized: DataFrame, wanted: dict[str, float], seed: int) -> tuple[DataFrame, Column]:
+def _selected(sized: DataFrame, wanted: dict[str, float], slack: dict[str, float], seed: int) -> tuple[DataFrame, Column]:
     """``sized`` with the column extra: whether a document belongs to the selection of its pattern.
 
     ``wanted`` has the words to select from each pattern. Groups of documents
     are taken in order while they fit; what is then still open is filled from
-    later groups with documents that are smaller than it. What is broadcast has
-    a row per pattern, so ``PATTERNS`` bounds it.
+    later groups with documents that are smaller than it, until no more than
+    ``slack`` is open or nothing fits. At last the smallest document above the
+    open rest is taken if that ends nearer to what is wanted. What is broadcast
+    has a row per pattern, so ``PATTERNS`` bounds it.
     """
     spark = sized.sparkSession
-    dealt = sized.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(GROUPS)))
-    state = {p: (-1, words) for p, words in wanted.items() if words > 0}
-    steps: dict[str, list] = {p: [] for p in state}
-    for _ in range(ROUNDS):
-        if not state:
-            break
-        open_now = spark.createDataFrame([(p, g, w) for p, (g, w) in state.items()], "p string, after long, words double")
+    order = F.xxhash64(F.lit(seed), "doc_id", "size")
+    dealt = sized.withColumns({"order": order, "group": F.pmod(order, F.lit(GROUPS))})
+    rest = {p: float(words) for p, words in wanted.items() if words > 0}
+    steps: dict[str, list] = {p: [] for p in rest}
+    after = dict.fromkeys(rest, -1)
+    unfinished = list(rest)
+    while unfinished:
+        open_now = spark.createDataFrame([(p, after[p], rest[p]) for p in unfinished], "p string, after long, words double")
         groups = (dealt.join(F.broadcast(open_now), F.col("pattern") == F.col("p"))
                   .where((F.col("group") > F.col("after")) & (F.col("size") <= F.col("words")) & (F.col("size") > 0))
                   .groupBy("p", "words", "group").agg(F.sum("size").alias("size")))
         running = groups.withColumn("sum", F.sum("size").over(Window.partitionBy("p").orderBy("group")))
-        last = running.where("sum <= words").groupBy("p").agg(F.max("group").alias("upto"), F.max("sum").alias("sum")).collect()
-        taken = {r.p: (r.upto, r.sum) for r in last}
-        for p, (upto, words) in taken.items():
-            steps[p].append((state[p][0], upto, float(state[p][1])))
-        state = {p: (taken[p][0], state[p][1] - taken[p][1]) for p in taken if state[p][1] - taken[p][1] >= 1}
-    table = spark.createDataFrame(list(steps.items()), "p string, steps array<struct<after:long,upto:long,words:double>>")
+        fitting = running.where("sum <= words").groupBy("p").agg(F.max("group").alias("upto"), F.max("sum").alias("sum")).collect()
+        for r in fitting:
+            steps[r.p].append((after[r.p], r.upto, rest[r.p]))
+            after[r.p], rest[r.p] = r.upto, rest[r.p] - r.sum
+        unfinished = [r.p for r in fitting if rest[r.p] > slack[r.p]]
+    table = spark.createDataFrame([(p, steps[p], rest[p]) for p in rest],
+                                  "p string, steps array<struct<after:long,upto:long,words:double>>, rest double")
     chosen = dealt.join(F.broadcast(table), F.col("pattern") == F.col("p"), "left")
-    fits = F.exists("steps", lambda s: (F.col("group") > s["after"]) & (F.col("group") <= s["upto"]) & (F.col("size") <= s["words"]))
-    return chosen, F.coalesce(fits, F.lit(False)).cast("long")
+    fits = F.coalesce(F.exists("steps", lambda s: (
+        F.col("group") > s["after"]) & (F.col("group") <= s["upto"]) & (F.col("size") <= s["words"])), F.lit(False))
+    above = ~fits & (F.col("size") > F.col("rest")) & (F.col("size") < 2 * F.col("rest"))
+    place = F.struct("size", "order")
+    nearest = chosen.where(above).groupBy(F.col("p").alias("short")).agg(F.min(place).alias("last"))
+    found = chosen.join(F.broadcast(nearest), F.col("p") == F.col("short"), "left")
+    return found, (fits | F.coalesce(above & (place == F.col("last")), F.lit(False))).cast("long")
 
 
 def mixed(docs: DataFrame, sources: Column, seed: int = 7, weights=cycling_weights) -> DataFrame:
@@ -145,10 +184,11 @@ def mixed(docs: DataFrame, sources: Column, seed: int = 7, weights=cycling_weigh
         for source in names:
             sizes[source] = sizes.get(source, 0) + supplies[pattern]
     targets = capped_targets(sizes, weights(sizes)) if sizes else {}
-    taken = min_cost_flow(supplies, members, {s: round(t) for s, t in targets.items()})
+    taken = planned_words(supplies, members, {s: round(t) for s, t in targets.items()})
 
     whole = {p: taken[p] // supplies[p] if supplies[p] else 0 for p in taken}
-    chosen, extra = _selected(sized, {p: float(taken[p] - whole[p] * supplies[p]) for p in taken}, seed)
+    chosen, extra = _selected(sized, {p: taken[p] - whole[p] * supplies[p] for p in taken},
+                              {p: max(1, TOLERANCE * taken[p]) for p in taken}, seed)
     plan = docs.sparkSession.createDataFrame(
         [(p, whole[p], sizes[m[0]], targets[m[0]]) for p, m in members.items() if m],
         "planned string, whole long, source_size long, target double")
