@@ -202,5 +202,6 @@ def mixture(docs: DataFrame, sources: Column, seed: int = 7) -> DataFrame:
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     plan = (mixed(docs, sources, seed).where("copies > 0")
             .groupBy(F.struct("doc_id", "text_hash").alias("mixed_row")).agg(F.max("copies").alias("mixed_copies")))
-    found = docs.withColumn("mixed_row", row).join(plan, "mixed_row")
-    return found.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), row.alias("mixed_row"))
+    found = whole.join(plan, "mixed_row")
+    return found.select("doc", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select("doc.*")

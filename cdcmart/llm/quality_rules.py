@@ -123,6 +123,6 @@ def good_documents(docs: DataFrame, host: str = "source", limit: float = 0.5) ->
     """
     counts = docs.select(F.col(host).alias("host"), counts_of("text").alias("c")).select("host", "c.*")
     rejected = host_verdicts(counts, "host", limit).where(~F.col("host_kept")).select(F.col("host").alias("rejected_host"))
-    good = docs.withColumn("rule_counts", counts_of("text")).where(
+    good = docs.select(F.struct("*").alias("doc"), F.col(host).alias("host"), counts_of("text").alias("rule_counts")).where(
         ~_base_failed("rule_counts"))
-    return good.join(rejected, F.col(host) == F.col("rejected_host"), "left_anti").select(*docs.columns)
+    return good.join(rejected, F.col("host") == F.col("rejected_host"), "left_anti").select("doc.*")

@@ -150,5 +150,5 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4)
     kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept_row")).select("kept_row"))
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("kept_row", row)
-    return keyed.join(kept, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), row.alias("kept_row"))
+    return keyed.join(kept, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select("doc.*")
