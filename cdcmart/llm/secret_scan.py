@@ -1,7 +1,8 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
 Any long run of letters, digits and a few signs that has a digit is a
-candidate, and so is any value assigned to a secret's name. The forest judges candidates by their length, changes between kinds
+candidate, and so is any value assigned to a secret's name, the body of a
+private key and the password in a url. The forest judges candidates by their length, changes between kinds
 of characters, share of dictionary words, path and neighbouring words. It is
 trained from labelled findings.
 """
@@ -28,8 +29,14 @@ NAMED = (r"""(?<=[:=\s"'`])(?<=[:=]\s{0,3}["'`]?(?i:(?:bearer|basic)\s)?)"""
          r"""|[^\s"'`<>&:=][^\s"'`<>&]*(?<![.,;)\]}]))""")
 #: Beginnings of values that are credentials wherever they stand.
 KNOWN = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|sk[-_][A-Za-z0-9_-]{20}|AIza|eyJ)"
+#: What stands before the body of a private key, and before the password of a url.
+KEY_START = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY-----"
+URL_USER = r"://[^\s/:@]{0,64}:"
+#: The body may have headers with single hyphens. Both need their end: the closing line, or the @ before the host.
+ENCLOSED = (r"(?<=KEY-----)(?<=" + KEY_START + r")[^-]++(?:-(?!----)[^-]*+)*+(?=-----END )"
+            r"|(?<=:)(?<=" + URL_USER + r")[^\s/:@<>{}$\"'`]++(?=@)")
 #: Padding counts only at the end, so that a name and = before a value are not part of it.
-CANDIDATE = (NAMED + r"|(?<![A-Za-z0-9+/_-])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = (ENCLOSED + "|" + NAMED + r"|(?<![A-Za-z0-9+/_-])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9+/_=-])"
              r"|(?=[A-Za-z+/_-]*[0-9])(?:[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
              r"|(?:[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==)(?![A-Za-z0-9+/_=-])))")
 DICTIONARY = r"(?i)(example|sample|test|dummy|your|image|file|page|index|data|user|name|the|and|ing|tion|ment)"
@@ -67,7 +74,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         "signs": share("[+/_=-]"), "dictionary": 1 - F.char_length(F.regexp_replace(value, DICTIONARY, "")) / length,
         "sample_path": F.coalesce(F.col("row.path").cast("string").rlike(SAMPLE_PATH), F.lit(False)),
         "secret_word": F.col("before").rlike(SECRET_WORDS), "other_word": F.col("before").rlike(OTHER_WORDS),
-        "known_format": value.rlike(KNOWN) & (length >= 16),
+        "known_format": (value.rlike(KNOWN) & (length >= 16)) | F.col("before").rlike(f"(?:{KEY_START}|{URL_USER})$"),
         "assigned": F.col("before").rlike(ASSIGNED), "quoted": F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
     }
     return each.select("row", "position", "value", F.struct(*[c.cast("double").alias(n) for n, c in features.items()]).alias("features"))
@@ -127,6 +134,7 @@ def redacted(docs: DataFrame, path: str = "source", labelled: DataFrame | None =
         F.array_contains("secret_positions", i), F.lit(MASK)).otherwise(value))
     rebuilt = F.array_join(F.zip_with(
         F.split("text", CANDIDATE, -1), held, lambda part, value: F.concat(part, F.coalesce(value, F.lit("")))), "")
-    joined = docs.withColumn("text_row", _row(path)).join(secrets, F.col("text_row") == F.col("secret_row"), "left")
+    whole = docs.select(F.struct("*").alias("doc"), "text", _row(path).alias("text_row"))
+    joined = whole.join(secrets, F.col("text_row") == F.col("secret_row"), "left")
     text = F.when(F.col("secret_positions").isNotNull(), rebuilt).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    return joined.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
