@@ -9,6 +9,8 @@ those of the nearest place above it that has any.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +49,27 @@ def fitting_rule(rules: dict[str, str]) -> Column:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """``shapes`` (host, shape and counts) with its template: variable places of the host's tree are wildcards."""
-    places = shapes.select("host", "shape", F.split("shape", "/").alias("parts")).select(
-        "host", "shape", "parts", F.posexplode("parts").alias("place", "part")).select(
-        "host", "shape", "place", "part", F.array_join(F.slice("parts", F.lit(1), F.col("place")), "/").alias("parent"))
-    variable = (places.select("host", "parent", "place", "part").distinct().groupBy("host", "parent", "place")
-                .agg(F.count("*").alias("n")).where(F.col("n") > BRANCHES).select("host", "parent", "place", F.lit("*").alias("any")))
-    named = places.join(variable, ["host", "parent", "place"], "left").groupBy("host", "shape").agg(
-        F.array_sort(F.collect_list(F.struct("place", F.coalesce("any", "part").alias("part")))).alias("parts"))
-    return shapes.join(named.select("host", "shape", F.array_join("parts.part", "/").alias("template")), ["host", "shape"])
+    """``shapes`` (host, shape and counts) with its template: variable places of the host's tree are wildcards.
+
+    The tree grows level by level, so that segments below a wildcard are counted
+    for all of its branches together. A place with ``BRANCHES`` shapes or fewer
+    has no variable place below it and is done at once.
+    """
+    head = F.get("rest", F.lit(0))
+    growing = shapes.withColumns({"place": F.array().cast("array<string>"), "rest": F.split("shape", "/")})
+    levels = []
+    while True:
+        large = growing.groupBy("host", "place").agg(F.count("*").alias("n"), F.count_distinct(head).alias("branches")).where(
+            F.col("n") > BRANCHES).drop("n")
+        name = F.when(F.col("branches") > BRANCHES, "*").otherwise(head)
+        level = staged(growing.join(large, ["host", "place"], "left").select(
+            *shapes.columns, F.concat("place", F.array(name)).alias("place"),
+            F.slice("rest", F.lit(2), F.size("rest")).alias("rest"),
+            (F.col("branches").isNull() | (F.size("rest") == 1)).alias("done")), "url-tree-level")
+        levels.append(level.where("done").select(*shapes.columns, F.array_join(F.concat("place", "rest"), "/").alias("template")))
+        growing = level.where("NOT done").drop("done")
+        if growing.isEmpty():
+            return reduce(DataFrame.unionAll, levels)
 
 
 def _merged(templates: DataFrame) -> DataFrame:
