@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +72,28 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged_for_step(df: DataFrame, name: str, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like ``staged``, but read back in the session ``reader``, and removed after the ``with`` block that uses it."""
+    path = new_run_folder(reader, name)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield reader.read.schema(df.schema).parquet(path)
+    finally:
+        made = reader.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(reader.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
+@contextmanager
+def conf_defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Apply those settings of ``conf`` that the session leaves unset, within a ``with`` block."""
+    unset = [k for k in conf if spark.conf.get(k, None) is None]
+    for k in unset:
+        spark.conf.set(k, conf[k])
+    try:
+        yield
+    finally:
+        for k in unset:
+            spark.conf.unset(k)

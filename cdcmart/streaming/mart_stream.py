@@ -8,6 +8,9 @@ consumed offsets live in the checkpoint, and each micro-batch replaces the
 hours it emits in the stored mart, so a restarted query neither loses nor
 double-counts facts.
 
+Open hours may hold more cells than the executors' heaps, so their state is
+kept in RocksDB, on local disk and in bounded memory.
+
 Watermarks need zoned timestamps, so the NTZ event time is cast for the
 watermark and the window start is cast back; with the session zone pinned
 to UTC both casts keep the wall clock.
@@ -23,10 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.operators.mart import CLICK, IMPRESSION, enrich, to_mart_rows
-from cdcmart.session import ensure_utc
+from cdcmart.session import conf_defaults, ensure_utc, staged_for_step
 from cdcmart.sources.schemas import NTZ
 from cdcmart.sources.sinks import MartStore
 
+#: A query takes these over when it starts, and a restarted one keeps the provider of its checkpoint.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def _delay_text(delay: timedelta) -> str:
     return f"{int(delay.total_seconds())} seconds"
@@ -87,17 +97,23 @@ def start_mart_stream(cells: DataFrame, lineitems: Dims, units: Dims, store: Mar
     the dimension versions current when each hour closes; a DataFrame keeps
     the file listing it was created with. Every hour is emitted by one batch
     only, so a batch replayed after a failure rewrites just its own hours.
+
+    The cells are staged before the join. Hours mostly close in a batch without
+    new facts, which Spark takes for empty when it plans: it would broadcast
+    all their cells through the driver. Of staged cells it knows the size.
     """
     if store.schedule.step != timedelta(hours=1):
         raise ValueError("a streamed mart needs a store with hourly partitions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite(to_mart_rows(enrich(batch, _current(lineitems), _current(units))))
+        with staged_for_step(batch, "closed-cells", store.spark) as closed:
+            store.overwrite(to_mart_rows(enrich(closed, _current(lineitems), _current(units))))
 
     writer = cells.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with conf_defaults(cells.sparkSession, STATE_CONF):
+        return writer.start()
 

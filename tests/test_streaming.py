@@ -142,3 +142,33 @@ def test_stream_merge_can_drop_its_own_old_versions(spark, tmp_path):
                        "char_length(revenue_type) <= 16)"), LINEITEM, policy="newest").drop(STAGED_FLAG)
     assert _rows(read_current(spark, LINEITEM, layout)) == _rows(want)
     assert spark.read.parquet(target_dir).count() == target.count()
+
+
+class _PlannedStore(MartStore):
+    """A mart store that notes the plan of every write."""
+
+    def overwrite(self, rows):
+        self.plans = [*getattr(self, "plans", []), rows._jdf.queryExecution().executedPlan().toString()]
+        super().overwrite(rows)
+
+
+def test_stream_mart_never_sends_its_closed_cells_through_the_driver(spark, tmp_path):
+    for name, seed in (("imp", 3), ("clk", 4)):
+        _write_parts(spark, _facts(seed, 300), FACT_SCHEMA, str(tmp_path / name), 1)
+    li = spark.createDataFrame([(1, "cpm", T0, T0), (2, "cpc", T0, T0)], LINEITEM_SCHEMA)
+    un = spark.createDataFrame([(10, "feed", T0, T0), (20, "banner", T0, T0)], UNIT_SCHEMA)
+    store = _PlannedStore(spark, str(tmp_path / "mart"), MART_SCHEMA, Schedule.hourly(T0))
+    cells = stream_cells(*[stream_table(spark, str(tmp_path / name) + "/*", FACT_SCHEMA) for name in ("imp", "clk")])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")  # less than the cells take
+    try:
+        query = start_mart_stream(cells, li, un, store, str(tmp_path / "ck"))
+        query.awaitTermination()
+    finally:
+        spark.conf.set(limit, before)
+    assert store.read().count() > 100
+    assert "Join" in store.plans[-1] and "Broadcast" not in store.plans[-1]
+    # the open hours' state lies outside the heap
+    assert any(m.startswith("rocksdb") for m in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None) is None
