@@ -27,8 +27,20 @@ class Neighbours(dict):
     def __missing__(self, pair: tuple[str, str]) -> bool:
         if len(self) >= KEPT_PAIRS:
             self.clear()
-        left, right = pair
-        fit = self[pair] = self.merges.made(right) and (not left or self.merges.apart(left, right))
+        fit = self[pair] = self.merges.fit(*pair)
+        return fit
+
+
+class Followers(dict):
+    """Whether each piece can follow a certain one, worked out when first asked for."""
+
+    def __init__(self, merges: Merges, left: str):
+        super().__init__()
+        self.merges, self.left = merges, left
+
+    def __missing__(self, right: str) -> bool:
+        self.merges.n_answers += 1
+        fit = self[right] = self.merges.fit(self.left, right)
         return fit
 
 
@@ -47,6 +59,8 @@ class Merges:
         self.listed = splits is not None
         self.splits = dict(splits or {})
         self.known = Neighbours(self)
+        self.followers: dict[str, Followers] = {}
+        self.n_answers = 0
         self.pieces = ahocorasick.Automaton()
         for piece in (*rank, *symbols):
             self.pieces.add_word(piece, piece)
@@ -82,6 +96,10 @@ class Merges:
             else:
                 return True
 
+    def fit(self, left, right) -> bool:
+        """Whether ``right`` occurs after ``left``, or at the start of a text if that is empty."""
+        return self.made(right) and (not left or self.apart(left, right))
+
     def extend(self, last: list[str], text: str, found: Iterable[tuple[int, str]], offset: int = 0) -> None:
         """Append to ``last`` the last piece of every longer prefix of ``text``.
 
@@ -103,8 +121,23 @@ class Merges:
                 size += 1
         last.extend(text[size - 1:])
 
-    def last_pieces(self, text: str) -> list[str]:
-        """The last piece of each prefix of ``text`` by its length, from the empty one on."""
-        last = [""]
-        self.extend(last, text, self.pieces.iter(text))
-        return last
+    def prefix_counts(self, text: str) -> list[int]:
+        """Pieces in each prefix of ``text`` by its length, from the empty one on. Every symbol in it must be a piece."""
+        followers = self.followers
+        if self.n_answers >= KEPT_PAIRS:
+            followers.clear()
+            self.n_answers = 0
+        if not followers:
+            followers[""] = Followers(self, "")
+        after, counts, size = [followers[""]], [0], 0  # after[n]: what can follow the last piece of the prefix of length n
+        for end, piece in self.pieces.iter(text):
+            if end < size:
+                continue
+            start = end + 1 - len(piece)
+            if after[start][piece]:
+                if piece not in followers:
+                    followers[piece] = Followers(self, piece)
+                after.append(followers[piece])
+                counts.append(counts[start] + 1)
+                size += 1
+        return counts

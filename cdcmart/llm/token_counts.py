@@ -12,7 +12,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from operator import sub
 
 import numpy as np
@@ -28,12 +27,17 @@ from cdcmart.llm.bpe import Merges
 UNIT = regex.compile(
     r"\p{White_Space}+\Z|\p{White_Space}*(?:(?<! )'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}+|[^\p{White_Space}\p{L}\p{N}]+)")
 WHITE_SPACE = regex.compile(r"\p{White_Space}*")
-#: The characters with the Unicode property White_Space; a text is first cut before each run of them.
+#: The characters with the Unicode property White_Space.
 SPACES = " \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+#: ASCII characters that are neither letters, digits, white space nor control characters.
+SYMBOLS = r"!-/:-@\[-`{-~"
+#: A text is first cut where units always end: before white space, and between ASCII symbols and letters or
+#: digits, unless an apostrophe before them may begin a short form. So most chunks are single units.
+CHUNK = re.compile(
+    rf"[{SPACES}]*(?:[^\W_]++(?=[{SYMBOLS}{SPACES}]|\Z)|[{SYMBOLS}]++(?<!')(?=[^\W_])|[^{SPACES}]+)|[{SPACES}]+")
 SHORT_FORM = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
-#: Chunks and units kept with their counts by a worker, and their longest length.
-KEPT, KEPT_LENGTH = 300_000, 64
+#: Chunks kept with their counts by a worker, and their longest length.
+KEPT, KEPT_LENGTH = 600_000, 64
 #: Rows returned at once, which bounds the memory their counts take.
 ROWS = 256
 
@@ -50,7 +54,6 @@ class PrefixCounter(dict):
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
-        self.units: dict[str, bytes] = {}
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         as_byte = _byte_letters()
@@ -63,11 +66,11 @@ class PrefixCounter(dict):
 
     def _run(self, text: str) -> list[int]:
         """Tokens in each prefix of a text that is not split further, from the empty one on."""
-        data = text if text.isascii() else text.encode().decode("latin-1")
-        counts = []
-        for n, piece in enumerate(self.merges.last_pieces(data)):
-            counts.append(counts[n - len(piece)] + 1 if n else 0)
-        return counts if data is text else [counts[n] for n in accumulate((len(c.encode()) for c in text), initial=0)]
+        if text.isascii():
+            return self.merges.prefix_counts(text)
+        data = text.encode().decode("latin-1")
+        # Only prefixes that end with a character count: those before a byte that begins one, and the whole.
+        return [n for n, after in zip(self.merges.prefix_counts(data), data + " ", strict=True) if not "\x80" <= after < "\xc0"]
 
     def _unit(self, unit: str) -> list[int]:
         """Tokens in each prefix of a unit, from the empty one on."""
@@ -86,23 +89,14 @@ class PrefixCounter(dict):
             inside = [*range(1, len(word)), inside[-1]]
         return counts + [before + n for n in inside]
 
-    def _steps(self, unit: str) -> bytes:
-        counts = self._unit(unit)
-        return array("h", map(sub, counts[1:], counts)).tobytes()
-
     def __missing__(self, chunk: str) -> bytes:
-        units = self.units
-        parts = []
-        for unit in UNIT.findall(chunk):
-            steps = units.get(unit)
-            if steps is None:
-                steps = self._steps(unit)
-                if len(unit) <= KEPT_LENGTH:
-                    if len(units) >= KEPT:
-                        units.clear()
-                    units[unit] = steps
-            parts.append(steps)
-        steps = b"".join(parts)
+        is_word = chunk.removeprefix(" ").isalpha()
+        units = [chunk] if is_word else UNIT.findall(chunk)
+        if len(units) > 1:
+            steps = b"".join([self[unit] for unit in units])
+        else:
+            counts = self._run(chunk) if is_word else self._unit(chunk)
+            steps = array("h", map(sub, counts[1:], counts)).tobytes()
         if len(chunk) <= KEPT_LENGTH:
             if len(self) >= KEPT:
                 self.clear()
